@@ -13,30 +13,30 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY
 from paytally.storage import materialize
 
-# How many payments' worth of weight the overall rate has in a merchant's rate.
-MERCHANT_PRIOR = 15.0
-# How many late payments' worth of weight "no effect" has in the effect of one hour.
-HOUR_PRIOR = 5.0
+# The weight of the overall rate in a merchant's rate, and of "no effect" in the effect of an hour of day.
+MERCHANT_PRIOR = 8.0
+HOUR_PRIOR = 200.0
 
 
 def score_late_arrivals(payments: DataFrame, cutoff: date, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Learn from the first copies that happened before `cutoff`, and give each later one a `probability`.
 
-    The odds of being too late are the merchant's own, times the effect of the hour of day. That effect is the
-    median over the training days of observed to expected late payments, so one outage does not set it.
+    The probability of being too late is the merchant's own rate plus the effect of the hour of day. An outage
+    delays many payments at once, so a merchant's hour weighs only as the square root of its payments.
     """
     firsts = first_copies(judged_payments(payments, policy))
     cases = materialize(firsts.select(*PAYMENT_KEY, "too_late", floor_to("event_time", HOUR).alias("hour")))
-    in_training = F.col("hour") < start_of(cutoff)
-    training, missed = cases.where(in_training), F.col("too_late").cast("int")
-
-    rates = merchant_means(training, missed, MERCHANT_PRIOR)
-    hours = rates.attach(training, "rate", spread_by="event_id").groupBy("hour").agg(
-        ((F.sum(missed) + HOUR_PRIOR) / (F.sum("rate") + HOUR_PRIOR)).alias("effect")
+    in_training, weight = F.col("hour") < start_of(cutoff), F.col("weight")
+    merchant_hours = cases.where(in_training).groupBy("merchant_id", "hour").agg(
+        F.avg(F.col("too_late").cast("int")).alias("late_share"), F.sqrt(F.count("*")).alias("weight")
     )
-    at_most_24_effects = hours.groupBy(utc_hour("hour").alias("hour_of_day")).agg(F.median("effect").alias("effect"))
+
+    rates = merchant_means(merchant_hours, F.col("late_share"), MERCHANT_PRIOR, weight)
+    effect = F.sum(weight * (F.col("late_share") - F.col("rate"))) / (F.sum(weight) + HOUR_PRIOR)
+    rated_hours = rates.attach(merchant_hours, "rate", spread_by="hour")
+    at_most_24_effects = rated_hours.groupBy(utc_hour("hour").alias("hour_of_day")).agg(effect.alias("effect"))
 
     scored = rates.attach(cases.where(~in_training), "rate", spread_by="event_id")
     scored = scored.join(F.broadcast(at_most_24_effects), utc_hour("hour") == F.col("hour_of_day"), "left")
-    weight = F.col("rate") * F.coalesce("effect", F.lit(1.0))
-    return scored.select(*PAYMENT_KEY, "too_late", (weight / (weight + (1 - F.col("rate")))).alias("probability"))
+    probability = F.least(F.greatest(F.col("rate") + F.zeroifnull("effect"), F.lit(0.0)), F.lit(1.0))
+    return scored.select(*PAYMENT_KEY, "too_late", probability.alias("probability"))

@@ -21,9 +21,11 @@ class MerchantMeans(NamedTuple):
         return known.fillna({name: self.overall})
 
 
-def merchant_means(training: DataFrame, value: Column, prior_weight: float) -> MerchantMeans:
-    """Average `value` per merchant, as if each also had `prior_weight` rows at the overall mean."""
-    sums = materialize(training.groupBy("merchant_id").agg(F.sum(value).alias("sum"), F.count("*").alias("cases")))
-    overall = sums.agg(F.sum("sum") / F.sum("cases")).first()[0] or 0.0
-    mean = (F.col("sum") + prior_weight * overall) / (F.col("cases") + prior_weight)
+def merchant_means(training: DataFrame, value: Column, prior_weight: float, weight: Column | int = 1) -> MerchantMeans:
+    """Average `value` per merchant, as if each also had a row of `prior_weight` at the overall mean."""
+    sums = materialize(
+        training.groupBy("merchant_id").agg(F.sum(value * weight).alias("sum"), F.sum(F.lit(weight)).alias("weight"))
+    )
+    overall = sums.agg(F.sum("sum") / F.sum("weight")).first()[0] or 0.0
+    mean = (F.col("sum") + prior_weight * overall) / (F.col("weight") + prior_weight)
     return MerchantMeans(sums.select("merchant_id", mean.alias("mean")), overall)

@@ -28,6 +28,8 @@ class StreamJob(ABC):
         self.spark = source.sparkSession
         self.source = source
         self.output = output
+        # SQL settings for this job's queries alone.
+        self.settings = dict(REQUIRED_SETTINGS)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -56,7 +58,7 @@ class StreamJob(ABC):
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
         queries: list[StreamingQuery] = []
         try:
-            with session_settings(self.spark, REQUIRED_SETTINGS):
+            with session_settings(self.spark, self.settings):
                 for name, writer in self.writers().items():
                     checkpointed = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                     queries.append(checkpointed.trigger(**trigger).start())

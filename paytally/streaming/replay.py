@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytally.operators.validation import time_column
-from paytally.session import session_settings, shuffle_partitions
+from paytally.session import shuffle_partitions
 from paytally.sources.jsonl import restore_files, stream_lines
 from paytally.sources.tables import stream_parquet
 from paytally.storage import create_marker, find_paths, move_folder, scratch_folder
@@ -20,6 +19,9 @@ from paytally.streaming.job import TRIGGER_SECONDS, StreamJob, stopping
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_SLICES = 2
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Replay:
     """Cuts a table into consecutive slices, and lands them one at a time in the folder that `stream` reads."""
@@ -89,37 +91,29 @@ class Replay:
 
     def run(self, job: StreamJob) -> DataFrame:
         """Run `job` to the end of the table and return its output. It resumes from its checkpoint for each slice."""
-        self.land_next()
-        while self._waiting:
-            with self._settings(idle_batches=False):
-                job.drain()
+        job.settings[_STATE_PARTITIONS] = str(self._partitions)
+        while True:
             self.land_next()
-        with self._settings(idle_batches=True):
+            # Spark follows its last input with a micro-batch that only expires state. Here the next slice does that.
+            job.settings[_IDLE_BATCHES] = str(not self._waiting)
             job.drain()
-            job.finish()
-        return job.read()
+            if not self._waiting:
+                job.finish()
+                return job.read()
 
     def run_live(self, job: StreamJob, trigger_seconds: int = TRIGGER_SECONDS) -> DataFrame:
         """Like `run`, but `job` stays up on its wall-clock trigger, and gets one slice per tick.
 
         Slices land while the job runs, which needs a file system whose renames are atomic.
         """
+        job.settings[_STATE_PARTITIONS] = str(self._partitions)
         self.land_next()
-        with self._settings(idle_batches=True):
-            with stopping(job.start(trigger_seconds)) as queries:
-                offsets = [_await_input(query, None) for query in queries]
-                while self.land_next():
-                    offsets = [_await_input(query, offset) for query, offset in zip(queries, offsets)]
+        with stopping(job.start(trigger_seconds)) as queries:
+            offsets = [_await_input(query, None) for query in queries]
+            while self.land_next():
+                offsets = [_await_input(query, offset) for query, offset in zip(queries, offsets)]
         return self.run(job)
 
-    def _settings(self, idle_batches: bool) -> AbstractContextManager[None]:
-        """Spark follows the last input with a micro-batch that only expires state. Between slices the next one does."""
-        settings = {
-            "spark.sql.shuffle.partitions": str(self._partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches),
-        }
-        return session_settings(self.spark, settings)
-
 
 def _with_slice(table: DataFrame, position: Column, slices: int) -> DataFrame:
     """Add `slice`, which never falls as `position` grows, and divides the rows about evenly."""
