@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.times import HOUR, floor_to, start_of, utc_hour
+from paytally.functions.times import HOUR, floor_to, start_of
 from paytally.models.shrinkage import merchant_means
 from paytally.operators.dedup import first_copies
 from paytally.operators.timing import judged_payments
@@ -13,30 +13,24 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY
 from paytally.storage import materialize
 
-# The weight of the overall rate in a merchant's rate, and of "no effect" in the effect of an hour of day.
+# The weight of the overall rate in a merchant's rate, in hours with one payment each.
 MERCHANT_PRIOR = 8.0
-HOUR_PRIOR = 200.0
 
 
 def score_late_arrivals(payments: DataFrame, cutoff: date, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Learn from the first copies that happened before `cutoff`, and give each later one a `probability`.
 
-    The probability of being too late is the merchant's own rate plus the effect of the hour of day. An outage
-    delays many payments at once, so a merchant's hour weighs only as the square root of its payments.
+    The probability is the merchant's smoothed rate of being too late. An outage delays many payments at once,
+    so a merchant's hour weighs only as the square root of its payments. The hour of day is left out on purpose:
+    outages do not keep to one, and fitting it made held-out predictions worse.
     """
     firsts = first_copies(judged_payments(payments, policy))
     cases = materialize(firsts.select(*PAYMENT_KEY, "too_late", floor_to("event_time", HOUR).alias("hour")))
-    in_training, weight = F.col("hour") < start_of(cutoff), F.col("weight")
+    in_training = F.col("hour") < start_of(cutoff)
+
     merchant_hours = cases.where(in_training).groupBy("merchant_id", "hour").agg(
-        F.avg(F.col("too_late").cast("int")).alias("late_share"), F.sqrt(F.count("*")).alias("weight")
+        F.avg(F.col("too_late").cast("int")).alias("late_share"), F.count("*").alias("payments")
     )
-
-    rates = merchant_means(merchant_hours, F.col("late_share"), MERCHANT_PRIOR, weight)
-    effect = F.sum(weight * (F.col("late_share") - F.col("rate"))) / (F.sum(weight) + HOUR_PRIOR)
-    rated_hours = rates.attach(merchant_hours, "rate", spread_by="hour")
-    at_most_24_effects = rated_hours.groupBy(utc_hour("hour").alias("hour_of_day")).agg(effect.alias("effect"))
-
-    scored = rates.attach(cases.where(~in_training), "rate", spread_by="event_id")
-    scored = scored.join(F.broadcast(at_most_24_effects), utc_hour("hour") == F.col("hour_of_day"), "left")
-    probability = F.least(F.greatest(F.col("rate") + F.zeroifnull("effect"), F.lit(0.0)), F.lit(1.0))
-    return scored.select(*PAYMENT_KEY, "too_late", probability.alias("probability"))
+    rates = merchant_means(merchant_hours, F.col("late_share"), MERCHANT_PRIOR, weight=F.sqrt("payments"))
+    scored = rates.attach(cases.where(~in_training), "probability", spread_by="event_id")
+    return scored.select(*PAYMENT_KEY, "too_late", "probability")
