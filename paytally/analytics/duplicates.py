@@ -10,7 +10,7 @@ from paytally.functions.times import to_utc_text, whole_seconds_between
 from paytally.operators.audit import NOT_CONFIRMED, TOO_LATE
 from paytally.operators.components import connected_components
 from paytally.operators.dedup import first_copies
-from paytally.operators.running import min_before, with_running
+from paytally.operators.running import group_max, group_min, min_before, with_running
 from paytally.operators.skew import with_group_aggregates
 from paytally.operators.sweeps import smallest_covering, sums_per_setting, with_each_setting
 from paytally.operators.timing import judged_payments, typed_payments
@@ -23,18 +23,20 @@ RETRY_HORIZONS = (0, 1, 10, 30, 60, 120, 180, 600, 3_600, 86_400)
 
 
 def conflicting_duplicates(payments: DataFrame) -> DataFrame:
-    """The payments whose copies disagree in event time, amount or status. Null counts as a value."""
+    """The payments whose copies disagree in event time, amount or status. Null counts as a value.
+
+    Three distinct counts shuffle each row four times, so they are taken only for the ids that do conflict.
+    """
     compared = {"distinct_times": "event_time", "distinct_amounts": "amount", "distinct_statuses": "status"}
-    counts = valid_payments(payments).groupBy(*PAYMENT_KEY).agg(
-        F.count("*").alias("copies"),
-        *(
-            (F.count_distinct(field) + F.max(F.isnull(field)).cast("int")).alias(name)
-            for name, field in compared.items()
-        ),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
+    content = F.struct(*compared.values())
+    copies = materialize(valid_payments(payments).select(*PAYMENT_KEY, "seq", *compared.values()))
+    ranged = with_running(copies, PAYMENT_KEY, ["seq"], least=group_min(content), greatest=group_max(content))
+    distinct_counts = (
+        (F.count_distinct(field) + F.max(F.isnull(field)).cast("int")).alias(name) for name, field in compared.items()
+    )
+    return ranged.where(F.col("least") < F.col("greatest")).groupBy(*PAYMENT_KEY).agg(
+        F.count("*").alias("copies"), *distinct_counts, F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    return counts.where(F.greatest(*compared) > 1)
 
 
 def masked_confirmations(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -104,22 +106,22 @@ def resubmission_groups(payments: DataFrame) -> DataFrame:
     """Group the ids that look like one payment sent again under fresh ids or fresh times.
 
     Two ids of a merchant are linked when they have rows with the same event time and amount, and links chain to
-    any length. An id is represented by its lowest `seq`, and is linked only to the lowest id that it matches,
-    so the number of links never exceeds the number of rows.
+    any length. A row is linked only to the first row that it matches, so there are fewer links than rows.
     """
-    variants = valid_payments(payments).groupBy(*PAYMENT_KEY, "event_time", "amount").agg(
-        F.min("seq").alias("seq"), F.count("*").alias("copies")
-    )
-    variants = materialize(
-        with_group_aggregates(variants, PAYMENT_KEY, "seq", node=(F.min, "seq"), id_rows=(F.sum, "copies"))
-    )
-    matches = with_group_aggregates(
-        variants.where(F.col("amount").isNotNull()), ["merchant_id", "event_time", "amount"], "seq", low=(F.min, "node")
+    rows = materialize(valid_payments(payments).select(*PAYMENT_KEY, "seq", "event_time", "amount"))
+    matched = with_running(
+        rows.dropna(subset="amount"),
+        ["merchant_id", "event_time", "amount"],
+        ["seq"],
+        first=min_before(F.struct("seq", "event_id")),
     )
-    links = matches.where(F.col("node") > F.col("low")).withColumnRenamed("node", "high")
+    ends = F.struct(*PAYMENT_KEY), F.struct("merchant_id", F.col("first.event_id").alias("event_id"))
+    links = matched.where(F.col("event_id") != F.col("first.event_id"))
+    components = connected_components(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
 
-    members = variants.where(F.col("seq") == F.col("node")).join(connected_components(links), "node")
+    ids = rows.groupBy(*PAYMENT_KEY).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"), F.lit(1).alias("ids"))
+    members = ids.join(components.select("node.*", "root"), list(PAYMENT_KEY))
     groups = with_group_aggregates(
-        members.withColumn("ids", F.lit(1)), ["root"], "node", group_ids=(F.sum, "ids"), group_rows=(F.sum, "id_rows")
+        members, ["root"], "seq", group_seq=(F.min, "seq"), group_ids=(F.sum, "ids"), group_rows=(F.sum, "copies")
     )
-    return groups.select(*PAYMENT_KEY, F.col("root").alias("group_seq"), "group_ids", "group_rows")
+    return groups.select(*PAYMENT_KEY, "group_seq", "group_ids", "group_rows")

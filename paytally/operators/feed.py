@@ -1,43 +1,36 @@
-"""The rules for a feed: payments in `seq` order, each with the watermark under which its source delivered it.
+"""The rules for a feed: typed payments in `seq` order, each with the watermark under which it was delivered.
 
 A row is judged by its own `source_watermark` and not by the micro-batch that it happens to travel in, so
 the outcome is the same for any batch size, after any restart, and on a captured table.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.operators.timing import typed_payments
-from paytally.operators.validation import is_confirmed, valid_payments
+from paytally.operators.timing import with_window
+from paytally.operators.validation import is_confirmed, is_valid, valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 
 # On a stream an id is remembered per window, because state for all time would grow without bound.
 STREAM_PAYMENT_KEY = ("merchant_id", "window_start", "event_id")
 
 
-def is_expired(policy: WindowPolicy) -> Column:
-    """Whether the watermark had reached the deadline of the row's window when the row was delivered."""
-    return F.col("source_watermark") >= policy.deadline(policy.window_start())
-
-
 def judged_feed(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The valid rows with their window, and whether they are `confirmed`, `late` for it, or `expired`."""
-    return typed_payments(feed, policy).withColumns(
-        {
-            "confirmed": is_confirmed(),
-            "late": F.col("source_watermark") >= F.col("window_end"),
-            "expired": is_expired(policy),
-        }
-    )
-
+    """Every row with its window, whether it is `valid` and `confirmed`, and where the watermark stood.
 
-def live_rows(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The valid rows whose window had not expired. Being behind the watermark alone loses no row."""
-    return judged_feed(feed, policy).where(~F.col("expired"))
+    - `late`: the watermark had reached the end of the row's window.
+    - `expired`: it had reached the deadline as well.
+    - `live`: the row is valid and not expired. Being late alone loses no row.
+    """
+    valid = is_valid(feed)
+    judged = with_window(feed, policy).withColumns(_judgement(policy))
+    return judged.withColumns({"valid": valid, "live": valid & ~F.col("expired")})
 
 
 def with_arrival_watermark(payments: DataFrame) -> DataFrame:
-    """Make a feed of raw payments that come in order of arrival, ties by `seq`.
+    """Make a feed of the valid ones among raw payments that come in order of arrival, ties by `seq`.
 
     The watermark stands just before each row's arrival, so a row expires exactly when it arrives after its
     deadline, and no sender's clock can make another row late.
@@ -48,3 +41,12 @@ def with_arrival_watermark(payments: DataFrame) -> DataFrame:
             "source_watermark": F.timestamp_micros(F.unix_micros("arrival_time") - 1),
         }
     )
+
+
+@cache
+def _judgement(policy: WindowPolicy) -> dict[str, Column]:
+    return {
+        "confirmed": is_confirmed(),
+        "late": F.col("source_watermark") >= F.col("window_end"),
+        "expired": F.col("source_watermark") >= policy.deadline(),
+    }

@@ -62,6 +62,16 @@ def group_sum(value: Column | str) -> Running:
     return replace(sum_before(value), whole_group=True)
 
 
+def group_min(value: Column | str) -> Running:
+    """The minimum over all rows of the group."""
+    return replace(min_before(value), whole_group=True)
+
+
+def group_max(value: Column | str) -> Running:
+    """The maximum over all rows of the group."""
+    return replace(max_before(value), whole_group=True)
+
+
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **results: Running) -> DataFrame:
     """Add a column for each of `results`, computed per group of `keys` in ascending `order`.
 
@@ -70,7 +80,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
     """
     group = F.xxhash64(F.lit(0), *keys)
     cuts = _sample_cuts(rows, group, F.col(order[0]))
-    parted = _with_part(rows.withColumn("_group", group), F.col(order[0]), cuts)
+    parted = rows.withColumn("_group", group).withColumns(_placement(F.col("_group"), F.col(order[0]), cuts))
 
     within_part = Window.partitionBy(*keys, "_part").orderBy(*order)
     local = parted.withColumns({name: result.over(within_part, result.value) for name, result in results.items()})
@@ -92,19 +102,20 @@ def _sample_cuts(rows: DataFrame, group: Column, position: Column) -> list[tuple
     return [cut for points in by_group for cut in points[SAMPLES_PER_PART::SAMPLES_PER_PART]]
 
 
-def _with_part(rows: DataFrame, position: Column, cuts: list[tuple[int, int]]) -> DataFrame:
-    """Add `_part`, the number of cuts at or before the row, by binary search; and whether its group is `_hot`."""
-    rows = rows.withColumn("_part", F.lit(0))
+def _placement(group: Column, position: Column, cuts: list[tuple[int, int]]) -> dict[str, Column]:
+    """Whether a row's group is `_hot`, and if so its `_part`: the cuts at or before it, counted by binary search."""
     if not cuts:
-        return rows
+        return {"_part": F.lit(0)}
     groups, positions = (F.lit(np.array(values, dtype=np.int64)) for values in zip(*cuts))
-    group, part = F.col("_group"), F.col("_part")
-    for bit in reversed(range(len(cuts).bit_length())):
-        probe = part + (2**bit - 1)
-        cut_group, cut_position = F.get(groups, probe), F.get(positions, probe)
-        passed = (cut_group < group) | ((cut_group == group) & (cut_position <= position))
-        rows = rows.withColumn("_part", F.when(passed, probe + 1).otherwise(part))
-    return rows.withColumn("_hot", (F.get(groups, part - 1) == group) | (F.get(groups, part) == group))
+
+    def search_step(passed: Column, stride: Column) -> Column:
+        cut_group, cut_position = F.try_element_at(groups, passed + stride), F.try_element_at(positions, passed + stride)
+        is_passed = (cut_group < group) | ((cut_group == group) & (cut_position <= position))
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    halving_strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+    is_hot = group.isin(sorted({cut_group for cut_group, _ in cuts}))
+    return {"_part": F.when(is_hot, F.aggregate(halving_strides, F.lit(0), search_step)).otherwise(0), "_hot": is_hot}
 
 
 def _across_parts(parted: DataFrame, keys: Sequence[str], results: dict[str, Running]) -> DataFrame:

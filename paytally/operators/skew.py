@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from paytally.session import shuffle_partitions
 
+# What one task is expected to handle at once, and what may be copied to every executor.
+MAX_ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
@@ -35,12 +37,12 @@ def with_group_aggregates(
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Left-join a stored `table` that has one row of fixed-width values per `key`.
+    """Left-join a stored `table` that has one row per `key`.
 
     The table is measured and broadcast if it is small. Otherwise each of its rows is copied to the salts
     under which its key occurs, and the join is on key and salt.
     """
-    row_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_FIELD * len(table.columns)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), key, "left")
     salted = _salted(rows, spread_by)

@@ -10,9 +10,14 @@ from paytally.operators.validation import is_confirmed, valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 
 
+def with_window(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Add `window_start`, `window_end` and `delay_seconds` to payments whose times are instants."""
+    return payments.withColumns(_placement(policy))
+
+
 def typed_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, *, strict: bool = False) -> DataFrame:
-    """The valid payments with their instants, `window_start`, `window_end` and `delay_seconds`."""
-    return valid_payments(payments, strict=strict).withColumns(_placement(policy))
+    """The valid payments with their instants, their window bounds and their arrival delay."""
+    return with_window(valid_payments(payments, strict=strict), policy)
 
 
 def judged_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -42,6 +42,11 @@ def time_column(payments: DataFrame, name: str) -> TimeColumn:
     return _time_column(name, payments.schema[name].dataType)
 
 
+def is_valid(payments: DataFrame) -> Column:
+    """Whether a row of `payments` has both ids, two usable times, and an amount if it is confirmed."""
+    return _checks_for(payments).all_met
+
+
 def first_problem(payments: DataFrame) -> Column:
     """The first requirement that a row of `payments` fails, null for a valid row."""
     return _checks_for(payments).first_problem
@@ -49,8 +54,7 @@ def first_problem(payments: DataFrame) -> Column:
 
 def invalid_payments(payments: DataFrame) -> DataFrame:
     """The rows that fail validation, unchanged, each with its `problem`."""
-    checks = _checks_for(payments)
-    return payments.where(~checks.all_met).withColumn("problem", checks.first_problem)
+    return payments.where(~is_valid(payments)).withColumn("problem", first_problem(payments))
 
 
 def valid_payments(payments: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -60,7 +64,7 @@ def valid_payments(payments: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     if strict:
         refuse_any(invalid_payments(payments))
-    valid = payments.where(_checks_for(payments).all_met)
+    valid = payments.where(is_valid(payments))
     return valid.withColumns({name: time_column(payments, name).instant for name in _TIMES})
 
 

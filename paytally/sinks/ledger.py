@@ -61,8 +61,8 @@ class Ledger:
         """Write under a number that no earlier write has used, not even an interrupted one."""
         used = find_paths(self.spark, f"{self.path}/event_date=*/version=*")
         version = max(map(_version_of, used), default=-1) + 1
-        # Rebalancing avoids one small file per task and date, and still splits a busy date over many tasks.
-        balanced = entries.hint("rebalance", "event_date").withColumn("version", F.lit(version))
+        # Ranges avoid one small file per task and date, and still split a busy date over many tasks.
+        balanced = entries.repartitionByRange("event_date", "seq").withColumn("version", F.lit(version))
         balanced.write.mode("append").partitionBy("event_date", "version").parquet(self.path)
         return version
 

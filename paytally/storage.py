@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +53,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_path(root: str) -> str:
+    return f"{root.rstrip('/')}/paytally-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = _unused_path(folder)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under `spark.checkpoint.dir`, which lasts until the application ends."""
-    folder = f"{_scratch_root(spark).rstrip('/')}/paytally-{uuid.uuid4().hex}"
+    folder = _unused_path(_scratch_root(spark))
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -62,7 +74,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables last only for the block, so that a job that runs for months leaves none behind."""
+    folder = _unused_path(_scratch_root(spark))
+    try:
+        yield lambda rows: _write_and_read(rows, folder)
+    finally:
+        remove_own_folder(spark, folder)

@@ -1,40 +1,45 @@
 """Early panes on a feed's recorded processing clock, which unlike the wall clock gives the same panes every run."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.money import narrow, widen
 from paytally.functions.times import MICROS_PER_SECOND
 from paytally.operators.feed import judged_feed
-from paytally.operators.skew import lookup
+from paytally.operators.skew import MAX_ROWS_PER_TASK, lookup
+from paytally.operators.timers import last_before_each_timer, with_timer_start
 from paytally.operators.totals import with_text_start
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 from paytally.sinks.commits import CommitTable
+from paytally.storage import temporary_tables
 from paytally.streaming.job import TRIGGER_SECONDS
 from paytally.streaming.windows import END_OF_TIME, WindowJob
 
-Batches = Iterator[pa.RecordBatch]
-
 
 class EarlyPaneJob(WindowJob):
     """Append a provisional total `delay_seconds` after a confirmed payment reaches an open window.
 
     The first payment that no pane covers yet sets the window's timer. The pane covers all that arrived before the
     timer fires, and is cancelled if the watermark closes the window first. Only each open window's last pane
-    is carried to the next micro-batch.
+    is carried to the next micro-batch. A window with over `max_window_rows` in a batch is spread over many tasks.
     """
 
     def __init__(
-        self, feed: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY, delay_seconds: int = TRIGGER_SECONDS
+        self,
+        feed: DataFrame,
+        output: str,
+        policy: WindowPolicy = DEFAULT_POLICY,
+        delay_seconds: int = TRIGGER_SECONDS,
+        max_window_rows: int = MAX_ROWS_PER_TASK,
     ) -> None:
         super().__init__(feed, output, policy)
         if delay_seconds <= 0:
             raise ValueError(f"delay_seconds must be positive, got {delay_seconds}")
         self.delay = delay_seconds * MICROS_PER_SECOND
+        self.max_window_rows = max_window_rows
         self.table = CommitTable(self.spark, f"{output}/table")
 
     def finish(self) -> None:
@@ -44,64 +49,74 @@ class EarlyPaneJob(WindowJob):
         return self.table.read()
 
     def _updates(self) -> DataFrame:
-        arrival = F.unix_micros("arrival_time").alias("arrival")
-        on_time = judged_feed(self.source, self.policy).where(F.col("confirmed") & ~F.col("late"))
-        ticks = self.source.select(arrival, F.unix_micros("source_watermark").alias("watermark"))
-        return on_time.select(*WINDOW_KEY, arrival, "amount").unionByName(ticks, allowMissingColumns=True)
+        on_time = F.col("valid") & F.col("confirmed") & ~F.col("late")
+        return judged_feed(self.source, self.policy).select(
+            *WINDOW_KEY,
+            F.unix_micros("arrival_time").alias("arrival"),
+            F.when(on_time, F.col("amount")).alias("amount"),
+            F.unix_micros("source_watermark").alias("watermark"),
+        )
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
-        now = batch.agg(F.coalesce(F.max("arrival"), F.lit(END_OF_TIME))).first()[0]
+        now, payments = batch.agg(F.coalesce(F.max("arrival"), F.lit(END_OF_TIME)), F.count("amount")).first()
         window_end = F.unix_micros(self.policy.window_end())
-        timers = self._timers(batch.where(F.col("amount").isNotNull()), self.open_windows.before(batch_id))
-        timers = self.open_windows.store(
-            timers.withColumns({"due": F.col("fires_at") <= now, "carried": F.col("last") & (window_end > watermark)}),
-            batch_id,
-        )
+        arrivals = self._arrivals(batch, self.open_windows.before(batch_id))
+        with temporary_tables(self.spark) as store:
+            if payments > self.max_window_rows:
+                arrivals = self._reduce_hot_windows(store(arrivals), store)
+            status = {"due": F.col("fires_at") <= now, "carried": F.col("last") & (window_end > watermark)}
+            timers = self.open_windows.store(self._timers(arrivals).withColumns(status), batch_id)
 
         newly_due = timers.where(F.col("due") & ~F.col("was_due")).withColumn("window_end", window_end)
-        closings = self._closings(batch.where(F.col("watermark").isNotNull()), newly_due)
-        checked = lookup(newly_due, closings, "window_end", spread_by="merchant_id")
+        checked = lookup(newly_due, self._closings(batch, newly_due), "window_end", spread_by="merchant_id")
         fired = checked.where(F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("fires_at")))
         panes = fired.select(*WINDOW_KEY, "pane_index", F.timestamp_micros("fires_at").alias("fired_at"), "total")
         self.table.write_once(with_text_start(panes), batch_id)
 
-    def _timers(self, payments: DataFrame, previous: DataFrame | None) -> DataFrame:
-        """One row per timer that is set or still carried in this micro-batch, with the total that it covers.
-
-        Each timer depends on the one before, so a window's arrivals are walked in order. They are first reduced
-        to one row per instant, and the walk holds nothing but the current timer.
-        """
-        rows = payments.select(*WINDOW_KEY, "arrival", "amount", F.lit(0).alias("pane_index"), F.lit(False).alias("due"))
+    def _arrivals(self, batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+        """The batch's payments. A carried pane stands in for all earlier ones, as if it came when its timer was set."""
+        rows = batch.dropna(subset="amount").select(
+            *WINDOW_KEY, "arrival", "amount", F.lit(0).alias("pane_index"), F.lit(False).alias("due")
+        )
         if previous is not None:
-            # A carried pane stands in for all earlier payments, as one that arrived when its timer was set.
             set_at = F.col("fires_at") - self.delay
             rows = rows.union(previous.where("carried").select(*WINDOW_KEY, set_at, "total", "pane_index", "due"))
-        instants = rows.groupBy(*WINDOW_KEY, "arrival").agg(
-            F.sum(widen("amount")).alias("amount"), F.max("pane_index").alias("pane_index"), F.max("due").alias("due")
-        )
+        return _one_per_instant(rows)
+
+    def _reduce_hot_windows(self, arrivals: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Leave each window that is too large for one task with a single row per timer."""
+        keyed = arrivals.withColumn("window", F.struct(*WINDOW_KEY))
+        hot = store(keyed.groupBy("window").count().where(F.col("count") > self.max_window_rows))
+        if hot.isEmpty():
+            return arrivals
+        sized = lookup(keyed, hot, "window", spread_by="arrival")
+        covered = with_timer_start(sized.where(F.isnotnull("count")).select(*arrivals.columns), self.delay, store)
+        reduced = _one_per_instant(covered.withColumn("arrival", F.col("timer_start")))
+        return sized.where(F.isnull("count")).select(*arrivals.columns).union(reduced)
+
+    def _timers(self, arrivals: DataFrame) -> DataFrame:
+        """One row per timer that is set or still carried in this micro-batch, with the total that it covers."""
         so_far = Window.partitionBy(*WINDOW_KEY).orderBy("arrival")
-        running = instants.select(
+        running = arrivals.select(
             *WINDOW_KEY,
             "arrival",
-            F.lead("arrival").over(so_far).alias("next_arrival"),
             F.sum("amount").over(so_far).alias("total"),
             F.max("pane_index").over(so_far).alias("carried_index"),
             F.max("due").over(so_far).alias("carried_due"),
-        ).sortWithinPartitions(*WINDOW_KEY, "arrival")
-        timers = running.mapInArrow(_set_timers(self.delay), f"{running.schema.toDDL()}, fires_at BIGINT, timer_no INT")
-        return timers.select(
+        )
+        return last_before_each_timer(running, self.delay).select(
             *WINDOW_KEY,
             (F.col("carried_index") + F.col("timer_no")).alias("pane_index"),
             "fires_at",
             narrow(F.col("total")).alias("total"),
             (F.col("carried_due") & (F.col("timer_no") == 0)).alias("was_due"),
-            F.col("next_arrival").isNull().alias("last"),
+            F.isnull("next_arrival").alias("last"),
         )
 
-    def _closings(self, ticks: DataFrame, timers: DataFrame) -> DataFrame:
+    def _closings(self, batch: DataFrame, timers: DataFrame) -> DataFrame:
         """For each window end, the arrival that first brought the watermark to it or beyond, if any did."""
         reached = F.unix_micros(self.policy.window_start(F.timestamp_micros("watermark")))
-        ends = ticks.select(reached.alias("window_end"), "arrival").unionByName(
+        ends = batch.select(reached.alias("window_end"), "arrival").unionByName(
             timers.select("window_end"), allowMissingColumns=True
         )
         one_row_per_end = ends.groupBy("window_end").agg(F.min("arrival").alias("arrival"))
@@ -109,22 +124,7 @@ class EarlyPaneJob(WindowJob):
         return one_row_per_end.select("window_end", closed_at.alias("closed_at"))
 
 
-def _set_timers(delay: int) -> Callable[[Batches], Batches]:
-    """A pass over arrivals in window and time order that keeps the last one before each timer fires."""
-
-    def walk(batches: Batches) -> Batches:
-        fires_at, timer_no = None, 0
-        for batch in batches:
-            kept, times, numbers = [], [], []
-            arrivals = zip(batch["arrival"].to_pylist(), batch["next_arrival"].to_pylist())
-            for row, (arrival, following) in enumerate(arrivals):
-                fires_at = arrival + delay if fires_at is None else fires_at
-                if following is None or following >= fires_at:
-                    kept.append(row)
-                    times.append(fires_at)
-                    numbers.append(timer_no)
-                    fires_at, timer_no = None, 0 if following is None else timer_no + 1
-            timers = batch.take(pa.array(kept, pa.int64())).append_column("fires_at", pa.array(times, pa.int64()))
-            yield timers.append_column("timer_no", pa.array(numbers, pa.int32()))
-
-    return walk
+def _one_per_instant(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WINDOW_KEY, "arrival").agg(
+        F.sum(widen("amount")).alias("amount"), F.max("pane_index").alias("pane_index"), F.max("due").alias("due")
+    )

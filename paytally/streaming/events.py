@@ -67,10 +67,10 @@ class AuditJob(_FirstSeenJob):
     """
 
     def _updates(self) -> DataFrame:
-        events = judged_feed(self.source, self.policy).select(
+        events = judged_feed(self.source, self.policy).where("valid").select(
             "seq", *PAYMENT_KEY, "delay_seconds", "confirmed", "late", "expired"
         )
-        firsts = first_seen(self.source, self.policy).select("seq", F.lit(True).alias("first"))
+        firsts = first_seen(self.source, self.policy).select("seq", F.lit(True).alias("first")).dropna()
         return events.unionByName(firsts, allowMissingColumns=True)
 
     def _rows_of(self, batch: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paytally.session import session_settings
-from paytally.streaming.state import REQUIRED_SETTINGS
 
 # The wall-clock interval between micro-batches, and so between provisional totals.
 TRIGGER_SECONDS = 10
@@ -20,6 +19,9 @@ class StreamJob(ABC):
     A job that is built again on the same source and folder resumes where the last one stopped.
     """
 
+    # Whether Spark's expiry of state produces output, so that the last input needs a micro-batch after it.
+    emits_on_expiry = False
+
     def __init__(self, source: DataFrame, output: str) -> None:
         if not source.isStreaming:
             raise ValueError("the source of a streaming job must be a streaming DataFrame")
@@ -29,7 +31,7 @@ class StreamJob(ABC):
         self.source = source
         self.output = output
         # SQL settings for this job's queries alone.
-        self.settings = dict(REQUIRED_SETTINGS)
+        self.settings: dict[str, str] = {}
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -72,6 +74,8 @@ class StreamJob(ABC):
 class AppendJob(StreamJob):
     """Append a stream's rows exactly once to the Parquet table `<output>/table`."""
 
+    emits_on_expiry = True
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"table": append_to(self.source, f"{self.output}/table")}
 

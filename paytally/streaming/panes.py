@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import narrow, sum_where, widen
-from paytally.operators.feed import live_rows
+from paytally.operators.feed import judged_feed
 from paytally.operators.running import group_sum, sum_before, with_running
 from paytally.operators.totals import as_results
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
@@ -70,12 +70,17 @@ class PaneJob(WindowJob):
         return self.table.read()
 
     def _updates(self) -> DataFrame:
-        payments = live_rows(self.source, self.policy).where("confirmed").select(*WINDOW_KEY, "seq", "amount", "late")
-        ticks = self.source.select(F.unix_micros("source_watermark").alias("watermark"))
-        return payments.unionByName(ticks, allowMissingColumns=True)
+        return judged_feed(self.source, self.policy).select(
+            *WINDOW_KEY,
+            "seq",
+            "amount",
+            "late",
+            (F.col("live") & F.col("confirmed")).alias("counted"),
+            F.unix_micros("source_watermark").alias("watermark"),
+        )
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
-        payments = batch.where(F.col("seq").isNotNull())
+        payments = batch.where("counted").drop("counted", "watermark")
         fires_early = _is_open(self.policy, watermark) & F.lit(self.early)
         additions = payments.groupBy(*WINDOW_KEY).agg(*_pane_sums(), fires_early.cast("bigint").alias("early_panes"))
         windows = self._accumulate(additions, self.policy.deadline(), batch_id, watermark)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paytally.operators.skew import MAX_ROWS_PER_TASK
 from paytally.operators.validation import time_column
 from paytally.session import shuffle_partitions
 from paytally.sources.jsonl import restore_files, stream_lines
@@ -15,8 +16,6 @@ from paytally.sources.tables import stream_parquet
 from paytally.storage import create_marker, find_paths, move_folder, scratch_folder
 from paytally.streaming.job import TRIGGER_SECONDS, StreamJob, stopping
 
-# A slice is one micro-batch, so this bounds the state that a task holds at once.
-MAX_ROWS_PER_TASK = 1_000_000
 MIN_SLICES = 2
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -24,7 +23,10 @@ _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Replay:
-    """Cuts a table into consecutive slices, and lands them one at a time in the folder that `stream` reads."""
+    """Cuts a table into consecutive slices, and lands them one at a time in the folder that `stream` reads.
+
+    A slice is one micro-batch. Unless their number is given, it grows with the table, which bounds a task's state.
+    """
 
     def __init__(
         self,
@@ -94,8 +96,8 @@ class Replay:
         job.settings[_STATE_PARTITIONS] = str(self._partitions)
         while True:
             self.land_next()
-            # Spark follows its last input with a micro-batch that only expires state. Here the next slice does that.
-            job.settings[_IDLE_BATCHES] = str(not self._waiting)
+            # Spark follows input with a micro-batch that only expires state. Here the next slice does that.
+            job.settings[_IDLE_BATCHES] = str(job.emits_on_expiry and not self._waiting)
             job.drain()
             if not self._waiting:
                 job.finish()

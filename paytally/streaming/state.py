@@ -1,8 +1,8 @@
 """Stateful operators whose state lives in Spark's state store and expires on the source's own watermark.
 
-All of them are streaming aggregations keyed by event id. So they run in the JVM, a hot merchant is spread over
-all tasks, and the copies of a hot id are reduced before the shuffle. `dropDuplicates` would not do: within
-a micro-batch it keeps an arbitrary copy, and here the first one must win.
+All of them are streaming aggregations. So they run in the JVM, a hot merchant's ids are spread over all tasks,
+and the rows of a hot key are reduced before the shuffle. `dropDuplicates` would not do: within a micro-batch
+it keeps an arbitrary copy, and here the first one must win.
 """
 
 from collections.abc import Sequence
@@ -12,54 +12,60 @@ from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_sum
 from paytally.functions.times import seconds_between, to_utc_text
-from paytally.operators.feed import STREAM_PAYMENT_KEY, judged_feed, live_rows
+from paytally.operators.feed import STREAM_PAYMENT_KEY, judged_feed
 from paytally.operators.timing import typed_payments
 from paytally.operators.totals import as_results, with_text_start
 from paytally.operators.validation import is_confirmed
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import CONFIRMED, PENDING, REJECTED, WINDOW_KEY
 
-# A query that uses these operators must be started with this setting, as every `StreamJob` is.
-REQUIRED_SETTINGS = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
 
-# Longer than the span of all valid times, so a watermark with this delay never moves.
-_FOREVER = "4000000 days"
+def with_clock(stream: DataFrame, column: str) -> DataFrame:
+    """Make Spark's watermark the greatest value of `column` so far, over all rows of `stream`."""
+    clocked = stream.withColumn("clock", F.col(column)).withWatermark("clock", "0 seconds")
+    # Spark moves no filter across an observation, so rows that are dropped later still advance the clock.
+    return clocked.observe("clock", F.count("*").alias("rows"))
 
 
-def group_until(rows: DataFrame, keys: Sequence[str], expires_at: Column, clock: DataFrame) -> GroupedData:
-    """Group a stream so that Spark releases each group when the one-column stream `clock` reaches `expires_at`.
+def group_until(clocked: DataFrame, keys: Sequence[str], expires_at: Column) -> GroupedData:
+    """Group a stream that comes from `with_clock`, and release each group when the clock reaches `expires_at`.
 
-    Spark normally derives its watermark from the column that it expires state by. Here the rows declare a
-    watermark that never moves and the clock declares one without delay, and the query follows the later of the
-    two. The clock's ticks form one extra group, whose keys are null and which alone has a `watermark`.
+    Spark expires state by the column that bears the watermark's metadata. Handing that metadata on lets one
+    column drive the watermark while another is compared with it.
     """
     # Spark's watermark starts at the epoch, and would discard anything that expires before it.
-    expiry = F.greatest(expires_at, F.timestamp_millis(F.lit(1)))
-    expiring = rows.withColumn("expires_at", expiry).withWatermark("expires_at", _FOREVER)
-    # Besides reporting progress, the observation keeps later filters from being pushed below the watermark.
-    ticks = clock.toDF("tick").withWatermark("tick", "0 seconds").observe("clock", F.count("*").alias("ticks"))
-    both = expiring.unionByName(ticks.select(F.unix_micros("tick").alias("watermark")), allowMissingColumns=True)
-    return both.groupBy(*keys, "expires_at")
+    earliest = F.timestamp_millis(F.lit(1))
+    expiring = clocked.withColumn("expires_at", F.when(expires_at < earliest, earliest).otherwise(expires_at))
+    marked = expiring.withMetadata("expires_at", clocked.schema["clock"].metadata).drop("clock")
+    return marked.groupBy(*keys, "expires_at")
+
+
+def _clocked_feed(feed: DataFrame, policy: WindowPolicy) -> DataFrame:
+    return judged_feed(with_clock(feed, "source_watermark"), policy)
 
 
 def _live_ids(feed: DataFrame, policy: WindowPolicy) -> GroupedData:
-    """The copies of each id within its window. Invalid and expired rows only move the clock."""
-    return group_until(live_rows(feed, policy), STREAM_PAYMENT_KEY, policy.deadline(), feed.select("source_watermark"))
+    """The live copies of each id within its window."""
+    return group_until(_clocked_feed(feed, policy).where("live"), STREAM_PAYMENT_KEY, policy.deadline())
 
 
 def first_seen(feed: DataFrame, policy: WindowPolicy, columns: Sequence[str] = ()) -> DataFrame:
     """Update mode: each id's first copy, with `seq` and `columns`, in the micro-batch in which it came.
 
-    Every micro-batch with input also yields one row with a null `seq`, which holds the `watermark` in microseconds.
+    Repeated, expired and invalid input yields rows with a null `seq`. So the greatest `watermark` of a
+    micro-batch, which is in microseconds, is that of all its input.
     """
+    # All rows that are not live share one group, whose keys are null.
+    keys = {name: F.when(F.col("live"), F.col(name)) for name in STREAM_PAYMENT_KEY}
     # The current timestamp is fixed for a micro-batch, also when it is run again after a failure.
-    batch_time = F.current_timestamp()
-    ids = _live_ids(feed.withColumn("batch_time", batch_time), policy).agg(
+    rows = _clocked_feed(feed, policy).withColumns(keys | {"batch_time": F.current_timestamp()})
+    ids = group_until(rows, STREAM_PAYMENT_KEY, policy.deadline()).agg(
         F.min(F.struct("seq", *columns)).alias("first"),
-        F.max("watermark").alias("watermark"),
-        F.min("batch_time").eqNullSafe(F.max("batch_time")).alias("is_new"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        F.unix_micros(F.max("source_watermark")).alias("watermark"),
     )
-    return ids.where("is_new").select(*STREAM_PAYMENT_KEY, "first.*", "watermark")
+    new_only = ids.withColumn("first", F.when(F.col("is_new") & F.isnotnull("event_id"), F.col("first")))
+    return new_only.select(*STREAM_PAYMENT_KEY, "first.*", "watermark")
 
 
 def final_totals(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -96,16 +102,16 @@ def self_watermarked_totals(payments: DataFrame, policy: WindowPolicy = DEFAULT_
 
     The clock is the newest valid event time of the earlier micro-batches. Repeats count every time.
     """
-    typed = typed_payments(payments, policy)
-    windows = group_until(typed.where(is_confirmed()), WINDOW_KEY, policy.deadline(), typed.select("event_time")).agg(
-        F.count("amount").alias("event_count"), exact_sum().alias("total")
+    confirmed = with_clock(typed_payments(payments, policy), "event_time").where(is_confirmed())
+    windows = group_until(confirmed, WINDOW_KEY, policy.deadline()).agg(
+        F.count("*").alias("event_count"), exact_sum().alias("total")
     )
-    return as_results(windows.where(F.col("event_count") > 0).drop("expires_at"), policy)
+    return as_results(windows.drop("expires_at"), policy)
 
 
 def expired_events(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """The rows that the operators above drop, because they came after their window had expired. Needs no state."""
-    expired = judged_feed(feed, policy).where("expired")
+    expired = judged_feed(feed, policy).where(F.col("valid") & F.col("expired"))
     return expired.select(
         "seq",
         "merchant_id",

@@ -66,7 +66,7 @@ class WindowJob(StreamJob):
 
     @abstractmethod
     def _updates(self) -> DataFrame:
-        """The rows to add to the windows, among rows that hold the `watermark` in microseconds."""
+        """The job's stream. The greatest `watermark` of a micro-batch, in microseconds, must be that of its input."""
 
     @abstractmethod
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:

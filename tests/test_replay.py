@@ -46,6 +46,13 @@ def test_the_result_is_the_same_for_any_number_of_batches(replayed, odd_dir, nam
     assert_same_rows(replayed(name=name, slices=slices), run_sql(odd_dir, expected_sql(name)))
 
 
+def test_early_panes_are_the_same_when_hot_windows_are_spread_over_tasks(spark, odd_dir, output):
+    replay = Replay.by_seq(read_table(spark, odd_dir, "payment_feed"))
+    panes = replay.run(EarlyPaneJob(replay.stream, output, max_window_rows=3))
+
+    assert_same_rows(panes.toArrow(), run_sql(odd_dir, expected_sql("stream_early_panes")))
+
+
 def test_live_panes_add_early_ones_before_the_others(spark, odd_dir, output):
     replay = Replay.by_seq(read_table(spark, odd_dir, "payment_feed"), slices=3)
     panes = replay.run_live(PaneJob(replay.stream, output, early=True), trigger_seconds=1)

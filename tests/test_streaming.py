@@ -72,19 +72,18 @@ def inbox(session, tmp_path) -> Inbox:
     return Inbox(session, tmp_path / "inbox", FEED_PAYMENT)
 
 
-def keys_held(query) -> int:
-    """The rows in the query's state store, less the one that holds the watermark."""
-    return query.lastProgress.stateOperators[0].numRowsTotal - 1
+def keys_released(query) -> int:
+    return sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress)
 
 
 def test_dedup_keeps_the_first_copy_per_merchant_and_window_until_expiry(inbox, output):
     job = DedupJob(inbox.stream, output)
     inbox.feed(job, delivery("a", 5, 0, 1, "PENDING"), delivery("a", 5, 0, 2), delivery("a", 5, 0, 3, merchant="m-b"))
     query = inbox.feed(job, delivery("a", 6, 150, 4), delivery("a", 65, 150, 5), delivery("behind", 10, 179.999999, 6))
-    assert keys_held(query) == 4
+    assert (query.lastProgress.stateOperators[0].numRowsTotal, keys_released(query)) == (4, 0)
 
     query = inbox.feed(job, tick(180), delivery("expired", 59, 180, 7))
-    assert keys_held(query) == 1
+    assert keys_released(query) == 3
     assert rows_of(job.read(), "amount") == [(1,), (3,), (5,), (6,)]
 
 
@@ -220,7 +219,7 @@ def test_a_self_made_watermark_keeps_rows_until_their_window_expires(inbox, outp
     query = inbox.feed(job, delivery("behind", 10, 0, 100), delivery("clock", 180, 0, 1, "PENDING"))
     inbox.feed(job, delivery("expired", 59, 0, 1_000))
 
-    assert keys_held(query) == 1
+    assert (query.lastProgress.stateOperators[0].numRowsTotal, keys_released(query)) == (1, 1)
     assert rows_of(job.read(), "window_start", "event_count", "total") == [
         ("1969-12-31T23:50:00+00:00", 1, 7),
         (bound(0), 2, 101),
