@@ -13,7 +13,7 @@ from paytally.operators.dedup import first_copies
 from paytally.operators.running import group_max, group_min, min_before, with_running
 from paytally.operators.skew import with_group_aggregates
 from paytally.operators.sweeps import smallest_covering, sums_per_setting, with_each_setting
-from paytally.operators.timing import judged_payments, typed_payments
+from paytally.operators.timing import flagged_payments, typed_payments
 from paytally.operators.validation import valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY
@@ -42,7 +42,7 @@ def conflicting_duplicates(payments: DataFrame) -> DataFrame:
 def masked_confirmations(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """The payments that never count, although a copy would, because an unusable copy claimed the id first."""
     eligible_seq = F.when(F.col("eligible"), F.col("seq"))
-    ids = judged_payments(payments, policy).groupBy(*PAYMENT_KEY).agg(
+    ids = flagged_payments(payments, policy).groupBy(*PAYMENT_KEY).agg(
         F.min("seq").alias("first_seq"),
         F.when(F.min_by("too_late", "seq"), TOO_LATE).otherwise(NOT_CONFIRMED).alias("first_reason"),
         F.min(eligible_seq).alias("masked_seq"),

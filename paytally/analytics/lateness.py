@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_sum, sum_where, widen
@@ -153,9 +153,7 @@ def late_delivery_episodes(
     """
     lost = confirmed_first_copies(payments, policy).where("too_late")
     windows = lost.groupBy(*WINDOW_KEY).agg(F.count("*").alias("events"), F.sum(widen("amount")).alias("amount"))
-    # Window starts are whole seconds, so the extra millisecond only makes the limit inclusive.
-    episode = F.session_window("window_start", f"{max_gap_seconds} seconds 1 millisecond")
-    episodes = windows.groupBy("merchant_id", episode).agg(
+    episodes = windows.groupBy("merchant_id", _run_of_windows(max_gap_seconds)).agg(
         F.min("window_start").alias("episode_start"),
         policy.window_end(F.max("window_start")).alias("episode_end"),
         F.count("*").alias("window_count"),
@@ -163,3 +161,37 @@ def late_delivery_episodes(
         exact_sum().alias("lost_amount"),
     )
     return episodes.drop("session_window")
+
+
+def delivery_outages(
+    payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, min_merchants: int = 3, min_percent: int = 60
+) -> DataFrame:
+    """Runs of windows in which most merchants lost payments at once, which points to the collector and not to them.
+
+    A window is hit if at least `min_merchants`, and `min_percent` of those that were paid in it, lost a payment.
+    """
+    too_late = F.col("too_late")
+    per_merchant = confirmed_first_copies(payments, policy).groupBy(*WINDOW_KEY).agg(
+        F.count_if(too_late).alias("events"), F.sum(F.when(too_late, widen("amount"))).alias("amount")
+    )
+    windows = per_merchant.groupBy("window_start").agg(
+        F.count("*").alias("paid"),
+        F.count("amount").alias("affected"),
+        F.sum("events").alias("events"),
+        F.sum("amount").alias("amount"),
+    )
+    affected = F.col("affected")
+    hit = windows.where((affected >= min_merchants) & (affected * 100 >= F.col("paid") * min_percent))
+    outages = hit.groupBy(_run_of_windows(policy.window_seconds)).agg(
+        F.min("window_start").alias("outage_start"),
+        policy.window_end(F.max("window_start")).alias("outage_end"),
+        F.max(affected).alias("peak_merchants"),
+        F.sum("events").alias("lost_events"),
+        exact_sum().alias("lost_amount"),
+    )
+    return outages.drop("session_window")
+
+
+def _run_of_windows(max_gap_seconds: int) -> Column:
+    """Groups windows whose starts are at most `max_gap_seconds` apart. The millisecond makes the limit inclusive."""
+    return F.session_window("window_start", f"{max_gap_seconds} seconds 1 millisecond")

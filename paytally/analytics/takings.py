@@ -76,7 +76,8 @@ def total_anomalies(
     centred = _with_lower_median(sized.where(F.col("totals") >= min_totals), "median_total", F.col("total"))
     deviation = F.abs(widen("total") - F.col("median_total"))
     spread = F.col("median_deviation")
-    far = _with_lower_median(centred, "median_deviation", deviation).where((spread > 0) & (deviation > spread * threshold))
+    scaled = _with_lower_median(centred, "median_deviation", deviation)
+    far = scaled.where((spread > 0) & (deviation > spread * threshold))
     return with_text_start(far.select(*WINDOW_KEY, "total", "median_total", narrow(spread).alias("median_deviation")))
 
 

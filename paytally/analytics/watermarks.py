@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.money import sum_where, widen
 from paytally.functions.times import HOUR, MINUTE, floor_to, seconds_between
-from paytally.operators.feed import STREAM_PAYMENT_KEY, judged_feed
+from paytally.operators.feed import STREAM_PAYMENT_KEY, flagged_feed
 from paytally.operators.running import max_before, sum_before, with_running
 from paytally.operators.sweeps import smallest_covering, sums_per_setting, with_each_setting
 from paytally.operators.validation import is_confirmed, valid_payments
@@ -20,7 +20,7 @@ WATERMARK_DELAYS = (0, 10, 30, 60, 120, 300, 900)
 def watermark_lag_report(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Hour by hour: how far the source's watermark trails processing time, and how many rows still fall behind it."""
     lag = seconds_between("source_watermark", "arrival_time")
-    return judged_feed(feed, policy).groupBy(floor_to("arrival_time", HOUR).alias("arrival_hour")).agg(
+    return flagged_feed(feed, policy).groupBy(floor_to("arrival_time", HOUR).alias("arrival_hour")).agg(
         F.count("*").alias("deliveries"),
         F.avg(lag).alias("mean_lag_seconds"),
         F.max(lag).alias("max_lag_seconds"),
@@ -29,6 +29,16 @@ def watermark_lag_report(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY)
     )
 
 
+def watermark_stalls(feed: DataFrame, min_seconds: int = 60) -> DataFrame:
+    """The periods in which rows kept arriving while the watermark stood still, so that no window could close."""
+    stalls = feed.groupBy("source_watermark").agg(
+        F.min("arrival_time").alias("first_arrival"),
+        seconds_between(F.min("arrival_time"), F.max("arrival_time")).alias("stalled_seconds"),
+        F.count("*").alias("deliveries"),
+    )
+    return stalls.where(F.col("stalled_seconds") >= min_seconds)
+
+
 def watermark_delay_sweep(
     feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, delays: Sequence[int] = WATERMARK_DELAYS
 ) -> DataFrame:
@@ -62,7 +72,7 @@ def dedup_state_size(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) ->
     The watermark never falls, so minutes and expiries can be laid on one timeline in watermark order. What is
     held is then the running sum of the ids added less the running sum of those released.
     """
-    live = judged_feed(feed, policy).where("live")
+    live = flagged_feed(feed, policy).where("live")
     entries = live.groupBy(*STREAM_PAYMENT_KEY).agg(F.min("arrival_time").alias("arrival_time"))
     minute = floor_to("arrival_time", MINUTE).alias("arrival_minute")
     cohorts = entries.groupBy(minute, policy.deadline().alias("expires_at")).agg(F.count("*").alias("ids"))

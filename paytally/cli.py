@@ -4,6 +4,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from paytally.plans.catalog import all_queries
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import FEED_PAYMENT, RAW_PAYMENT
 from paytally.session import build_session
-from paytally.sinks.delivery import DEFAULT_ATTEMPTS, UpsertSink, check_attempts
+from paytally.sinks.delivery import DEFAULT_ATTEMPTS, check_attempts
+from paytally.sinks.ledger import Ledger, ledger_entries
 from paytally.sources.jsonl import stream_lines
 from paytally.sources.tables import stream_parquet
 from paytally.streaming.events import IngestJob
@@ -50,6 +52,16 @@ def load(spark: SparkSession, args: Namespace) -> None:
     print(f"changed totals: {store.changes(store.apply(_raw_payments(spark, args))).count()} rows")
 
 
+def ledger(spark: SparkSession, args: Namespace) -> None:
+    """Store the accepted payments in one folder per event date, or rewrite a single date."""
+    table, entries = Ledger(spark, args.output), ledger_entries(_raw_payments(spark, args), args.policy)
+    if args.date:
+        table.rewrite_date(entries, args.date)
+    else:
+        table.write(entries)
+    print(f"ledger: {table.read().count()} rows")
+
+
 def stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep a keyed sink up to date from Parquet files of raw payments that land in order of arrival."""
     _run(RawTotalsJob(stream_parquet(spark, args.source, RAW_PAYMENT, args.max_files), args.output, args.policy), args)
@@ -105,6 +117,7 @@ def build_parser() -> ArgumentParser:
     command(publish, paths, windows).add_argument("--attempts", type=int, default=DEFAULT_ATTEMPTS)
     command(correct, paths, windows)
     command(load, paths, windows)
+    command(ledger, paths, windows).add_argument("--date", type=date.fromisoformat, help="rewrite only this date")
     command(stream_totals, paths, windows, streaming)
     command(stream_panes, paths, windows, streaming)
     command(stream_ingest, paths, streaming)

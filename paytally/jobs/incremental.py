@@ -1,5 +1,7 @@
 """Keep totals up to date from successive loads, such as daily files or a standby collector's backfill."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY, WINDOW_KEY
 from paytally.sinks.commits import Commit, CommitTable
 from paytally.sinks.keyed import KeyedTable
-from paytally.storage import find_paths, scratch_folder
+from paytally.storage import find_paths, pin_settings, scratch_folder
 
 # Daily loads are numbered by their days since the earliest valid date, so no number is negative.
 _FIRST_DATE = "0001-01-01"
@@ -27,6 +29,7 @@ class IncrementalTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
+        pin_settings(spark, folder, **asdict(policy))
         self.policy = policy
         self.seen = CommitTable(spark, f"{folder}/seen_ids")
         self.totals = KeyedTable(spark, f"{folder}/totals", WINDOW_KEY)

@@ -1,4 +1,4 @@
-"""Load JSON Lines payment files into tables, line by line or all-or-nothing per file."""
+"""Load the parsed lines of payment files into tables, line by line or all-or-nothing per file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,36 +6,33 @@ from pyspark.sql import functions as F
 from paytally.operators.skew import lookup
 from paytally.schemas import PAYMENT_FIELDS
 from paytally.sinks.commits import CommitTable
-from paytally.sources.jsonl import BLANK, BROKEN, INVALID, VALID, parse_lines
-from paytally.storage import materialize
+from paytally.sources.jsonl import BLANK, BROKEN, INVALID, VALID
 
 RECORD_COLUMNS = ("file_name", "line_no", *PAYMENT_FIELDS)
-QUARANTINE_COLUMNS = ("file_name", "line_no", "line_text", "problem")
 
 
-def parse_once(lines: DataFrame) -> DataFrame:
-    """Parse lines that several outputs will draw on. The text is kept only for lines with a problem."""
-    faulty_text = F.when(F.col("problem").isNotNull(), F.col("line_text"))
-    return materialize(parse_lines(lines).withColumn("line_text", faulty_text))
+def faulty_lines(parsed: DataFrame) -> DataFrame:
+    """The broken lines and invalid records among parsed lines, with their place, their text and their problem."""
+    return parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line_text", "problem")
 
 
-def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
+def ingest_lines(parsed: DataFrame, output: str) -> DataFrame:
     """Write every record to `<output>/raw` and the broken lines to `<output>/quarantine`; return the raw table.
 
     Times are not checked here, so that the raw table shows what the producers sent.
     """
-    spark, parsed = lines.sparkSession, parse_once(lines)
-    CommitTable(spark, f"{output}/quarantine").write(parsed.where(F.col("kind") == BROKEN).select(*QUARANTINE_COLUMNS))
+    spark = parsed.sparkSession
+    CommitTable(spark, f"{output}/quarantine").write(faulty_lines(parsed.where(F.col("kind") == BROKEN)))
     records = parsed.where(F.col("kind").isin(VALID, INVALID)).select(*RECORD_COLUMNS)
     return CommitTable(spark, f"{output}/raw").write(records)
 
 
-def gate_files(lines: DataFrame, output: str) -> DataFrame:
+def gate_files(parsed: DataFrame, output: str) -> DataFrame:
     """Load only the files in which every line is blank or valid, and return a report on each file.
 
     The report goes to `<output>/report` and the records of the loaded files to `<output>/raw`.
     """
-    spark, parsed = lines.sparkSession, parse_once(lines)
+    spark = parsed.sparkSession
     kind = F.col("kind")
     counts = parsed.groupBy("file_name").agg(
         F.count_if(kind == BLANK).alias("blank_lines"),

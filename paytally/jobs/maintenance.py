@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import narrow, widen
-from paytally.operators.dedup import latest_rows
 from paytally.operators.results import SINK_KEY
 from paytally.schemas import POST, TOTAL_FIELDS, UPSERT
 from paytally.sinks.commits import CommitTable

@@ -1,6 +1,6 @@
 """Publish accepted totals to a keyed sink, and correct them afterwards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_sum
@@ -12,6 +12,13 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import TOTAL_FIELDS, WINDOW_KEY
 from paytally.sinks.commits import CommitTable
 from paytally.sinks.delivery import DEFAULT_ATTEMPTS, UpsertSink, check_attempts
+from paytally.storage import pin_settings
+
+
+def totals_sink(spark: SparkSession, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> UpsertSink:
+    """The keyed sink at `output`. Its keys leave out the window end, so it takes only one window size."""
+    pin_settings(spark, output, window_seconds=policy.window_seconds)
+    return UpsertSink(spark, output)
 
 
 def quarantine_payments(payments: DataFrame, output: str) -> DataFrame:
@@ -27,8 +34,8 @@ def publish_totals(
     Returns the stored table, with the number of `attempts_logged` for each key in this run.
     """
     check_attempts(attempts)
+    sink = totals_sink(payments.sparkSession, output, policy)
     quarantine_payments(payments, output)
-    sink = UpsertSink(payments.sparkSession, output)
     log = sink.send(accepted_totals(payments, policy), attempts)
     logged = log.groupBy(SINK_KEY).agg(F.count("*").alias("attempts_logged"))
     return sink.read().join(logged, SINK_KEY, "left").fillna({"attempts_logged": 0})
@@ -50,7 +57,8 @@ def apply_corrections(payments: DataFrame, output: str, policy: WindowPolicy = D
     Whole totals are recomputed from the log and not added to the stored ones, so applying them twice is harmless.
     """
     spark = payments.sparkSession
+    sink = totals_sink(spark, output, policy)
     corrections = CommitTable(spark, f"{output}/corrections").write(too_late_corrections(payments, policy))
     corrected = corrections.withColumnRenamed("corrected_total", "total").select(*TOTAL_FIELDS)
-    UpsertSink(spark, output).send(corrected, attempts=1)
+    sink.send(corrected, attempts=1)
     return corrections

@@ -5,13 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.jobs.ingest import QUARANTINE_COLUMNS, parse_once
+from paytally.jobs.ingest import faulty_lines
 from paytally.operators.audit import AUDIT_FIELDS, audited_payments
 from paytally.operators.totals import as_results, in_publication_order, window_totals
 from paytally.operators.validation import refuse_any
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.sinks.commits import CommitTable
-from paytally.sources.jsonl import read_lines
+from paytally.sources.jsonl import read_payment_files
 
 
 class Summary(NamedTuple):
@@ -35,8 +35,8 @@ def summarize_files(
 
     With `strict`, a broken line or invalid record raises `InvalidInputError` before any output is written.
     """
-    parsed = parse_once(read_lines(spark, source))
-    faults = parsed.where(F.col("problem").isNotNull()).select(*QUARANTINE_COLUMNS)
+    parsed = read_payment_files(spark, source)
+    faults = faulty_lines(parsed)
     if strict:
         refuse_any(faults.orderBy("file_name", "line_no"))
     quarantine = CommitTable(spark, f"{output}/quarantine").write(faults)

@@ -1,11 +1,12 @@
 """Group merchants by how promptly their events arrive, to find those that need another lateness setting."""
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.operators.timing import judged_payments
+from paytally.operators.timing import flagged_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.storage import materialize
 
@@ -18,7 +19,7 @@ def delay_profiles(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, m
     """The shares of each merchant's deliveries that came on time, late and too late."""
     late, too_late = F.col("late"), F.col("too_late")
     classes = zip(SHARES, (~late, late & ~too_late, too_late))
-    profiles = judged_payments(payments, policy).groupBy("merchant_id").agg(
+    profiles = flagged_payments(payments, policy).groupBy("merchant_id").agg(
         F.count("*").alias("deliveries"), *(F.avg(member.cast("int")).alias(share) for share, member in classes)
     )
     return profiles.where(F.col("deliveries") >= min_rows).drop("deliveries")
@@ -41,19 +42,23 @@ def cluster_profiles(profiles: DataFrame, tolerance: float = 0.004) -> DataFrame
 
 
 def _nearest(centres: list[Point]) -> Column:
-    def distance(centre: Point) -> Column:
-        return sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre)).alias("distance")
+    """The squared `distance` to the nearest centre, and its `cluster_no`."""
+    distances = (" + ".join(f"pow({share} - {mean}D, 2)" for share, mean in zip(SHARES, centre)) for centre in centres)
+    return F.least(*(F.expr(f"struct({sql} AS distance, {no} AS cluster_no)") for no, sql in enumerate(distances)))
 
-    return F.least(*(F.struct(distance(centre), F.lit(no).alias("cluster_no")) for no, centre in enumerate(centres)))
 
-
-def _next_centres(assigned: DataFrame, centres: list[Point]) -> list[Point]:
-    """Move each centre to the mean of its members. An empty cluster restarts at the worst-placed merchant."""
-    clusters = assigned.groupBy("cluster_no").agg(
+@cache
+def _cluster_summary() -> tuple[Column, ...]:
+    return (
         F.struct(*map(F.avg, SHARES)).alias("mean"),
         F.max(F.struct("distance", *SHARES)).alias("farthest"),
         (F.min(F.struct(*SHARES)) < F.max(F.struct(*SHARES))).alias("divisible"),
-    ).collect()
+    )
+
+
+def _next_centres(assigned: DataFrame, centres: list[Point]) -> list[Point]:
+    """Move each centre to the mean of its members. An empty cluster restarts at the worst-placed merchant."""
+    clusters = assigned.groupBy("cluster_no").agg(*_cluster_summary()).collect()
     moved = {cluster.cluster_no: tuple(cluster.mean) for cluster in clusters}
     outliers = sorted((tuple(cluster.farthest) for cluster in clusters if cluster.divisible), reverse=True)
     empty = (no for no in range(len(centres)) if no not in moved)

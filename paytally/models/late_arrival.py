@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytally.functions.times import HOUR, floor_to, start_of
 from paytally.models.shrinkage import merchant_means
 from paytally.operators.dedup import first_copies
-from paytally.operators.timing import judged_payments
+from paytally.operators.timing import flagged_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY
 from paytally.storage import materialize
@@ -24,7 +24,7 @@ def score_late_arrivals(payments: DataFrame, cutoff: date, policy: WindowPolicy
     so a merchant's hour weighs only as the square root of its payments. The hour of day is left out on purpose:
     outages do not keep to one, and fitting it made held-out predictions worse.
     """
-    firsts = first_copies(judged_payments(payments, policy))
+    firsts = first_copies(flagged_payments(payments, policy))
     cases = materialize(firsts.select(*PAYMENT_KEY, "too_late", floor_to("event_time", HOUR).alias("hour")))
     in_training = F.col("hour") < start_of(cutoff)
 

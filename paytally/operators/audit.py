@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.dedup import first_copies, flag_duplicates
-from paytally.operators.timing import judged_payments
+from paytally.operators.timing import flagged_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 
 # The reasons that an audit gives for counting a payment or leaving it out.
@@ -29,8 +29,8 @@ def audited_payments(
     `duplicate` and `too_late` are independent of each other; `reason` names the first objection.
     A `revision` is an accepted payment that arrived after its window had closed.
     """
-    judged = judged_payments(payments, policy)
-    flagged = flag_duplicates(judged) if deduplicate else judged.withColumn("duplicate", F.lit(False))
+    rows = flagged_payments(payments, policy)
+    flagged = flag_duplicates(rows) if deduplicate else rows.withColumn("duplicate", F.lit(False))
     accepted = F.col("eligible") & ~F.col("duplicate")
     reason = (
         F.when(accepted, ACCEPTED)
@@ -49,7 +49,7 @@ def event_audit(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, *, d
 def claims(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """The first copy of each payment, with an `accepted_amount` that is null unless the copy counts."""
     accepted_amount = F.when(F.col("eligible"), F.col("amount"))
-    return first_copies(judged_payments(payments, policy).withColumn("accepted_amount", accepted_amount))
+    return first_copies(flagged_payments(payments, policy).withColumn("accepted_amount", accepted_amount))
 
 
 def accepted_payments(
@@ -57,11 +57,11 @@ def accepted_payments(
 ) -> DataFrame:
     """The payments that count. Cheaper than filtering the audit, since it needs no join."""
     if not deduplicate:
-        return judged_payments(payments, policy).where("eligible")
+        return flagged_payments(payments, policy).where("eligible")
     accepted = claims(payments, policy).where(F.col("accepted_amount").isNotNull())
     return accepted.withColumn("amount", F.col("accepted_amount")).drop("accepted_amount", "copies")
 
 
 def confirmed_first_copies(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """The payments that would count if there were no deadline."""
-    return first_copies(judged_payments(payments, policy)).where("confirmed")
+    return first_copies(flagged_payments(payments, policy)).where("confirmed")

@@ -37,6 +37,6 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    links = with_group_aggregates(links.distinct(), ["high"], "low", lowest=(F.min, "low"))
+    links = with_group_aggregates(links, ["high"], "low", lowest=(F.min, "low"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return links.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

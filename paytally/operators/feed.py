@@ -1,6 +1,6 @@
 """The rules for a feed: typed payments in `seq` order, each with the watermark under which it was delivered.
 
-A row is judged by its own `source_watermark` and not by the micro-batch that it happens to travel in, so
+A row's fate depends on its own `source_watermark` and not on the micro-batch that it happens to travel in, so
 the outcome is the same for any batch size, after any restart, and on a captured table.
 """
 
@@ -17,7 +17,7 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 STREAM_PAYMENT_KEY = ("merchant_id", "window_start", "event_id")
 
 
-def judged_feed(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+def flagged_feed(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every row with its window, whether it is `valid` and `confirmed`, and where the watermark stood.
 
     - `late`: the watermark had reached the end of the row's window.
@@ -25,8 +25,8 @@ def judged_feed(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataF
     - `live`: the row is valid and not expired. Being late alone loses no row.
     """
     valid = is_valid(feed)
-    judged = with_window(feed, policy).withColumns(_judgement(policy))
-    return judged.withColumns({"valid": valid, "live": valid & ~F.col("expired")})
+    rows = with_window(feed, policy).withColumns(_flags(policy))
+    return rows.withColumns({"valid": valid, "live": valid & ~F.col("expired")})
 
 
 def with_arrival_watermark(payments: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def with_arrival_watermark(payments: DataFrame) -> DataFrame:
 
 
 @cache
-def _judgement(policy: WindowPolicy) -> dict[str, Column]:
+def _flags(policy: WindowPolicy) -> dict[str, Column]:
     return {
         "confirmed": is_confirmed(),
         "late": F.col("source_watermark") >= F.col("window_end"),

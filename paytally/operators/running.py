@@ -109,9 +109,10 @@ def _placement(group: Column, position: Column, cuts: list[tuple[int, int]]) ->
     groups, positions = (F.lit(np.array(values, dtype=np.int64)) for values in zip(*cuts))
 
     def search_step(passed: Column, stride: Column) -> Column:
-        cut_group, cut_position = F.try_element_at(groups, passed + stride), F.try_element_at(positions, passed + stride)
+        probe = passed + stride
+        cut_group, cut_position = F.try_element_at(groups, probe), F.try_element_at(positions, probe)
         is_passed = (cut_group < group) | ((cut_group == group) & (cut_position <= position))
-        return F.when(is_passed, passed + stride).otherwise(passed)
+        return F.when(is_passed, probe).otherwise(passed)
 
     halving_strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
     is_hot = group.isin(sorted({cut_group for cut_group, _ in cuts}))

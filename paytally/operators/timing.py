@@ -1,4 +1,4 @@
-"""Place payments in their event-time windows and judge their arrival against them."""
+"""Place payments in their event-time windows and compare their arrival with them."""
 
 from functools import cache
 
@@ -20,7 +20,7 @@ def typed_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, *
     return with_window(valid_payments(payments, strict=strict), policy)
 
 
-def judged_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+def flagged_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Typed payments with everything that can be decided from one row alone.
 
     - `confirmed`: the status is exactly CONFIRMED.
@@ -28,7 +28,7 @@ def judged_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY)
     - `too_late`: it arrived after the deadline. Arriving exactly at the deadline is in time.
     - `eligible`: it counts, unless it turns out to be a duplicate.
     """
-    return typed_payments(payments, policy).withColumns(_judgement(policy))
+    return typed_payments(payments, policy).withColumns(_flags(policy))
 
 
 @cache
@@ -42,7 +42,7 @@ def _placement(policy: WindowPolicy) -> dict[str, Column]:
 
 
 @cache
-def _judgement(policy: WindowPolicy) -> dict[str, Column]:
+def _flags(policy: WindowPolicy) -> dict[str, Column]:
     too_late = F.col("arrival_time") > policy.deadline()
     return {
         "confirmed": is_confirmed(),

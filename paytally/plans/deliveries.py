@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.jobs.incremental import IncrementalTotals, apply_daily_loads
 from paytally.jobs.maintenance import compact_posts, merge_results, rebuild_sink
-from paytally.jobs.publish import apply_corrections, publish_totals
+from paytally.jobs.publish import apply_corrections, publish_totals, totals_sink
 from paytally.operators.results import SINK_KEY
 from paytally.operators.totals import accepted_totals
 from paytally.schemas import TOTAL_FIELDS
@@ -72,5 +72,5 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def too_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections made to the published totals for confirmed payments that missed their deadline."""
     payments, output = read_table(spark, data_dir, "payments"), scratch_folder(spark)
-    UpsertSink(spark, output).send(accepted_totals(payments), attempts=1)
+    totals_sink(spark, output).send(accepted_totals(payments), attempts=1)
     return apply_corrections(payments, output).drop("window_end")

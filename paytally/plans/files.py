@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytally.jobs.ingest import gate_files, ingest_lines
+from paytally.jobs.ingest import faulty_lines, gate_files, ingest_lines
 from paytally.jobs.summary import summarize_files
-from paytally.sources.jsonl import read_lines, restore_files
+from paytally.sources.jsonl import parse_once, read_payment_files, restore_files
 from paytally.sources.tables import read_table
 from paytally.storage import scratch_folder
 from paytally.streaming.events import IngestJob
@@ -24,12 +24,17 @@ def payment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the files as a raw table that keeps each one's file and line."""
-    return ingest_lines(read_lines(spark, _restored_files(spark, data_dir)), scratch_folder(spark))
+    return ingest_lines(read_payment_files(spark, _restored_files(spark, data_dir)), scratch_folder(spark))
 
 
 def jsonl_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files load under all-or-nothing rules, and where the others first go wrong."""
-    return gate_files(read_table(spark, data_dir, "payment_lines"), scratch_folder(spark))
+    return gate_files(parse_once(read_table(spark, data_dir, "payment_lines")), scratch_folder(spark))
+
+
+def jsonl_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broken line and invalid record, with its place and its problem, for producers to repair."""
+    return faulty_lines(parse_once(read_table(spark, data_dir, "payment_lines")))
 
 
 def stream_jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

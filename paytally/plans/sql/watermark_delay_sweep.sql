@@ -2,7 +2,7 @@ WITH marked AS (
     SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
     FROM feed WHERE valid
 ),
-judged AS (
+candidates AS (
     SELECT *, newest - to_seconds(delay_seconds) AS watermark
     FROM (SELECT unnest([0, 10, 30, 60, 120, 300, 900]) AS delay_seconds) LEFT JOIN marked ON valid
 )
@@ -11,5 +11,5 @@ SELECT delay_seconds,
        count(seq) FILTER (watermark >= closes AND watermark < expires_at) AS late,
        count(seq) FILTER (watermark >= expires_at) AS expired,
        sum(if(watermark >= expires_at AND confirmed, amount, 0))::BIGINT AS expired_amount
-FROM judged
+FROM candidates
 GROUP BY ALL

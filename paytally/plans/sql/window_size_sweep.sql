@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH candidates AS (
     SELECT *,
            time_bucket(to_seconds(window_seconds), event_time, TIMESTAMP 'epoch') + to_seconds(window_seconds) AS ends,
            arrival_time <= ends + INTERVAL 120 SECOND AS kept
@@ -8,5 +8,5 @@ WITH judged AS (
 SELECT window_seconds, count(DISTINCT (merchant_id, ends)) FILTER (kept) AS totals_produced,
        count(*) FILTER (kept) AS accepted_events, sum(if(kept, amount, 0))::BIGINT AS accepted_amount,
        count(*) FILTER (kept AND arrival_time >= ends) AS revisions, count(*) FILTER (NOT kept) AS lost_events
-FROM judged
+FROM candidates
 GROUP BY ALL

@@ -75,7 +75,7 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_self_watermarked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running confirmed totals when lateness is judged by the newest event time and not by the source."""
+    """Running confirmed totals when lateness is measured by the newest event time and not by the source."""
     return _run_on_feed(spark, data_dir, SelfWatermarkedTotalsJob)
 
 

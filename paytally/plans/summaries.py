@@ -50,6 +50,11 @@ def totals_without_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.accepted_totals(read_table(spark, data_dir, "payments"), deduplicate=False)
 
 
+def confirmed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant, event time and amount of every confirmed delivery, for consumers that choose their own windows."""
+    return totals.confirmed_amounts(read_table(spark, data_dir, "payments"))
+
+
 def confirmed_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed totals per merchant and minute, with neither deduplication nor a deadline."""
     return totals.confirmed_totals(read_table(spark, data_dir, "payments"))

@@ -41,6 +41,11 @@ def late_delivery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_delivery_episodes(read_table(spark, data_dir, "payments"))
 
 
+def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time ranges in which most merchants lost payments at once."""
+    return lateness.delivery_outages(read_table(spark, data_dir, "payments"))
+
+
 def retry_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of repeats that is caught by remembering ids for each length of time."""
     return duplicates.retry_gap_histogram(read_table(spark, data_dir, "payments"))
@@ -59,3 +64,8 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how far the source's watermark trails and how many rows fall behind it."""
     return watermarks.watermark_lag_report(read_table(spark, data_dir, "payment_feed"))
+
+
+def watermark_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of a minute or more in which the source's watermark stood still."""
+    return watermarks.watermark_stalls(read_table(spark, data_dir, "payment_feed"))

@@ -16,6 +16,7 @@ from paytally.functions.json_values import is_absent, is_text, parse_enclosed, s
 from paytally.operators.skew import lookup
 from paytally.operators.validation import first_problem
 from paytally.schemas import PAYMENT_FIELDS
+from paytally.sources.tables import landing_reader
 from paytally.storage import materialize
 
 # What a line can be. Invalid and valid lines are both records.
@@ -24,46 +25,30 @@ BROKEN = "broken"
 INVALID = "invalid"
 VALID = "valid"
 
+_PARTS_PREFIX = "file_name="
 _TEXT_FIELDS = tuple(name for name in PAYMENT_FIELDS if name != "amount")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines under `path` as `file_name`, `line_no` and `line_text`, with their position `seq` in all files.
+def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed lines of the files under `path`, with `file_name`, `line_no` and their position `seq` in all files.
 
-    Large files are read in parallel. A first pass counts the lines of each split, which gives every split the
-    number of its first line. Only that list, one row per split, is put in order by one task.
+    Large files are read in parallel, so a task knows only the order within its own split. The files are scanned
+    just once, since a second scan could be split differently if the cluster had changed size in between.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.concat_ws("#", "_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    splits = lines.groupBy("split", "file_path", "file_block_start").agg(
-        F.count("*").alias("length"), F.max("row_id").alias("last_row_id")
-    )
-    place_in_file = (F.length("file_path"), "file_path", "file_block_start")
-    in_file = Window.partitionBy("file_name").orderBy(*place_in_file)
-    in_input = Window.orderBy("file_name", *place_in_file)
-    shifts = splits.withColumn("file_name", _file_name(F.col("file_path"))).select(
-        "split",
-        "file_name",
-        (F.sum("length").over(in_file) - F.col("last_row_id")).alias("to_line_no"),
-        (F.sum("length").over(in_input) - F.col("last_row_id")).alias("to_seq"),
-    )
-    return lookup(lines, materialize(shifts), "split", spread_by="row_id").select(
-        "file_name",
-        (F.col("row_id") + F.col("to_line_no")).alias("line_no"),
-        "line_text",
-        (F.col("row_id") + F.col("to_seq")).alias("seq"),
-    )
+    parsed = parse_once(lines)
+    shifted = lookup(parsed, materialize(_split_shifts(parsed)), "split", spread_by="row_id")
+    numbers = {"line_no": F.col("row_id") + F.col("to_line_no"), "seq": F.col("row_id") + F.col("to_seq")}
+    return shifted.withColumns(numbers).drop("split", "row_id", "to_line_no", "to_seq")
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """`file_name` and `line_text` of the files that land in `folder`."""
-    reader = spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
-    lines = reader.text(folder, recursiveFileLookup=True)
+    lines = landing_reader(spark, max_files).text(folder)
     return lines.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line_text"))
 
 
@@ -103,11 +88,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("problem", problem).withColumn("kind", kind).drop("enclosed", "record")
 
 
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Parse and store lines that several outputs will draw on. The text is kept only for lines with a problem."""
+    faulty_text = F.when(F.col("problem").isNotNull(), F.col("line_text"))
+    return materialize(parse_lines(lines).withColumn("line_text", faulty_text))
+
+
+def _split_shifts(lines: DataFrame) -> DataFrame:
+    """For each split, what turns its row ids into line numbers and into positions.
+
+    One task puts this list in order. It has one row per split, and so is no longer than Spark's own plan of the scan.
+    """
+    splits = lines.groupBy("split").agg(F.count("*").alias("length"), F.max("row_id").alias("last_row_id"))
+    path = F.col("split.file_path")
+    whole_file = F.regexp_replace(path, f"(/{_PARTS_PREFIX}[^/]*)/[^/]*$", "$1")
+    place_in_file = (F.length(path), path, "split.file_block_start")
+    in_file = Window.partitionBy("whole_file").orderBy(*place_in_file)
+    in_input = Window.orderBy("file_name", "whole_file", *place_in_file)
+    return splits.withColumns({"file_name": _file_name(path), "whole_file": whole_file}).select(
+        "split",
+        "file_name",
+        (F.sum("length").over(in_file) - F.col("last_row_id")).alias("to_line_no"),
+        (F.sum("length").over(in_input) - F.col("last_row_id")).alias("to_seq"),
+    )
+
+
 def _file_name(path: Column) -> Column:
     """The name of the file that the URI `path` is, or is a part of."""
     folder = F.split_part(path, F.lit("/"), F.lit(-2))
-    part_of = _percent_decode(F.substring_index(folder, "=", -1))
-    return _percent_decode(F.when(folder.startswith("file_name="), part_of).otherwise(F.substring_index(path, "/", -1)))
+    part_of = F.when(folder.startswith(_PARTS_PREFIX), _percent_decode(F.substring_index(folder, "=", -1)))
+    return _percent_decode(F.coalesce(part_of, F.substring_index(path, "/", -1)))
 
 
 def _percent_decode(text: Column) -> Column:

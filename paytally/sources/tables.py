@@ -1,6 +1,7 @@
 """The Parquet tables of a payments data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from paytally import schemas
 
@@ -20,9 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def landing_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader for files that land in a folder, oldest first and at most `max_files` per micro-batch."""
+    # By default Spark silently skips a file that is a week older than the newest one, as a backfilled file may be.
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
 def stream_parquet(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in `folder`, oldest first and at most `max_files` per micro-batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """Stream the Parquet files that land in `folder`."""
+    return landing_reader(spark, max_files).schema(schema).parquet(folder)

@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in Hadoop's form."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,6 +28,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: int) -> None:
+    """Record the settings that the contents of `folder` depend on, and refuse other values from then on."""
+    pinned = dict(path.rpartition("/")[2].split("=") for path in find_paths(spark, f"{folder}/_settings/*=*"))
+    for name, value in settings.items():
+        if name not in pinned:
+            create_marker(spark, f"{folder}/_settings/{name}={value}")
+        elif pinned[name] != str(value):
+            raise ValueError(f"{folder} was written with {name}={pinned[name]}, so it cannot continue with {value}")
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that does not exist yet."""
     file_system, origin = _locate(spark, source)

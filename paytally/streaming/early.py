@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from paytally.functions.money import narrow, widen
 from paytally.functions.times import MICROS_PER_SECOND
-from paytally.operators.feed import judged_feed
+from paytally.operators.feed import flagged_feed
 from paytally.operators.skew import MAX_ROWS_PER_TASK, lookup
 from paytally.operators.timers import last_before_each_timer, with_timer_start
 from paytally.operators.totals import with_text_start
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 from paytally.sinks.commits import CommitTable
-from paytally.storage import temporary_tables
+from paytally.storage import pin_settings, temporary_tables
 from paytally.streaming.job import TRIGGER_SECONDS
 from paytally.streaming.windows import END_OF_TIME, WindowJob
 
@@ -38,6 +38,7 @@ class EarlyPaneJob(WindowJob):
         super().__init__(feed, output, policy)
         if delay_seconds <= 0:
             raise ValueError(f"delay_seconds must be positive, got {delay_seconds}")
+        pin_settings(self.spark, output, delay_seconds=delay_seconds)
         self.delay = delay_seconds * MICROS_PER_SECOND
         self.max_window_rows = max_window_rows
         self.table = CommitTable(self.spark, f"{output}/table")
@@ -50,7 +51,7 @@ class EarlyPaneJob(WindowJob):
 
     def _updates(self) -> DataFrame:
         on_time = F.col("valid") & F.col("confirmed") & ~F.col("late")
-        return judged_feed(self.source, self.policy).select(
+        return flagged_feed(self.source, self.policy).select(
             *WINDOW_KEY,
             F.unix_micros("arrival_time").alias("arrival"),
             F.when(on_time, F.col("amount")).alias("amount"),

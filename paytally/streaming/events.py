@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.operators.audit import ACCEPTED, DUPLICATE, NOT_CONFIRMED, TOO_LATE
-from paytally.operators.feed import STREAM_PAYMENT_KEY, judged_feed
+from paytally.operators.feed import STREAM_PAYMENT_KEY, flagged_feed
 from paytally.operators.totals import with_text_start
 from paytally.operators.validation import valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_FIELDS, PAYMENT_KEY
 from paytally.sinks.commits import CommitTable
 from paytally.sources.jsonl import VALID, parse_lines
-from paytally.streaming.job import StreamJob, cached
+from paytally.streaming.job import PolicyJob, StreamJob, cached
 from paytally.streaming.state import first_seen
 
 
-class _FirstSeenJob(StreamJob):
+class _FirstSeenJob(PolicyJob):
     """Appends to `<output>/table` under the micro-batch's number, so a batch that is run again adds nothing."""
 
     def __init__(self, feed: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
-        super().__init__(feed, output)
-        self.policy = policy
+        super().__init__(feed, output, policy)
         self.table = CommitTable(self.spark, f"{output}/table")
 
     @abstractmethod
@@ -67,7 +66,7 @@ class AuditJob(_FirstSeenJob):
     """
 
     def _updates(self) -> DataFrame:
-        events = judged_feed(self.source, self.policy).where("valid").select(
+        events = flagged_feed(self.source, self.policy).where("valid").select(
             "seq", *PAYMENT_KEY, "delay_seconds", "confirmed", "late", "expired"
         )
         firsts = first_seen(self.source, self.policy).select("seq", F.lit(True).alias("first")).dropna()

@@ -3,11 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.session import session_settings
+from paytally.storage import pin_settings
 
 # The wall-clock interval between micro-batches, and so between provisional totals.
 TRIGGER_SECONDS = 10
@@ -71,6 +74,15 @@ class StreamJob(ABC):
         return queries
 
 
+class PolicyJob(StreamJob):
+    """A job whose state depends on a window policy, and which therefore resumes only under the same one."""
+
+    def __init__(self, source: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
+        super().__init__(source, output)
+        pin_settings(self.spark, output, **asdict(policy))
+        self.policy = policy
+
+
 class AppendJob(StreamJob):
     """Append a stream's rows exactly once to the Parquet table `<output>/table`."""
 

@@ -5,11 +5,13 @@
 - LATE: for each payment that comes after that, until the window expires.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytally.functions.money import narrow, sum_where, widen
-from paytally.operators.feed import judged_feed
+from paytally.functions.money import exact_sum, narrow, sum_where, widen
+from paytally.operators.feed import flagged_feed
 from paytally.operators.running import group_sum, sum_before, with_running
 from paytally.operators.totals import as_results
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
@@ -28,14 +30,15 @@ def _is_open(policy: WindowPolicy, watermark: Column | int) -> Column:
     return F.unix_micros(policy.window_end()) > watermark
 
 
-def _pane_sums() -> list[Column]:
+@cache
+def _pane_sums() -> tuple[Column, ...]:
     late = F.col("late")
-    return [
+    return (
         F.count_if(~late).alias("on_time_events"),
         F.count_if(late).alias("late_panes"),
         sum_where(~late).alias("on_time_total"),
-        sum_where(F.lit(True)).alias("total"),
-    ]
+        exact_sum().alias("total"),
+    )
 
 
 def _closes_now(policy: WindowPolicy) -> Column:
@@ -70,7 +73,7 @@ class PaneJob(WindowJob):
         return self.table.read()
 
     def _updates(self) -> DataFrame:
-        return judged_feed(self.source, self.policy).select(
+        return flagged_feed(self.source, self.policy).select(
             *WINDOW_KEY,
             "seq",
             "amount",
@@ -86,11 +89,11 @@ class PaneJob(WindowJob):
         windows = self._accumulate(additions, self.policy.deadline(), batch_id, watermark)
 
         early_panes, on_time_total = F.col("early_panes"), F.col("on_time_total")
-        panes = (
-            _panes(windows.where(grew("early_panes")), EARLY, early_panes - 1, on_time_total)
-            .union(_panes(windows.where(_closes_now(self.policy)), ON_TIME, early_panes, on_time_total))
-            .union(self._late_panes(payments, windows))
-        )
+        panes = _panes(windows.where(_closes_now(self.policy)), ON_TIME, early_panes, on_time_total)
+        if self.early:
+            panes = panes.union(_panes(windows.where(grew("early_panes")), EARLY, early_panes - 1, on_time_total))
+        if not payments.where("late").isEmpty():
+            panes = panes.union(self._late_panes(payments, windows))
         self.table.write_once(as_results(panes, self.policy), batch_id)
 
     @staticmethod

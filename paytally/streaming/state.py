@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_sum
 from paytally.functions.times import seconds_between, to_utc_text
-from paytally.operators.feed import STREAM_PAYMENT_KEY, judged_feed
+from paytally.operators.feed import STREAM_PAYMENT_KEY, flagged_feed
 from paytally.operators.timing import typed_payments
 from paytally.operators.totals import as_results, with_text_start
 from paytally.operators.validation import is_confirmed
@@ -41,7 +41,7 @@ def group_until(clocked: DataFrame, keys: Sequence[str], expires_at: Column) ->
 
 
 def _clocked_feed(feed: DataFrame, policy: WindowPolicy) -> DataFrame:
-    return judged_feed(with_clock(feed, "source_watermark"), policy)
+    return flagged_feed(with_clock(feed, "source_watermark"), policy)
 
 
 def _live_ids(feed: DataFrame, policy: WindowPolicy) -> GroupedData:
@@ -111,7 +111,7 @@ def self_watermarked_totals(payments: DataFrame, policy: WindowPolicy = DEFAULT_
 
 def expired_events(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """The rows that the operators above drop, because they came after their window had expired. Needs no state."""
-    expired = judged_feed(feed, policy).where(F.col("valid") & F.col("expired"))
+    expired = flagged_feed(feed, policy).where(F.col("valid") & F.col("expired"))
     return expired.select(
         "seq",
         "merchant_id",

@@ -13,7 +13,8 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 from paytally.sinks.delivery import UpsertSink
 from paytally.sinks.keyed import KeyedTable
-from paytally.streaming.job import StreamJob, append_to
+from paytally.storage import pin_settings
+from paytally.streaming.job import PolicyJob, StreamJob, append_to
 from paytally.streaming.state import first_seen, self_watermarked_totals
 from paytally.streaming.windows import WindowJob, grew
 
@@ -67,6 +68,7 @@ class SlidingTotalsJob(WindowJob):
         super().__init__(feed, output, policy)
         if span_windows <= 0:
             raise ValueError(f"span_windows must be positive, got {span_windows}")
+        pin_settings(self.spark, output, span_windows=span_windows)
         self.span = WindowPolicy(span_windows * policy.window_seconds, policy.lateness_seconds)
         self.table = KeyedTable(self.spark, f"{output}/table", ["merchant_id", "span_start"])
 
@@ -91,12 +93,11 @@ class SlidingTotalsJob(WindowJob):
         self.table.upsert(changed, version=batch_id)
 
 
-class SelfWatermarkedTotalsJob(StreamJob):
-    """Upsert running confirmed totals, judging lateness by the newest event time seen."""
+class SelfWatermarkedTotalsJob(PolicyJob):
+    """Upsert running confirmed totals, measuring lateness by the newest event time seen."""
 
     def __init__(self, payments: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
-        super().__init__(payments, output)
-        self.policy = policy
+        super().__init__(payments, output, policy)
         self.table = KeyedTable(self.spark, f"{output}/table", WINDOW_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -16,7 +16,7 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 from paytally.sinks.commits import Commit, CommitTable
 from paytally.storage import remove_own_folder
-from paytally.streaming.job import StreamJob, cached
+from paytally.streaming.job import PolicyJob, cached
 
 # Watermarks, in microseconds, before and after every valid time.
 START_OF_TIME = -(2**63)
@@ -56,12 +56,11 @@ class CarriedTable:
         return self._snapshots.read_latest()
 
 
-class WindowJob(StreamJob):
+class WindowJob(PolicyJob):
     """A job that keeps something for each open window, in `<output>/open_windows`."""
 
     def __init__(self, source: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
-        super().__init__(source, output)
-        self.policy = policy
+        super().__init__(source, output, policy)
         self.open_windows = CarriedTable(self.spark, f"{output}/open_windows")
 
     @abstractmethod

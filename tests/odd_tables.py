@@ -18,7 +18,7 @@ STATUSES = ["CONFIRMED"] * 12 + ["PENDING"] * 3 + ["REJECTED", "confirmed", "CON
 MALFORMED_TIMES = ["", "2025-02-30T00:00:00Z", "2025-03-07T23:59:60Z", "2025-03-07T23:40:00", "2025-03-07T23:40:00Z\n"]
 SECONDS_IN_WINDOW = [0, 0.000001, 7, 10, 29.5, 59, 59.999999]
 SECONDS_PAST_END = [-70, -50, -30, -10.5, -1e-6, 0, 1e-6, 10, 30, 60, 119.999999, 120, 120.000001, 180, 900, 4_000]
-FILE_NAMES = ["a.jsonl"] * 3 + ["B.jsonl", "_007", "x y+z%20=#[1].jsonl"]
+FILE_NAMES = ["a.jsonl"] * 3 + ["B.jsonl", "_007", "x y+z%20=#[1]:{ñ,店}*.jsonl"]
 BROKEN_LINES = ["", " \t", "null", "[]", "{}{}", "{}]", "{'amount': 1}", '{"amount": "1.5"}', '{"event_id": 7}', '{"a']
 
 
@@ -103,7 +103,8 @@ def _feed(rng: random.Random, rows: int) -> list[tuple]:
         if rng.random() < 0.01:
             happened = rng.choice(WRONG_CLOCKS)
         ids = _or_null(rng, f"e{rng.randrange(12)}"), _or_null(rng, rng.choice(MERCHANTS))
-        feed.append((5 * seq - 50, *ids, _or_null(rng, happened), arrived, _amount(rng), rng.choice(STATUSES), watermark))
+        times = _or_null(rng, happened), arrived
+        feed.append((5 * seq - 50, *ids, *times, _amount(rng), rng.choice(STATUSES), watermark))
     return feed
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from paytally import WindowPolicy
 from paytally.jobs.incremental import IncrementalTotals, apply_daily_loads
 from paytally.jobs.maintenance import merge_results
 from paytally.jobs.publish import apply_corrections, publish_totals
@@ -35,6 +36,8 @@ def test_corrections_change_only_their_windows_and_only_once(spark, output):
     for _ in range(2):
         assert rows_of(apply_corrections(payments, output), "published_total", "corrected_total") == [(80_000, 110_000)]
         assert rows_of(UpsertSink(spark, output).read(), "total") == [(90_000,), (110_000,), (170_000,), (200_000,)]
+    with pytest.raises(ValueError, match="window_seconds=60"):
+        apply_corrections(payments, output, WindowPolicy(window_seconds=300))
 
 
 def test_a_repeated_merge_ends_in_the_same_totals(spark, output):

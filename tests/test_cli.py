@@ -55,6 +55,13 @@ def test_loading_the_same_payments_twice_changes_nothing(log_dir, output, capsys
         assert f"changed totals: {changed} rows" in capsys.readouterr().out
 
 
+def test_a_ledger_date_can_be_rewritten_under_another_lateness(log_dir, output, capsys):
+    assert main(["ledger", log_dir, output]) == 0
+    assert main(["ledger", log_dir, output, "--date", "2026-07-24", "--lateness-seconds", "180"]) == 0
+
+    assert capsys.readouterr().out.splitlines() == ["ledger: 5 rows", "ledger: 6 rows"]
+
+
 def test_finishing_a_stream_closes_its_open_windows(spark, tmp_path, output):
     frame(spark, numbered([delivery("a", 5, 0, 10)]), FEED_PAYMENT).write.parquet(str(tmp_path / "feed"))
 

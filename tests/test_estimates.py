@@ -31,7 +31,7 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    days = sql_rows(data_dir, "SELECT arrival_time::DATE, list([merchant_id, event_id]) FROM audit GROUP BY 1 ORDER BY 1")
+    days = sorted(sql_rows(data_dir, "SELECT arrival_time::DATE, list([merchant_id, event_id]) FROM audit GROUP BY 1"))
     estimated = rows_of(reports.approx_distinct_payments(spark, data_dir))
 
     to_date: set[tuple] = set()

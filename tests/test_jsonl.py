@@ -8,9 +8,9 @@ from paytally.operators.validation import InvalidInputError
 from paytally.schemas import FILE_LINE
 from paytally.session import session_settings
 from paytally.sinks.commits import CommitTable
-from paytally.sources.jsonl import parse_lines, read_lines, restore_files
+from paytally.sources.jsonl import parse_lines, parse_once, read_payment_files, restore_files
 from paytally.sources.tables import read_table
-from tests.helpers import SAMPLE_PAYMENTS, frame, json_line, payment, rows_of, write_lines
+from tests.helpers import SAMPLE_PAYMENTS, frame, json_line, numbered, payment, rows_of, write_lines
 
 # Deliberately corrupted lines, made up for the test.
 BROKEN_LINES = [
@@ -88,24 +88,25 @@ def test_archived_lines_survive_the_trip_through_files(spark, odd_dir, output):
     lines = read_table(spark, odd_dir, "payment_lines")
     restore_files(lines, output)
 
-    assert rows_of(read_lines(spark, output), *lines.columns) == rows_of(lines)
+    archived = parse_once(lines)
+    assert rows_of(read_payment_files(spark, output), *archived.columns) == rows_of(archived)
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(500)]
-    names = ["B.jsonl", "a +1.jsonl"]
-    for name in names:
-        write_lines(tmp_path / name, texts)
+    files = [tmp_path / "B.jsonl", tmp_path / "later" / "B.jsonl", tmp_path / "a +1.jsonl"]
+    for file in files:
+        write_lines(file, texts)
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        found = rows_of(read_lines(spark, str(tmp_path)), "seq", "file_name", "line_no", "line_text")
+        lines = read_payment_files(spark, str(tmp_path))
 
-    expected = [(name, line_no, text) for name in names for line_no, text in enumerate(texts, 1)]
-    assert found == [(seq, *line) for seq, line in enumerate(expected, 1)]
+    expected = [(file.name, line_no, text or None) for file in files for line_no, text in enumerate(texts, 1)]
+    assert rows_of(lines, "seq", "file_name", "line_no", "line_text") == numbered(expected)
 
 
 def test_ingest_quarantines_broken_lines_with_their_place(spark, output):
-    raw = ingest_lines(lines_of(spark, ["{}", "", "{cut"]), output)
+    raw = ingest_lines(parse_once(lines_of(spark, ["{}", "", "{cut"])), output)
 
     assert rows_of(raw, "line_no") == [(1,)]
     assert rows_of(CommitTable(spark, f"{output}/quarantine").read_latest()) == [("f", 3, "{cut", "broken_line")]
@@ -113,7 +114,7 @@ def test_ingest_quarantines_broken_lines_with_their_place(spark, output):
 
 def test_the_gate_loads_nothing_from_a_refused_file(spark, output):
     good = json_line(payment("e", 1, 2, 10))
-    lines = lines_of(spark, [good, good], "sound").union(lines_of(spark, [good, "{}"], "faulty"))
+    lines = parse_once(lines_of(spark, [good, good], "sound").union(lines_of(spark, [good, "{}"], "faulty")))
 
     assert rows_of(gate_files(lines, output), "file_name", "first_bad_line") == [("faulty", 2), ("sound", None)]
     assert rows_of(CommitTable(spark, f"{output}/raw").read_latest(), "file_name") == [("sound",), ("sound",)]

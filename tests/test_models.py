@@ -10,11 +10,17 @@ from paytally.models.forecast import forecast_hourly_volume
 from paytally.models.late_arrival import score_late_arrivals
 from paytally.models.nowcast import nowcast_final_totals
 from paytally.plans import predictions
+from paytally.sources.tables import read_table
 from tests.helpers import payment, payment_log, rows_of, sql_rows
 
 DAY = 86_400
 NEXT_DAY = date(2026, 7, 25)
-HISTORY = [payment("a", 1, 2, 100), payment("b", 1, 70, 50), payment("c", 1, 500, 1), payment("d", 1, 2, 9, merchant="b")]
+HISTORY = [
+    payment("on-time", 1, 2, 100),
+    payment("late", 1, 70, 50),
+    payment("too-late", 1, 500, 1),
+    payment("on-time", 1, 2, 9, merchant="m-b"),
+]
 
 
 def squared_error(predicted, actual) -> float:
@@ -55,7 +61,8 @@ def test_identical_merchants_share_one_cluster(spark, merchants):
 
 def test_late_arrival_scores_beat_smoothed_merchant_rates(spark, sample_dir):
     firsts = "FROM audit WHERE NOT duplicate AND event_time {} '2025-03-08'"
-    history = sql_rows(sample_dir, f"SELECT merchant_id, count_if(too_late)::INT, count(*) {firsts.format('<')} GROUP BY 1")
+    counts = "SELECT merchant_id, count_if(too_late)::INT, count(*)"
+    history = sql_rows(sample_dir, f"{counts} {firsts.format('<')} GROUP BY 1")
     overall = sum(late for _, late, _ in history) / sum(rows for _, _, rows in history)
     rates = {merchant: (late + 20 * overall) / (rows + 20) for merchant, late, rows in history}
     held_out = sorted(sql_rows(sample_dir, f"SELECT merchant_id, event_id, too_late {firsts.format('>=')}"))
@@ -109,7 +116,11 @@ def test_the_forecast_beats_the_mean_for_the_hour_of_day(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("model", "prediction"),
-    [(score_late_arrivals, "probability"), (nowcast_final_totals, "predicted_total"), (forecast_hourly_volume, "forecast")],
+    [
+        (score_late_arrivals, "probability"),
+        (nowcast_final_totals, "predicted_total"),
+        (forecast_hourly_volume, "forecast"),
+    ],
 )
 def test_predictions_do_not_depend_on_the_outcomes(spark, model, prediction):
     def predictions_if(second_arrival: int) -> list[float]:
@@ -119,6 +130,28 @@ def test_predictions_do_not_depend_on_the_outcomes(spark, model, prediction):
     assert predictions_if(DAY + 70) == pytest.approx(predictions_if(3 * DAY))
 
 
+@pytest.mark.parametrize(
+    ("model", "cases"),
+    [
+        (score_late_arrivals, "SELECT merchant_id FROM audit WHERE NOT duplicate AND event_time >= '2025-03-08'"),
+        (
+            nowcast_final_totals,
+            "SELECT merchant_id FROM audit WHERE accepted AND NOT late AND opens >= '2025-03-08' GROUP BY 1, opens",
+        ),
+        (
+            forecast_hourly_volume,
+            "SELECT merchant_id FROM audit, range(24) WHERE arrival_time::DATE = '2025-03-07' GROUP BY 1, range",
+        ),
+    ],
+    ids=["late-arrival", "nowcast", "forecast"],
+)
+def test_every_odd_case_gets_one_finite_prediction(spark, odd_dir, model, cases):
+    predicted = rows_of(model(read_table(spark, odd_dir, "payments"), date(2025, 3, 8)))
+
+    assert [row[:1] for row in predicted] == sorted(sql_rows(odd_dir, cases)) != []
+    assert all(0 <= row[-1] < np.inf for row in predicted)
+
+
 def test_without_history_nothing_is_expected_to_be_late(spark):
     payments = payment_log(spark, [payment("x", DAY, DAY + 1, 10)])
 

@@ -1,5 +1,6 @@
 """What the streaming jobs emit after each step of a hand-made feed. Every step is a restart from the checkpoint."""
 
+import os
 import time
 from datetime import UTC, datetime
 from itertools import count
@@ -100,6 +101,13 @@ def test_dedup_neither_loses_nor_repeats_rows_after_a_failure(inbox, output, mon
     assert rows_of(job.read(), "event_id", "amount") == [("a", 1), ("b", 3)]
 
 
+def test_a_job_resumes_only_under_the_policy_that_it_began_with(inbox, output):
+    DedupJob(inbox.stream, output, WindowPolicy(60, 120))
+
+    with pytest.raises(ValueError, match="lateness_seconds=120"):
+        DedupJob(inbox.stream, output, WindowPolicy(60, 300))
+
+
 def test_a_late_payment_revises_the_on_time_pane(inbox, output):
     job = PaneJob(inbox.stream, output)
 
@@ -227,7 +235,7 @@ def test_a_self_made_watermark_keeps_rows_until_their_window_expires(inbox, outp
     ]
 
 
-def test_file_ingestion_takes_up_each_file_once(session, tmp_path, output, monkeypatch):
+def test_file_ingestion_takes_up_each_file_once_however_old_it_is(session, tmp_path, output, monkeypatch):
     landing = tmp_path / "landing"
     write_lines(landing / "b.jsonl", [json_line(payment("first", 1, 2, 1)), "", "{cut"])
     failing = IngestJob(stream_lines(session, str(landing)), output)
@@ -236,6 +244,7 @@ def test_file_ingestion_takes_up_each_file_once(session, tmp_path, output, monke
         failing.drain()
 
     write_lines(landing / "a.jsonl", [json_line(payment("second", 3, 4, 2))])
+    os.utime(landing / "a.jsonl", (1_000_000_000, 1_000_000_000))
     job = IngestJob(stream_lines(session, str(landing)), output)
     job.drain()
 
