@@ -1,7 +1,7 @@
 """Strict JSON expressions.
 
 Spark's JSON reader is lenient: it takes single quotes, ignores whatever follows the first value and reads
-any value as text. These expressions accept only standard JSON and keep each value's own type.
+any value as text. These expressions accept only standard JSON, and tell strings from other values.
 """
 
 from collections.abc import Sequence
@@ -11,39 +11,44 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
+# How an object, an array, a boolean or a number looks once it has been read as text.
+_NOT_A_STRING = r'\A(?:[{\[]|(?:true|false|"?-?Infinity"?|[-0-9][-+.0-9eE]*+)\z)'
+_DIGITS = r"\A-?[0-9]+\z"
+
 
 def parse_enclosed(text: Column, fields: Sequence[str]) -> Column:
     """Parse `text` as the first item of a list that ends in a marker. Pass the result to `sole_object`.
 
     The parser reaches the marker in second place only if `text` is one complete value with nothing after it.
     """
-    item = ", ".join(f"{name}: VARIANT" for name in (*fields, "end_of_text"))
-    document = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_text":true}]}'))
+    item = ", ".join(f"{name}: STRING" for name in (*fields, "end_of_text"))
+    document = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_text":"yes"}]}'))
     return F.from_json(document, f"items ARRAY<STRUCT<{item}>>, unreadable STRING", _STRICT)
 
 
 def sole_object(enclosed: Column) -> Column:
-    """The fields as variants if the enclosed text was exactly one JSON object, else null."""
+    """The fields, each as text, if the enclosed text was exactly one JSON object; else null."""
     items = enclosed["items"]
     complete = enclosed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1)["end_of_text"].isNotNull()
     return F.when(complete, F.get(items, 0))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def is_text(value: Column) -> Column:
-    """Whether a variant field holds a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def is_string_or_null(document: Column, field: str, value: Column) -> Column:
+    """Whether `field`, which was read as `value`, is a string or null. Only doubtful values are parsed again."""
+    is_string = F.schema_of_variant(_with_type(document, field)).eqNullSafe("STRING")
+    return F.when(value.rlike(_NOT_A_STRING), is_string).otherwise(True)
 
 
-def to_integer(value: Column) -> Column:
-    """A JSON number cut toward zero, or a string of digits, as BIGINT. Null for all else, and beyond 64 bits."""
-    digits = value.try_cast("string").rlike(r"\A-?[0-9]+\z")
-    kind = F.schema_of_variant(value)
+def to_integer(document: Column, field: str, value: Column) -> Column:
+    """A number cut toward zero, or a string of digits, as BIGINT. Null for all else, and beyond 64 bits."""
+    typed = _with_type(document, field)
+    kind = F.schema_of_variant(typed)
     return (
-        F.when(digits | kind.startswith("DECIMAL"), value.try_cast("bigint"))
-        .when(kind == "DOUBLE", value.try_cast("double").try_cast("decimal(38,18)").try_cast("bigint"))
+        F.when(value.isNull() | value.rlike(_DIGITS), value.try_cast("bigint"))
+        .when(kind.startswith("DECIMAL"), typed.try_cast("bigint"))
+        .when(kind == "DOUBLE", typed.try_cast("decimal(38,18)").try_cast("bigint"))
     )
+
+
+def _with_type(document: Column, field: str) -> Column:
+    return F.from_json(document, f"{field} VARIANT")[field]

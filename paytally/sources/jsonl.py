@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paytally.functions.json_values import is_absent, is_text, parse_enclosed, sole_object, to_integer
+from paytally.functions.json_values import is_string_or_null, parse_enclosed, sole_object, to_integer
 from paytally.operators.skew import lookup
 from paytally.operators.validation import first_problem
 from paytally.schemas import PAYMENT_FIELDS
@@ -65,19 +65,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A record is exactly one strict JSON object whose text fields are strings or null, and whose amount is null,
     a number or a string of digits. Field names are case-sensitive, and other fields are ignored.
     """
-    record = F.col("record")
-    fields = {name: record[name].try_cast("string") for name in PAYMENT_FIELDS} | {"amount": to_integer(record.amount)}
+    line, record = F.col("line_text"), F.col("record")
+    fields = {name: record[name] for name in PAYMENT_FIELDS} | {"amount": to_integer(line, "amount", record.amount)}
     parsed = (
-        lines.withColumn("enclosed", parse_enclosed(F.col("line_text"), PAYMENT_FIELDS))
+        lines.withColumn("enclosed", parse_enclosed(line, PAYMENT_FIELDS))
         .withColumn("record", sole_object(F.col("enclosed")))
         .withColumns(fields)
     )
     is_record = reduce(
         and_,
-        (is_absent(record[name]) | is_text(record[name]) for name in _TEXT_FIELDS),
-        record.isNotNull() & (F.col("amount").isNotNull() | is_absent(record.amount)),
+        (is_string_or_null(line, name, record[name]) for name in _TEXT_FIELDS),
+        record.isNotNull() & (F.col("amount").isNotNull() | record.amount.isNull()),
     )
-    is_blank = F.btrim("line_text", F.lit(" \t")) == ""
+    is_blank = F.btrim(line, F.lit(" \t")) == ""
     problem = F.when(is_record, first_problem(parsed)).when(~is_blank, "broken_line")
     kind = (
         F.when(F.col("problem") == "broken_line", BROKEN)
