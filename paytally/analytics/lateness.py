@@ -164,11 +164,16 @@ def late_delivery_episodes(
 
 
 def delivery_outages(
-    payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY, min_merchants: int = 3, min_percent: int = 60
+    payments: DataFrame,
+    policy: WindowPolicy = DEFAULT_POLICY,
+    min_merchants: int = 3,
+    min_percent: int = 60,
+    max_gap_seconds: int = 300,
 ) -> DataFrame:
     """Runs of windows in which most merchants lost payments at once, which points to the collector and not to them.
 
     A window is hit if at least `min_merchants`, and `min_percent` of those that were paid in it, lost a payment.
+    Hit windows whose starts are at most `max_gap_seconds` apart are one outage. Only they meet in one task.
     """
     too_late = F.col("too_late")
     per_merchant = confirmed_first_copies(payments, policy).groupBy(*WINDOW_KEY).agg(
@@ -182,7 +187,7 @@ def delivery_outages(
     )
     affected = F.col("affected")
     hit = windows.where((affected >= min_merchants) & (affected * 100 >= F.col("paid") * min_percent))
-    outages = hit.groupBy(_run_of_windows(policy.window_seconds)).agg(
+    outages = hit.groupBy(_run_of_windows(max_gap_seconds)).agg(
         F.min("window_start").alias("outage_start"),
         policy.window_end(F.max("window_start")).alias("outage_end"),
         F.max(affected).alias("peak_merchants"),

@@ -5,8 +5,11 @@ WITH hit AS (
     WHERE confirmed AND NOT duplicate
     GROUP BY opens, closes
     HAVING affected >= 3 AND affected >= 0.6 * count(DISTINCT merchant_id)
+),
+gaps AS (
+    SELECT *, opens > lag(opens) OVER (ORDER BY opens) + INTERVAL 5 MINUTE AS after_gap FROM hit
 )
 SELECT min(opens) AS outage_start, max(closes) AS outage_end, max(affected) AS peak_merchants,
        sum(events)::BIGINT AS lost_events, sum(lost)::BIGINT AS lost_amount
-FROM (SELECT *, opens - to_minutes(row_number() OVER (ORDER BY opens)) AS run FROM hit)
-GROUP BY run
+FROM (SELECT *, count(*) FILTER (after_gap) OVER (ORDER BY opens) AS outage FROM gaps)
+GROUP BY outage

@@ -4,13 +4,14 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Remembered event ids grow with traffic, so they are kept off the heap.
@@ -23,15 +24,13 @@ DEFAULT_SETTINGS = {
 _settings_lock = threading.RLock()
 
 
-def build_session(app_name: str = "paytally") -> SparkSession:
-    """The active session, or a new one with the library's defaults for whatever the deployment leaves unset."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    conf = SparkConf().setAppName(app_name)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with `settings`, and with the SQL defaults wherever neither they nor the deployment say otherwise."""
+    spark = SparkSession.builder.appName("paytally").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

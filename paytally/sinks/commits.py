@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paytally.storage import find_paths
+from paytally.storage import find_paths, remove_own_folder
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -32,6 +32,7 @@ class CommitTable:
         self.path = path
         self._schema: StructType | None = None
         self._next_number: int | None = None
+        self._written: list[Commit] = []
 
     def commits(self, number: int | None = None) -> list[Commit]:
         """The completed writes in order of their numbers; only those under `number` if it is given."""
@@ -52,7 +53,8 @@ class CommitTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schema = rows.schema
         self._next_number = max(self.next_number(), number + 1)
-        return self.read([Commit(number, path)])
+        self._written.append(Commit(number, path))
+        return self.read(self._written[-1:])
 
     def write_once(self, rows: DataFrame, number: int) -> DataFrame:
         """Commit `rows` unless `number` is already committed, and return what is stored under it."""
@@ -71,6 +73,14 @@ class CommitTable:
         """The rows of the newest commit."""
         return self.read(self.commits()[-1:])
 
+    def discard_own_commits(self, keep: int) -> None:
+        """Remove all but the last `keep` of the commits that this very object wrote. For working tables only."""
+        while len(self._written) > keep:
+            path = self._written.pop(0).path
+            numbered = path.rpartition("/")[0]
+            is_alone = len(find_paths(self.spark, f"{numbered}/*")) == 1
+            remove_own_folder(self.spark, numbered if is_alone else path)
+
     @staticmethod
     def _label(number: int) -> str:
         return f"{number:012d}"

@@ -18,8 +18,10 @@ def export_ordered(results: DataFrame, path: str, files: int | None = None) -> D
     by a single task.
     """
     spark = results.sparkSession
-    files = min(files or shuffle_partitions(spark), MAX_EXPORT_FILES)
-    ordered = results.repartitionByRange(files, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
+    if (files or shuffle_partitions(spark)) > MAX_EXPORT_FILES:
+        raise ValueError(f"an ordered export can have at most {MAX_EXPORT_FILES} files")
+    ranges = results.repartitionByRange(files, *WINDOW_KEY) if files else results.repartitionByRange(*WINDOW_KEY)
+    ordered = ranges.sortWithinPartitions(*WINDOW_KEY)
     stored = CommitTable(spark, path).write(ordered).select("*", "_metadata.file_name", "_metadata.row_index")
 
     lengths = stored.groupBy("file_name").agg(F.count("*").alias("length"))

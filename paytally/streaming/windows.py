@@ -14,8 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paytally.functions.money import exact_add
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
-from paytally.sinks.commits import Commit, CommitTable
-from paytally.storage import remove_own_folder
+from paytally.sinks.commits import CommitTable
 from paytally.streaming.job import PolicyJob, cached
 
 # Watermarks, in microseconds, before and after every valid time.
@@ -30,7 +29,6 @@ class CarriedTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._snapshots = CommitTable(spark, path)
-        self._written: list[Commit] = []
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The snapshot that `batch_id` starts from, if there is one."""
@@ -42,13 +40,8 @@ class CarriedTable:
 
     def store(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the snapshot of `batch_id` and return it. Of those that this run wrote, the last two are kept."""
-        existing = self._snapshots.commits(batch_id)
-        if existing:
-            return self._snapshots.read(existing)
-        stored = self._snapshots.write(rows, batch_id)
-        self._written += self._snapshots.commits(batch_id)
-        while len(self._written) > 2:
-            remove_own_folder(self._snapshots.spark, self._written.pop(0).path)
+        stored = self._snapshots.write_once(rows, batch_id)
+        self._snapshots.discard_own_commits(keep=2)
         return stored
 
     def read(self) -> DataFrame:

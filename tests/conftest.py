@@ -4,22 +4,22 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from paytally.session import DEFAULT_SETTINGS
+from paytally.session import build_session
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session far from UTC and with ANSI mode off, since results must not depend on either."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config(map=DEFAULT_SETTINGS)
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.ansi.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.ansi.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

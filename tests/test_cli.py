@@ -32,6 +32,11 @@ def test_bad_arguments_are_refused(arguments, complaint, capsys):
     assert complaint in capsys.readouterr().err
 
 
+def test_defaults_fill_in_only_what_the_deployment_left_unset(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+
+
 def test_summarize_passes_its_settings_on(spark, tmp_path, output, capsys):
     source = tmp_path / "payments.jsonl"
     write_lines(source, [*map(json_line, SAMPLE_PAYMENTS), "{cut"])

@@ -120,7 +120,7 @@ def test_a_late_payment_revises_the_on_time_pane(inbox, output):
 
     assert rows_of(job.read(), "pane_index", "timing", "total") == [(0, "ON_TIME", 30), (1, "LATE", 60)]
     assert job.open_windows.read().isEmpty()
-    assert len(list(Path(output, "open_windows").rglob("_SUCCESS"))) == 2
+    assert len(list(Path(output, "open_windows").iterdir())) == 2
 
 
 def test_the_end_of_input_closes_open_windows_once_and_for_good(inbox, output):
