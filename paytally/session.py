@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch needs more generated classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
