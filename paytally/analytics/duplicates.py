@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import sum_where
@@ -10,10 +10,12 @@ from paytally.functions.times import to_utc_text, whole_seconds_between
 from paytally.operators.audit import NOT_CONFIRMED, TOO_LATE
 from paytally.operators.components import connected_components
 from paytally.operators.dedup import first_copies
+from paytally.operators.feed import STREAM_PAYMENT_KEY
 from paytally.operators.running import group_max, group_min, min_before, with_running
 from paytally.operators.skew import with_group_aggregates
 from paytally.operators.sweeps import smallest_covering, sums_per_setting, with_each_setting
 from paytally.operators.timing import flagged_payments, typed_payments
+from paytally.operators.totals import with_text_start
 from paytally.operators.validation import valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY
@@ -52,24 +54,13 @@ def masked_confirmations(payments: DataFrame, policy: WindowPolicy = DEFAULT_POL
 
 
 def dedup_scope_gap(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The repeats that lie in another window than their first copy, which per-window deduplication lets through.
-
-    Copies are first reduced to one per window, so the calendar bounds how many rows one id has left.
-    """
-    per_window = first_copies(typed_payments(payments, policy), (*PAYMENT_KEY, "window_start"))
-    first = F.min(F.struct("seq", "window_start")).over(Window.partitionBy(*PAYMENT_KEY))
-    return (
-        per_window.withColumn("first", first)
-        .where(F.col("seq") > F.col("first.seq"))
-        .select(
-            *PAYMENT_KEY,
-            to_utc_text("window_start").alias("window_start"),
-            "seq",
-            "amount",
-            "status",
-            F.col("first.seq").alias("first_seq"),
-            to_utc_text("first.window_start").alias("first_window_start"),
-        )
+    """The repeats that lie in another window than their first copy, which per-window deduplication lets through."""
+    columns = (*PAYMENT_KEY, "window_start", "seq", "amount", "status")
+    copies = materialize(typed_payments(payments, policy).select(*columns))
+    traced = with_running(copies, PAYMENT_KEY, ["seq"], first=min_before(F.struct("seq", "window_start")))
+    strays = traced.where(F.col("window_start") != F.col("first.window_start"))
+    return with_text_start(first_copies(strays, STREAM_PAYMENT_KEY)).select(
+        *columns, F.col("first.seq").alias("first_seq"), to_utc_text("first.window_start").alias("first_window_start")
     )
 
 

@@ -1,25 +1,32 @@
-"""Build a column expression once and use it in many plans."""
+"""Build column expressions once and use them in many plans."""
 
 from collections.abc import Callable
 from functools import lru_cache, wraps
-from typing import ParamSpec
+from typing import ParamSpec, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 
 Arguments = ParamSpec("Arguments")
+Expressions = TypeVar("Expressions")
 
 
-def reusable(build: Callable[Arguments, Column]) -> Callable[Arguments, Column]:
-    """Remember the expression that `build` returns for column names and other plain arguments.
+def reusable(build: Callable[Arguments, Expressions]) -> Callable[Arguments, Expressions]:
+    """Remember the expressions that `build` returns for column names and other plain arguments.
 
     Every step of an expression is several calls into the JVM, which adds up to a noticeable delay in jobs that
-    build their plan anew for each micro-batch or load. Columns are immutable and belong to no session.
+    build their plan anew for each micro-batch or load. Columns are immutable and belong to no session, but they
+    do live in the JVM, so they are remembered per Spark context.
     """
-    remembered = lru_cache(maxsize=256)(build)
+
+    @lru_cache(maxsize=256)
+    def remembered(_context: SparkContext, *args: Arguments.args, **kwargs: Arguments.kwargs) -> Expressions:
+        return build(*args, **kwargs)
 
     @wraps(build)
-    def expression(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Column:
-        takes_column = any(isinstance(argument, Column) for argument in (*args, *kwargs.values()))
-        return (build if takes_column else remembered)(*args, **kwargs)
+    def expressions(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Expressions:
+        if any(isinstance(argument, Column) for argument in (*args, *kwargs.values())):
+            return build(*args, **kwargs)
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
 
-    return expression
+    return expressions

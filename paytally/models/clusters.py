@@ -1,11 +1,11 @@
 """Group merchants by how promptly their events arrive, to find those that need another lateness setting."""
 
 import math
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.reuse import reusable
 from paytally.operators.timing import flagged_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.storage import materialize
@@ -47,7 +47,7 @@ def _nearest(centres: list[Point]) -> Column:
     return F.least(*(F.expr(f"struct({sql} AS distance, {no} AS cluster_no)") for no, sql in enumerate(distances)))
 
 
-@cache
+@reusable
 def _cluster_summary() -> tuple[Column, ...]:
     return (
         F.struct(*map(F.avg, SHARES)).alias("mean"),

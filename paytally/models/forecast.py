@@ -42,7 +42,7 @@ def forecast_hourly_volume(payments: DataFrame, day: date, training_days: int =
 
 
 def _hourly_counts(payments: DataFrame, day: date, training_days: int) -> DataFrame:
-    """One row per merchant with its training `volume`, and a map from hour of day to that hour's counts."""
+    """One row per merchant with its training `volume`, and a map from each of at most 24 hours to its counts."""
     arrival = F.col("arrival_time")
     first, end = start_of(day - timedelta(days=training_days)), start_of(day + timedelta(days=1))
     counts = valid_payments(payments).groupBy("merchant_id", utc_hour(arrival).alias("hour")).agg(

@@ -4,11 +4,10 @@ A row's fate depends on its own `source_watermark` and not on the micro-batch th
 the outcome is the same for any batch size, after any restart, and on a captured table.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.reuse import reusable
 from paytally.operators.timing import with_window
 from paytally.operators.validation import is_confirmed, is_valid, valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
@@ -43,7 +42,7 @@ def with_arrival_watermark(payments: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@reusable
 def _flags(policy: WindowPolicy) -> dict[str, Column]:
     return {
         "confirmed": is_confirmed(),

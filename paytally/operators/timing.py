@@ -1,10 +1,9 @@
 """Place payments in their event-time windows and compare their arrival with them."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.reuse import reusable
 from paytally.functions.times import seconds_between
 from paytally.operators.validation import is_confirmed, valid_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
@@ -31,7 +30,7 @@ def flagged_payments(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY)
     return typed_payments(payments, policy).withColumns(_flags(policy))
 
 
-@cache
+@reusable
 def _placement(policy: WindowPolicy) -> dict[str, Column]:
     start = policy.window_start("event_time")
     return {
@@ -41,7 +40,7 @@ def _placement(policy: WindowPolicy) -> dict[str, Column]:
     }
 
 
-@cache
+@reusable
 def _flags(policy: WindowPolicy) -> dict[str, Column]:
     too_late = F.col("arrival_time") > policy.deadline()
     return {

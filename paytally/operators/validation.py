@@ -1,6 +1,6 @@
 """Separate the payments that can be counted from those that cannot, and give their times a type."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -76,7 +76,7 @@ def refuse_any(faults: DataFrame) -> None:
         raise InvalidInputError(f"invalid input ({fault.problem}): {details}")
 
 
-@cache
+@reusable
 def _time_column(name: str, data_type: DataType) -> TimeColumn:
     column = F.col(name)
     if isinstance(data_type, StringType):
@@ -92,7 +92,7 @@ def _checks_for(payments: DataFrame) -> _Checks:
     return _checks(*(payments.schema[name].dataType for name in _TIMES))
 
 
-@cache
+@reusable
 def _checks(event_time_type: DataType, arrival_time_type: DataType) -> _Checks:
     """What a valid payment must meet, under the name of the problem that it has otherwise."""
     requirements = {

@@ -62,12 +62,12 @@ class CommitTable:
         return self.read(existing) if existing else self.write(rows, number)
 
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
-        """The rows of the given commits, by default of all."""
+        """The rows of the given commits, by default of all, with the columns that were written last."""
         paths = [commit.path for commit in (self.commits() if commits is None else commits)]
         if not paths:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
+        schema = self._schema or self.spark.read.parquet(paths[-1]).schema
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest commit."""

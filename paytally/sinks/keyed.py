@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators.dedup import latest_rows
-from paytally.sinks.commits import CommitTable
+from paytally.sinks.commits import Commit, CommitTable
 
 _VERSION = "_version"
 
@@ -39,16 +39,23 @@ class KeyedTable:
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current rows. A condition on the key columns is pushed down to the files."""
-        return self._current(key_filter).drop(_VERSION)
+        return self._merge(self._current_commits(), key_filter).drop(_VERSION)
 
     def compact(self) -> None:
-        """Store the current rows as a snapshot, so that later reads skip the upserts before it."""
-        self._snapshots.write_once(self._current(), self.versions()[-1])
+        """Store the current rows as a snapshot, so that later reads skip the upserts before it.
 
-    def _current(self, key_filter: Column | None = None) -> DataFrame:
+        It may run while a job is upserting: the snapshot is numbered after the last upsert that it contains.
+        """
+        commits = self._current_commits()
+        self._snapshots.write_once(self._merge(commits), commits[-1].number)
+
+    def _current_commits(self) -> list[Commit]:
+        """The newest snapshot, if there is one, and the upserts after it."""
         snapshot = self._snapshots.commits()[-1:]
         covered = snapshot[0].number if snapshot else -1
-        commits = snapshot + [commit for commit in self._changes.commits() if commit.number > covered]
+        return snapshot + [commit for commit in self._changes.commits() if commit.number > covered]
+
+    def _merge(self, commits: list[Commit], key_filter: Column | None = None) -> DataFrame:
         rows = self._changes.read(commits)
         if key_filter is not None:
             rows = rows.where(key_filter)

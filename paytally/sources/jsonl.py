@@ -3,6 +3,7 @@
 A file is either a plain file, or a folder `file_name=<name>` whose parts, in name order, hold its lines.
 The second form is what `restore_files` writes, so that a very long file is not written by one task.
 Lines are read as text and parsed afterwards, since Spark's JSON reader keeps neither line numbers nor types.
+As everywhere in Spark, plain files whose names begin with `_` or `.` are skipped.
 """
 
 from collections.abc import Sequence
@@ -64,6 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A record is exactly one strict JSON object whose text fields are strings or null, and whose amount is null,
     a number or a string of digits. Field names are case-sensitive, and other fields are ignored.
+    The fields of a broken line mean nothing.
     """
     line, record = F.col("line_text"), F.col("record")
     fields = {name: record[name] for name in PAYMENT_FIELDS} | {"amount": to_integer(line, "amount", record.amount)}

@@ -5,12 +5,11 @@
 - LATE: for each payment that comes after that, until the window expires.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_sum, narrow, sum_where, widen
+from paytally.functions.reuse import reusable
 from paytally.operators.feed import flagged_feed
 from paytally.operators.running import group_sum, sum_before, with_running
 from paytally.operators.totals import as_results
@@ -30,7 +29,7 @@ def _is_open(policy: WindowPolicy, watermark: Column | int) -> Column:
     return F.unix_micros(policy.window_end()) > watermark
 
 
-@cache
+@reusable
 def _pane_sums() -> tuple[Column, ...]:
     late = F.col("late")
     return (

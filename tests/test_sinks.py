@@ -108,6 +108,21 @@ def test_compaction_keeps_the_rows_and_shortens_later_reads(spark, output):
     assert superseded.isdisjoint(sink.read().inputFiles())
 
 
+def test_an_upsert_that_lands_during_compaction_is_kept(spark, output, monkeypatch):
+    writer, compactor, read = UpsertSink(spark, output), UpsertSink(spark, output), CommitTable.read
+    writer.send(results(spark, 1), attempts=1)
+
+    def read_while_the_writer_goes_on(table, commits):
+        monkeypatch.undo()
+        writer.send(results(spark, 2), attempts=1)
+        return read(table, commits)
+
+    monkeypatch.setattr(CommitTable, "read", read_while_the_writer_goes_on)
+    compactor.table.compact()
+
+    assert rows_of(writer.read(), "total") == [(2,)]
+
+
 def test_one_date_of_the_ledger_is_rewritten_alone(spark, output):
     entries = ledger_entries(payment_log(spark, [payment("a", 1, 2, 10), payment("b", DAY, DAY, 20)]))
     ledger, second_day = Ledger(spark, output), date(2026, 7, 25)
