@@ -5,12 +5,11 @@ into consecutive parts. Each part gets its own window, and a small table of per-
 came before it. The rows are shuffled once, and the result does not depend on where the cuts fall.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +18,8 @@ from paytally.session import shuffle_partitions
 # These two bound the collected sample and the broadcast subtotals, whatever the size of the input.
 MAX_PARTS = 16_384
 SAMPLES_PER_PART = 32
+# Parts reach tasks by hash, so it takes several per task to even out the load.
+PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
     """
     group = F.xxhash64(F.lit(0), *keys)
     cuts = _sample_cuts(rows, group, F.col(order[0]))
-    parted = rows.withColumn("_group", group).withColumns(_placement(F.col("_group"), F.col(order[0]), cuts))
+    parted = rows.withColumn("_group", group).withColumns(_placement(F.col(order[0]), cuts))
 
     within_part = Window.partitionBy(*keys, "_part").orderBy(*order)
     local = parted.withColumns({name: result.over(within_part, result.value) for name, result in results.items()})
@@ -95,18 +96,19 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
 
 def _sample_cuts(rows: DataFrame, group: Column, position: Column) -> list[tuple[int, int]]:
     """Sorted (group, position) points that cut each hot group into parts of about equal size."""
-    parts = min(2 * shuffle_partitions(rows.sparkSession), MAX_PARTS)
+    parts = min(PARTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PARTS)
     fraction = min(1.0, parts * SAMPLES_PER_PART / max(rows.count(), 1))
     sample = sorted(map(tuple, rows.select(group, position).sample(fraction, seed=0).collect()))
     by_group = (list(points) for _, points in groupby(sample, key=itemgetter(0)))
     return [cut for points in by_group for cut in points[SAMPLES_PER_PART::SAMPLES_PER_PART]]
 
 
-def _placement(group: Column, position: Column, cuts: list[tuple[int, int]]) -> dict[str, Column]:
+def _placement(position: Column, cuts: list[tuple[int, int]]) -> dict[str, Column]:
     """Whether a row's group is `_hot`, and if so its `_part`: the cuts at or before it, counted by binary search."""
     if not cuts:
         return {"_part": F.lit(0)}
-    groups, positions = (F.lit(np.array(values, dtype=np.int64)) for values in zip(*cuts))
+    group = F.col("_group")
+    groups, positions = (F.expr(f"array({_sql_list(values)})") for values in zip(*cuts))
 
     def search_step(passed: Column, stride: Column) -> Column:
         probe = passed + stride
@@ -115,10 +117,15 @@ def _placement(group: Column, position: Column, cuts: list[tuple[int, int]]) ->
         return F.when(is_passed, probe).otherwise(passed)
 
     halving_strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    is_hot = group.isin(sorted({cut_group for cut_group, _ in cuts}))
+    is_hot = F.expr(f"_group IN ({_sql_list(dict(cuts).keys())})")
     return {"_part": F.when(is_hot, F.aggregate(halving_strides, F.lit(0), search_step)).otherwise(0), "_hot": is_hot}
 
 
+def _sql_list(values: Iterable[int]) -> str:
+    """BIGINT literals as one text, since a column for each of thousands would take seconds to build."""
+    return ", ".join(f"{value}L" for value in values)
+
+
 def _across_parts(parted: DataFrame, keys: Sequence[str], results: dict[str, Running]) -> DataFrame:
     """The results over the subtotals of each hot group's parts: at most two rows per cut."""
     subtotals = (

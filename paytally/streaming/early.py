@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paytally.functions.money import narrow, widen
 from paytally.functions.times import MICROS_PER_SECOND
 from paytally.operators.feed import flagged_feed
-from paytally.operators.skew import MAX_ROWS_PER_TASK, lookup
+from paytally.operators.skew import lookup
 from paytally.operators.timers import last_before_each_timer, with_timer_start
 from paytally.operators.totals import with_text_start
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
@@ -18,6 +18,9 @@ from paytally.storage import pin_settings, temporary_tables
 from paytally.streaming.job import TRIGGER_SECONDS
 from paytally.streaming.windows import END_OF_TIME, WindowJob
 
+# One task walks this many arrivals in about a minute, which is what the joins that would spread them cost.
+MAX_WINDOW_ROWS = 10_000_000
+
 
 class EarlyPaneJob(WindowJob):
     """Append a provisional total `delay_seconds` after a confirmed payment reaches an open window.
@@ -33,7 +36,7 @@ class EarlyPaneJob(WindowJob):
         output: str,
         policy: WindowPolicy = DEFAULT_POLICY,
         delay_seconds: int = TRIGGER_SECONDS,
-        max_window_rows: int = MAX_ROWS_PER_TASK,
+        max_window_rows: int = MAX_WINDOW_ROWS,
     ) -> None:
         super().__init__(feed, output, policy)
         if delay_seconds <= 0:
