@@ -5,11 +5,14 @@ import pytest
 from paytally.plans.catalog import all_queries
 from paytally.plans.expected import expected_sql, names_with_sql
 from tests.helpers import assert_same_rows, run_ahead, run_sql
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="module")
-def data_dirs(sample_dir, odd_dir) -> dict[str, str]:
-    return {"sample": sample_dir, "odd": odd_dir}
+def data_dirs(sample_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_odd_tables(empty_dir, rows=0)
+    return {"sample": sample_dir, "odd": odd_dir, "empty": str(empty_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +29,21 @@ def test_query_matches_its_sql(query_result, data_dirs, name, data):
 
     assert expected.num_rows > 0
     assert_same_rows(query_result(name=name, data=data), expected)
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "accepted_ledger",
+        "incremental_summary",
+        "payment_summary_job",
+        "retry_gap_histogram",
+        "stream_early_panes",
+        "stream_jsonl_ingest",
+        "stream_totals_job",
+        "window_size_sweep",
+    ],
+)
+def test_query_copes_with_empty_tables(query_result, data_dirs, name, data):
+    assert_same_rows(query_result(name=name, data=data), run_sql(data_dirs[data], expected_sql(name)))

@@ -1,6 +1,7 @@
 """Streaming results do not depend on how the input is cut into micro-batches."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from paytally.plans.expected import expected_sql
 from paytally.sources.tables import read_table
@@ -12,7 +13,7 @@ from paytally.streaming.job import AppendJob
 from paytally.streaming.panes import PaneJob, PaneUpsertJob
 from paytally.streaming.replay import Replay
 from paytally.streaming.totals import RawTotalsJob, SelfWatermarkedTotalsJob, SlidingTotalsJob
-from tests.helpers import assert_same_rows, rows_of, run_ahead, run_sql, sql_rows
+from tests.helpers import assert_same_rows, fail_on_call, rows_of, run_ahead, run_sql, sql_rows
 
 JOBS = {
     "stream_totals_job": RawTotalsJob,
@@ -46,6 +47,19 @@ def test_the_result_is_the_same_for_any_number_of_batches(replayed, odd_dir, nam
     assert_same_rows(replayed(name=name, slices=slices), run_sql(odd_dir, expected_sql(name)))
 
 
+@pytest.mark.parametrize("name", ["stream_panes", "stream_early_panes", "stream_sliding_totals"])
+def test_a_failure_between_carrying_and_publishing_counts_nothing_twice(spark, odd_dir, output, monkeypatch, name):
+    replay = Replay.by_seq(read_table(spark, odd_dir, "payment_feed"))
+    failing = JOBS[name](replay.stream, output)
+    fail_on_call(monkeypatch, failing.open_windows, "store", number=2, after=True)
+    with pytest.raises(StreamingQueryException, match="made-up storage failure"):
+        replay.run(failing)
+
+    resumed = replay.run(JOBS[name](replay.stream, output))
+
+    assert_same_rows(resumed.toArrow(), run_sql(odd_dir, expected_sql(name)))
+
+
 def test_early_panes_are_the_same_when_hot_windows_are_spread_over_tasks(spark, odd_dir, output):
     replay = Replay.by_seq(read_table(spark, odd_dir, "payment_feed"))
     panes = replay.run(EarlyPaneJob(replay.stream, output, max_window_rows=3))

@@ -95,6 +95,19 @@ def test_an_interrupted_write_is_never_read(spark, output):
     assert rows_of(table.read(), "total") == [(1,), (3,)]
 
 
+def test_only_a_runs_own_commits_are_ever_discarded(spark, output):
+    CommitTable(spark, output).write(results(spark, 0))
+    left_behind = _new_folder(output, "000000000001/interrupted")
+    table = CommitTable(spark, output)
+    for total in (1, 2, 3):
+        table.write(results(spark, total))
+
+    table.discard_own_commits(keep=1)
+
+    assert rows_of(table.read(), "total") == [(0,), (3,)]
+    assert left_behind.exists()
+
+
 def test_compaction_keeps_the_rows_and_shortens_later_reads(spark, output):
     sink = UpsertSink(spark, output)
     sink.send(results(spark, 1).withColumn("merchant_id", F.lit("m-b")), attempts=1)
