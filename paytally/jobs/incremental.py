@@ -40,9 +40,13 @@ class IncrementalTotals:
         Applying it again changes nothing: under the same number it is skipped, and under a new one all its ids
         have been seen.
         """
-        load_no = self.seen.next_number() if load_no is None else load_no
-        if not self.seen.commits(load_no):
-            self._claim_ids(payments, load_no)
+        loads = self.seen.commits()
+        latest = loads[-1].number if loads else -1
+        load_no = latest + 1 if load_no is None else load_no
+        if load_no > latest:
+            self._claim_ids(payments, load_no, earlier=loads)
+        elif all(load.number != load_no for load in loads):
+            raise ValueError(f"load {load_no} cannot be applied after load {latest}")
         settled = set(self.totals.versions())
         for load in self.seen.commits():
             if load.number not in settled:
@@ -58,11 +62,8 @@ class IncrementalTotals:
         """The current totals, each with the `load_no` that last added to it."""
         return as_results(self.totals.read().select(*WINDOW_KEY, "total", "load_no"), self.policy)
 
-    def _claim_ids(self, payments: DataFrame, load_no: int) -> None:
-        if load_no < self.seen.next_number():
-            raise ValueError(f"load {load_no} cannot be applied after load {self.seen.next_number() - 1}")
+    def _claim_ids(self, payments: DataFrame, load_no: int, earlier: list[Commit]) -> None:
         fresh = claims(payments, self.policy).select(*PAYMENT_KEY, "window_start", "accepted_amount")
-        earlier = self.seen.commits()
         if earlier:
             fresh = fresh.join(self.seen.read(earlier), list(PAYMENT_KEY), "left_anti")
         self.seen.write(fresh, load_no)

@@ -41,8 +41,8 @@ class CommitTable:
         return sorted(Commit(int(marker.split("/")[-3]), marker.rpartition("/")[0]) for marker in markers)
 
     def next_number(self) -> int:
-        """One more than the highest number committed so far."""
-        if self._next_number is None:
+        """The number after the last commit. The whole table is listed again only if another writer has taken it."""
+        if self._next_number is None or self.commits(self._next_number):
             self._next_number = max((commit.number + 1 for commit in self.commits()), default=0)
         return self._next_number
 
@@ -52,7 +52,7 @@ class CommitTable:
         path = f"{self.path}/{self._label(number)}/{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         self._schema = rows.schema
-        self._next_number = max(self.next_number(), number + 1)
+        self._next_number = number + 1 if number == self._next_number else None
         self._written.append(Commit(number, path))
         return self.read(self._written[-1:])
 

@@ -78,6 +78,15 @@ def test_an_interrupted_load_is_completed_by_the_next(spark, output, monkeypatch
         store.apply(payment_log(spark, []), load_no=4)
 
 
+def test_a_backfill_follows_loads_that_another_run_has_applied_meanwhile(spark, output):
+    store = IncrementalTotals(spark, output)
+    store.apply(payment_log(spark, [payment("a", 1, 2, 1)]))
+    IncrementalTotals(spark, output).apply(payment_log(spark, [payment("b", 1, 2, 2)]), load_no=7)
+    store.apply(payment_log(spark, [payment("c", 1, 2, 4)]))
+
+    assert rows_of(store.read(), "total", "load_no") == [(7, 8)]
+
+
 def test_daily_loads_revise_a_window_across_midnight_and_can_be_repeated(spark, output):
     before, after = MIDNIGHT - 10, MIDNIGHT + 10
     payments = payment_log(

@@ -50,6 +50,15 @@ def test_the_last_write_wins_even_if_it_is_smaller_or_null(spark, output):
     assert rows_of(sink.read(), "total") == [(None,)]
 
 
+def test_writers_may_take_turns(spark, output):
+    first, second = UpsertSink(spark, output), UpsertSink(spark, output)
+    for total, writer in enumerate([first, second, first]):
+        log = writer.send(results(spark, total), attempts=1)
+
+        assert rows_of(log, "total", "attempt") == [(total, 1)]
+        assert rows_of(second.read(), "total") == [(total,)]
+
+
 def test_a_sink_ordered_by_seq_ignores_a_stale_redelivery(spark, output):
     sink = UpsertSink(spark, output, order_by="seq")
     for seq in (1, 2, 1):
