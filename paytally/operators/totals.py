@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paytally.functions.money import exact_sum
 from paytally.functions.times import to_utc_text
 from paytally.operators.audit import accepted_payments
-from paytally.operators.validation import is_confirmed, time_column
+from paytally.operators.validation import is_confirmed, time_column, whole_amount
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 
@@ -41,9 +41,9 @@ def accepted_totals(
 def confirmed_amounts(payments: DataFrame) -> DataFrame:
     """Merchant, event time and amount of each confirmed delivery. Ids and arrival times are not read."""
     event_time = time_column(payments, "event_time")
-    counted = is_confirmed() & F.isnotnull("merchant_id") & F.isnotnull("amount") & event_time.usable
+    counted = is_confirmed() & F.isnotnull("merchant_id") & F.isnotnull(whole_amount()) & event_time.usable
     return payments.where(counted).select(
-        "merchant_id", event_time.instant.alias("event_time"), F.col("amount").cast("bigint").alias("amount")
+        "merchant_id", event_time.instant.alias("event_time"), whole_amount().alias("amount")
     )
 
 

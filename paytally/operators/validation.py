@@ -37,6 +37,12 @@ def is_confirmed() -> Column:
     return F.col("status").eqNullSafe(CONFIRMED)
 
 
+@reusable
+def whole_amount() -> Column:
+    """The amount as BIGINT, cut toward zero if its column has another type. Null if it cannot be read."""
+    return F.col("amount").try_cast("bigint")
+
+
 def time_column(payments: DataFrame, name: str) -> TimeColumn:
     """How to read a column of UTC text or of timestamps. Any other type is refused."""
     return _time_column(name, payments.schema[name].dataType)
@@ -58,14 +64,15 @@ def invalid_payments(payments: DataFrame) -> DataFrame:
 
 
 def valid_payments(payments: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The valid rows of a table or stream, with both times as instants.
+    """The valid rows of a table or stream, with both times as instants and the amount as an integer.
 
     With `strict`, a table is checked at once, and any invalid row raises `InvalidInputError`.
     """
     if strict:
         refuse_any(invalid_payments(payments))
     valid = payments.where(is_valid(payments))
-    return valid.withColumns({name: time_column(payments, name).instant for name in _TIMES})
+    instants = {name: time_column(payments, name).instant for name in _TIMES}
+    return valid.withColumns(instants | {"amount": whole_amount()})
 
 
 def refuse_any(faults: DataFrame) -> None:
@@ -100,7 +107,7 @@ def _checks(event_time_type: DataType, arrival_time_type: DataType) -> _Checks:
         "no_merchant_id": F.isnotnull("merchant_id"),
         "bad_event_time": _time_column("event_time", event_time_type).usable,
         "bad_arrival_time": _time_column("arrival_time", arrival_time_type).usable,
-        "no_amount": F.isnotnull("amount") | ~is_confirmed(),
+        "no_amount": F.isnotnull(whole_amount()) | ~is_confirmed(),
     }
     problems = (F.when(~met, problem) for problem, met in requirements.items())
     return _Checks(reduce(and_, requirements.values()), F.coalesce(*problems))

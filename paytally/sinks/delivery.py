@@ -43,7 +43,8 @@ class ResultSink(ABC):
     def deliver(self, results: DataFrame, attempts: int = DEFAULT_ATTEMPTS, delivery: int | None = None) -> DataFrame:
         """Set aside the results that cannot be keyed, and `send` the others."""
         check_attempts(attempts)
-        delivery = self.write_log.next_number() if delivery is None else delivery
+        if delivery is None:
+            delivery = max(self.rejected.next_number(), self.write_log.next_number())
         self.rejected.write_once(rejected_results(results), delivery)
         return self.send(results, attempts, delivery)
 

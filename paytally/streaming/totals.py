@@ -109,7 +109,10 @@ class SelfWatermarkedTotalsJob(PolicyJob):
 
 
 class ResultUpsertJob(StreamJob):
-    """Apply a stream of finished window totals to the keyed sink at `output`. A key's highest `seq` wins."""
+    """Apply a stream of finished window totals to the keyed sink at `output`. A key's highest `seq` wins.
+
+    Deliveries are numbered by micro-batch, so the sink must be this job's own. Seed it with `sink.start_from`.
+    """
 
     def __init__(self, results: DataFrame, output: str) -> None:
         super().__init__(results, output)

@@ -75,6 +75,17 @@ def test_results_without_a_key_are_set_aside(spark, output):
     assert rows_of(log, "idempotency_key") == [("|",), ("|",)]
 
 
+def test_a_delivery_that_failed_early_hides_no_later_rejections(spark, output, monkeypatch):
+    sink = UpsertSink(spark, output)
+    fail_on_call(monkeypatch, sink.write_log, "write")
+    with pytest.raises(OSError):
+        sink.deliver(results(spark, 1))
+
+    sink.deliver(frame(spark, [(None, None, None, 2)], TOTAL), attempts=1)
+
+    assert rows_of(sink.rejected.read(), "total") == [(2,)]
+
+
 @pytest.mark.parametrize("sink_type", [UpsertSink, AppendSink])
 def test_unusable_deliveries_are_refused_before_anything_is_written(spark, output, sink_type):
     with pytest.raises(ValueError, match="merchant_id, window_start"):

@@ -88,6 +88,13 @@ def test_an_invalid_row_claims_no_id(spark):
     assert rows_of(accepted_totals(payments), "total") == [(10,)]
 
 
+@pytest.mark.parametrize("totals", [accepted_totals, confirmed_totals])
+def test_fractional_amounts_are_cut_toward_zero_before_they_are_added(spark, totals):
+    in_tenths = payment_log(spark, [payment("a", 1, 2, 109), payment("b", 1, 2, 209), payment("c", 1, 2, -19)])
+
+    assert rows_of(totals(in_tenths.withColumn("amount", in_tenths.amount / 10)), "total") == [(10 + 20 - 1,)]
+
+
 def test_a_total_never_wraps_around(spark):
     payments = payment_log(spark, [payment("a", 1, 2, LARGEST), payment("b", 1, 2, 1)])
 
