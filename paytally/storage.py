@@ -28,6 +28,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: int) -> None:
     """Record the settings that the contents of `folder` depend on, and refuse other values from then on."""
     pinned = dict(path.rpartition("/")[2].split("=") for path in find_paths(spark, f"{folder}/_settings/*=*"))
@@ -54,14 +64,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session that runs on a single machine can do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paytally-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _unused_path(root: str) -> str:
