@@ -20,6 +20,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def valid_text(name: str = "text") -> Column:
+    """Like `text_or_empty`, with U+FFFD for bytes that are not UTF-8, which Spark tolerates and Python does not."""
+    return F.make_valid_utf8(text_or_empty(name)).alias(name)
+
+
 def document_key() -> Column:
     """What identifies a document even where ids repeat or are missing. Keys sort by id, missing ids last.
 
