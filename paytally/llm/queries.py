@@ -3,20 +3,28 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.llm.documents import is_held_out
+from paytally.llm.language import identify_languages, train_language_model
 from paytally.llm.line_dedup import deduplicate_lines
+from paytally.llm.main_text import bootstrap_labels, extract_main_text, train_extractor
 from paytally.llm.minhash import Similarity
 from paytally.llm.mixing import cyclic_weights, plan_mix
 from paytally.llm.near_dedup import near_duplicate_groups
+from paytally.llm.neighbours import build_index, choose_factor, search_index
 from paytally.llm.packing import pack_documents
 from paytally.llm.quality import BASE_POLICY, ablate, apply_policy, build_ledger
+from paytally.llm.secret_scan import KNOWN_KINDS, find_secrets
 from paytally.llm.tokens import Vocabulary
+from paytally.llm.toxicity import score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+QUERY_ID_STEP = 20
+NEIGHBOURS_PER_QUERY = 20
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -27,6 +35,13 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(Path(folder, TOKENIZER_FILE), END_OF_DOCUMENT_ID, by_word=True)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that has not seen the `held_out` fifth of them."""
+    docs = _table(spark, data_dir, "documents")
+    predictions = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
+    return _leading(predictions.withColumn("held_out", is_held_out()), "doc_id", "held_out")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(_table(spark, data_dir, "documents"), word_vocabulary())
@@ -35,6 +50,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts, comments and other boilerplate around it."""
+    pages = _table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_extractor(bootstrap_labels(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, the rules it fails, and whether the standard policy keeps it."""
     verdicts = apply_policy(build_ledger(_table(spark, data_dir, "documents")))
@@ -49,6 +71,24 @@ def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ablate(build_ledger(_table(spark, data_dir, "documents")))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with the counts and a digest of those of a known kind."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
+
+    return find_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_KINDS),
+        F.sha2(listed(of_kinds(*KNOWN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines or fifty words that occurred earlier, and what was removed."""
     removed = F.aggregate("removed_runs", F.lit(0), lambda lines, run: lines + run["last_line"] - run["first_line"] + 1)
@@ -60,11 +100,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS)).decisions()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with evidence. Labels of the `held_out` fifth are not used."""
+    labels = _table(spark, data_dir, "labels").where(~is_held_out())
+    scores = score_toxicity(_table(spark, data_dir, "documents"), labels)
+    decided = scores.withColumns({"held_out": is_held_out(), "predicted": (F.col("score") >= 0.5).cast("int")})
+    return _leading(decided, "doc_id", "held_out", "score", "predicted")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), Similarity(percent=85))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product, at a recall of about 0.97."""
+    vectors = _table(spark, data_dir, "embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return search_index(index, queries, NEIGHBOURS_PER_QUERY, choose_factor(index, queries, NEIGHBOURS_PER_QUERY))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
