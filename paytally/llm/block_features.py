@@ -43,8 +43,8 @@ TOGETHER, NEAR, APART = STEP_KINDS = range(3)
 _REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 # Elements that format text. The nearest other element above a block is its container.
 _FORMATTING_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody td tfoot th "
-    "thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody tfoot th thead "
+    "tr ul".split()
 )
 _NAMING_ATTRIBUTE = re.compile(r"""(?i)(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -43,6 +43,10 @@ class ContextTree:
             totals, in_parent = np.add.reduceat(level_counts, starts), np.add.reduceat(in_parent, starts)
             self._levels.append(_Level(level_grams, level_counts, contexts, totals, kinds, in_parent))
 
+    def __len__(self) -> int:
+        """How many of the longest grams the tree holds."""
+        return len(self._levels[-1].grams) if self._levels else 0
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that each gram's newest byte costs: the escapes from its longer contexts, then the byte itself."""
         bits, ruled_out_count, ruled_out_kinds = np.zeros((3, len(grams)))

@@ -64,7 +64,7 @@ ALLOWED_PATTERNS = (
     r"^sha(256|384|512)-",
     r"(?i)example|placeholder|changeme|abcdefgh|01234567|12345678",
     r"^([0-9]+|[A-Z]+)$",
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|(?<![A-Za-z])[a-z]?[0-9]{1,8}+(?![A-Za-z0-9])|[/_-])++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z0-9])|(?<![A-Za-z])[a-z]?[0-9]{1,8}+(?![A-Za-z0-9])|[/_-])++$",
 )
 
 

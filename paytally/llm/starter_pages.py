@@ -27,30 +27,38 @@ class _PageWriter:
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
+        return f"<html><body>{self._table_layout() if self._chance(0.08) else self._flowing_layout()}</body></html>"
+
+    def _table_layout(self) -> str:
+        cells = self._links(1, 3), self._article_body(), self._some(0.4, self._sidebar, self._advert)
+        rights = self._some(0.6, lambda: f"&copy; {self._words(2, 8)}", lambda: self._links(1, 2))
+        return f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr><tr><td>{rights}</td></tr></table>"
+
+    def _flowing_layout(self) -> str:
         top = self._some(0.5, self._notice, self._header, self._menu, self._advert, self._sidebar)
-        middle = self._some(0.15, self._menu, self._advert) + self._article()
+        middle = self._some(0.15, self._menu, self._advert) + self._region("content", self._article_body())
         middle += self._some(0.3, self._advert, self._sidebar, self._comments, self._form)
         if self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._chance(self._semantic) else self._box(middle)
-        body = top + middle + self._some(0.25, self._comments, self._sidebar, self._form)
-        body += self._some(0.85, self._footer) + self._some(0.2, self._notice)
+        side = self._some(0.25, self._comments, self._sidebar, self._form)
+        bottom = self._some(0.85, self._footer) + self._some(0.2, self._notice)
+        body = top + middle + side + bottom
         if self._chance(0.3):
             # A frame around the whole page often bears the name of something that it merely contains.
             body = f'<div class="{self._random.choice(("page", "wrap", "has-sidebar", "with-ads"))}">{body}</div>'
-        return f"<html><body>{body}</body></html>"
+        return body
 
-    def _article(self) -> str:
+    def _article_body(self) -> str:
         headline = self._main("h1", self._words(2, 12)) if self._chance(0.85) else ""
         if headline and self._chance(0.15):
             headline = self._region("header", headline)
-        paragraph_tag = "div" if self._chance(0.1) else "p"
+        paragraph_tag = self._random.choices(("p", "div", "br"), (8, 1, 1))[0]
         count = self._random.choice((1, 1, 2, 3, 5, 8, 14))
         parts = self._main(paragraph_tag, self._prose(6))
         parts += "".join(self._article_part(paragraph_tag) for _ in range(count - 1))
         if self._chance(0.3):
             parts = self._named("content", parts)
-        extras = self._some(0.1, self._sidebar, self._footer, self._comments, self._form)
-        return self._region("content", headline + parts + extras)
+        return headline + parts + self._some(0.1, self._sidebar, self._footer, self._comments, self._form)
 
     def _article_part(self, paragraph_tag: str) -> str:
         kind = self._random.choices(
@@ -79,8 +87,9 @@ class _PageWriter:
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)
         first, _, rest = text.partition(" ")
-        linked = len(rest) > 3 * len(first) and self._chance(0.2)
-        return f"<{tag}><a>{first}</a> {rest}</{tag}>" if linked else f"<{tag}>{text}</{tag}>"
+        if len(rest) > 2 * len(first) and self._chance(0.2):
+            text = f"<a>{first}</a> {rest}"
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
         tag = self._random.choice(("h1", "h2", "div", "div", "p"))
