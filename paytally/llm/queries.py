@@ -32,7 +32,7 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return Vocabulary.from_file(Path(folder, TOKENIZER_FILE), END_OF_DOCUMENT_ID, by_word=True)
+    return Vocabulary.from_file(Path(folder, TOKENIZER_FILE), END_OF_DOCUMENT_ID)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

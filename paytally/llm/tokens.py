@@ -1,11 +1,13 @@
 """Turn texts into token ids, stored as little-endian unsigned 32-bit integers."""
 
+import json
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
+import regex
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -13,23 +15,33 @@ ID_BYTES = 4
 MAX_REMEMBERED_WORDS = 650_000
 MAX_REMEMBERED_WORD_BYTES = 32
 
+# The steps by which word-level tokenizers prepare a text: lower case, then cut into pieces and drop the white space.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_LEVEL_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Printable Latin characters, which every Unicode version treats alike. "<" is left out since it opens special tokens.
+_PLAIN_WORD = regex.compile(r"[\x21-\x3B\x3D-\x7E\xA1-\N{LATIN SMALL LETTER LONG S}]+")
+_PIECES = regex.compile(_PIECE)
+# Byte-level vocabularies write the bytes that are not printable as the characters from 256 on.
+_UNPRINTABLE_BYTES = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer in the JSON form of the `tokenizers` library, and the id that ends every document.
-
-    Set `by_word` only for a tokenizer that drops white space, so that a text's ids are those of its words in turn.
-    A word is then encoded once and remembered, which is several times faster.
-    """
+    """A tokenizer in the JSON form of the `tokenizers` library, and the id that ends every document."""
 
     definition: str = field(repr=False)
     end_id: int
-    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Vocabulary":
+    def from_file(cls, path: str | Path, end_id: int) -> "Vocabulary":
         """Read the definition from a local file. Executors get it from Spark and need no copy of the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -39,30 +51,57 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 @lru_cache(maxsize=1)
 def document_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids and the end id. A worker builds it once and keeps it between tasks."""
+    """A function from a UTF-8 text to its ids and the end id. A worker builds it once and keeps it between tasks.
+
+    Under a word-level tokenizer a text's ids are those of its words in turn. Remembering them gives the same ids
+    several times faster.
+    """
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     end = id_bytes([vocabulary.end_id])
-
-    def encode(text: bytes) -> bytes:
-        return id_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    if not vocabulary.by_word:
-        return lambda text: encode(text) + end
-    encode_word = _RememberedWords(encode).__getitem__
+    if not _is_word_level(json.loads(vocabulary.definition)):
+        return lambda text: _encode(tokenizer, text.decode(errors="replace")) + end
+    encode_word = _RememberedWords(tokenizer).__getitem__
     return lambda text: b"".join(map(encode_word, text.split())) + end
 
 
 class _RememberedWords(dict):
-    """The ids of the words seen first, which in shuffled text are mostly the frequent ones."""
+    """The ids of the words seen first, which in shuffled text are mostly the frequent ones.
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+    Most of what a new word costs in the tokenizer is preparation. So a plain word is cut into its pieces here, which
+    are often known already, and only a new piece goes to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self._encode = encode
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        text = word.decode(errors="replace")
+        if word.isalpha() and word.islower():
+            ids = self._ids_of_piece(text)
+        elif not _PLAIN_WORD.fullmatch(text):
+            ids = _encode(self._tokenizer, text)
+        elif (pieces := _PIECES.findall(text.lower())) == [text]:
+            ids = self._ids_of_piece(word.decode("latin-1").translate(_UNPRINTABLE_BYTES))
+        else:
+            ids = b"".join([self[piece.encode()] for piece in pieces])
         if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
+
+    def _ids_of_piece(self, piece: str) -> bytes:
+        return id_bytes([token.id for token in self._merge(piece)])
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _is_word_level(definition: dict) -> bool:
+    normalizers = (definition.get("normalizer") or {}).get("normalizers", [])
+    cutters = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    return normalizers + cutters == _WORD_LEVEL_STEPS and all(
+        regex.fullmatch(r"<\S+", token["content"]) for token in definition.get("added_tokens", [])
+    )
