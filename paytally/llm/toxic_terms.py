@@ -35,18 +35,23 @@ def terms_of(word: str) -> list[str]:
 def select_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Up to `max_terms` terms that explain the `toxic` label of stored examples by their `text`.
 
-    Candidates are significantly more frequent in toxic examples. Of these only the ones stay that are among the most
-    telling of some example, which keeps out the harmless words of a toxic text that was copied many times.
+    Candidates are significantly more frequent in toxic examples. One stays if it is the most telling of some example,
+    or a runner-up to two different ones. That keeps out the harmless words of a toxic text that was copied many times.
     """
     odds = _candidate_odds(examples, _CANDIDATES_PER_TERM * max_terms)
     shared_odds = examples.sparkSession.sparkContext.broadcast(odds)
 
     def name_terms(batch: pa.RecordBatch) -> Columns:
-        texts = letters_only(batch["text"]).to_pylist()
-        return [[term for text in texts for term in _most_telling(text, shared_odds.value)]]
-
-    named = map_pieces(examples.where("toxic").select("text"), name_terms, "term string").groupBy("term").count()
-    return sorted(row.term for row in named.orderBy(F.desc("count"), "term").limit(max_terms).collect())
+        return [[_most_telling(text, shared_odds.value) for text in letters_only(batch["text"]).to_pylist()]]
+
+    named = map_pieces(examples.where("toxic").select("text"), name_terms, "terms array<string>")
+    support = (
+        named.select(F.explode("terms").alias("term"), F.get("terms", 0).alias("leader"))
+        .groupBy("term")
+        .agg(F.count("*").alias("examples"), F.min("leader").alias("one"), F.max("leader").alias("another"))
+        .where("term = one OR one != another")
+    )
+    return sorted(row.term for row in support.orderBy(F.desc("examples"), "term").limit(max_terms).collect())
 
 
 def count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[list[list[int]], list[list[int]]]:
