@@ -88,7 +88,7 @@ def test_the_allow_list_suppresses_entropy_findings_but_never_known_kinds():
 
 def test_known_kinds_equal_a_plain_search_on_odd_rows(spark):
     random = Random(0)
-    parts = ["token", "API_KEY", "PassWd", "ſecret", "=", " : ", '"', " ", "😀", "AKIA", "Q7ZK2VXN", "9f3a07c1b2de", "x."]
+    parts = ["token", "API_KEY", "PassWd", "ſecret", "=", " : ", '"', " ", "😀", "AKIA", "Q7ZK2VXN", "9f3a07c1b2de", "."]
     texts = [None, "", "token=abcde", "token=abcdef", prose(1, 200_000) + " secret: hunter22", "0" * 300_000]
     texts += ["".join(random.choices(parts, k=40)) for _ in range(400)]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[3])]
