@@ -4,10 +4,9 @@ A window's first arrival sets a timer that fires `delay` later, and the first ar
 the next. Arrivals and delays are in microseconds, and the input has one row per window and `arrival`.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.running import max_before, min_before, with_running
@@ -15,38 +14,12 @@ from paytally.operators.skew import lookup
 from paytally.schemas import WINDOW_KEY
 
 
-def last_before_each_timer(arrivals: DataFrame, delay: int) -> DataFrame:
-    """Keep the last row before each timer fires, with that timer's `fires_at` and its `timer_no` from 0.
-
-    Each timer depends on the one before, which no window function can express, so one task walks a window's
-    arrivals in order. Reduce windows that are too large for that with `with_timer_start` first.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fires_at, timer_no = None, 0
-        for batch in batches:
-            kept, times, numbers = [], [], []
-            steps = zip(batch["arrival"].to_pylist(), batch["next_arrival"].to_pylist())
-            for row, (arrival, following) in enumerate(steps):
-                fires_at = arrival + delay if fires_at is None else fires_at
-                if following is None or following >= fires_at:
-                    kept.append(row)
-                    times.append(fires_at)
-                    numbers.append(timer_no)
-                    fires_at, timer_no = None, 0 if following is None else timer_no + 1
-            timers = batch.take(pa.array(kept, pa.int64())).append_column("fires_at", pa.array(times, pa.int64()))
-            yield timers.append_column("timer_no", pa.array(numbers, pa.int32()))
-
-    following = F.lead("arrival").over(Window.partitionBy(*WINDOW_KEY).orderBy("arrival"))
-    in_order = arrivals.withColumn("next_arrival", following).sortWithinPartitions(*WINDOW_KEY, "arrival")
-    return in_order.mapInArrow(walk, f"{in_order.schema.toDDL()}, fires_at BIGINT, timer_no INT")
-
-
 def with_timer_start(arrivals: DataFrame, delay: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add `timer_start`, the arrival that set the timer which covers the row, for windows of any size.
 
-    Every arrival points to the first one a whole delay later. The timers are what can be reached from a window's
-    first arrival, and doubling the pointers finds them in logarithmically many joins. `store` cuts the lineage.
+    Each timer depends on the one before, which no window function can express. So every arrival points to the first
+    one a whole delay later. The timers are what can be reached from a window's first arrival, and doubling the
+    pointers finds them in logarithmically many joins. `store` cuts the lineage.
     """
     arrivals = store(arrivals)
     jumps = store(_first_arrivals_after(arrivals, delay))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.analytics.comparisons import totals_disagreements
+from paytally.functions.times import DAY
 from paytally.operators.totals import accepted_totals
 from paytally.sources.tables import read_table
 from paytally.storage import scratch_folder
@@ -13,7 +14,7 @@ from paytally.streaming.early import EarlyPaneJob
 from paytally.streaming.events import AuditJob, DedupJob
 from paytally.streaming.job import AppendJob, StreamJob
 from paytally.streaming.panes import PaneJob, PaneUpsertJob
-from paytally.streaming.replay import Replay
+from paytally.streaming.replay import Every, Replay
 from paytally.streaming.totals import (
     FeedTotalsJob,
     RawTotalsJob,
@@ -22,6 +23,9 @@ from paytally.streaming.totals import (
     SlidingTotalsJob,
 )
 
+# Where the feed is cut into micro-batches for the two queries whose result depends on that: at noon every other day.
+CLOCK_CUTS = Every(2 * DAY)
+
 
 def _run_on_feed(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
     replay = Replay.by_seq(read_table(spark, data_dir, "payment_feed"))
@@ -60,7 +64,7 @@ def stream_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All panes as a live job publishes them, with early ones on its ten-second wall-clock trigger."""
-    replay = Replay.by_seq(read_table(spark, data_dir, "payment_feed"))
+    replay = Replay.by_clock(read_table(spark, data_dir, "payment_feed"), CLOCK_CUTS)
     return replay.run_live(PaneJob(replay.stream, scratch_folder(spark), early=True))
 
 
@@ -76,7 +80,8 @@ def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_self_watermarked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running confirmed totals when lateness is measured by the newest event time and not by the source."""
-    return _run_on_feed(spark, data_dir, SelfWatermarkedTotalsJob)
+    replay = Replay.by_clock(read_table(spark, data_dir, "payment_feed"), CLOCK_CUTS)
+    return replay.run(SelfWatermarkedTotalsJob(replay.stream, scratch_folder(spark)))
 
 
 def stream_final_totals(spark: SparkSession, data_dir: str) -> DataFrame:

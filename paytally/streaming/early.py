@@ -1,7 +1,5 @@
 """Early panes on a feed's recorded processing clock, which unlike the wall clock gives the same panes every run."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from paytally.functions.money import narrow, widen
 from paytally.functions.times import MICROS_PER_SECOND
 from paytally.operators.feed import flagged_feed
 from paytally.operators.skew import lookup
-from paytally.operators.timers import last_before_each_timer, with_timer_start
+from paytally.operators.timers import with_timer_start
 from paytally.operators.totals import with_text_start
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
@@ -18,16 +16,13 @@ from paytally.storage import pin_settings, temporary_tables
 from paytally.streaming.job import TRIGGER_SECONDS
 from paytally.streaming.windows import END_OF_TIME, WindowJob
 
-# One task walks this many arrivals in about a minute, which is what the joins that would spread them cost.
-MAX_WINDOW_ROWS = 10_000_000
-
 
 class EarlyPaneJob(WindowJob):
     """Append a provisional total `delay_seconds` after a confirmed payment reaches an open window.
 
     The first payment that no pane covers yet sets the window's timer. The pane covers all that arrived before the
     timer fires, and is cancelled if the watermark closes the window first. Only each open window's last pane
-    is carried to the next micro-batch. A window with over `max_window_rows` in a batch is spread over many tasks.
+    is carried to the next micro-batch. A window's payments are spread over tasks, and only its timers meet in one.
     """
 
     def __init__(
@@ -36,14 +31,12 @@ class EarlyPaneJob(WindowJob):
         output: str,
         policy: WindowPolicy = DEFAULT_POLICY,
         delay_seconds: int = TRIGGER_SECONDS,
-        max_window_rows: int = MAX_WINDOW_ROWS,
     ) -> None:
         super().__init__(feed, output, policy)
         if delay_seconds <= 0:
             raise ValueError(f"delay_seconds must be positive, got {delay_seconds}")
         pin_settings(self.spark, output, delay_seconds=delay_seconds)
         self.delay = delay_seconds * MICROS_PER_SECOND
-        self.max_window_rows = max_window_rows
         self.table = CommitTable(self.spark, f"{output}/table")
 
     def finish(self) -> None:
@@ -62,14 +55,13 @@ class EarlyPaneJob(WindowJob):
         )
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
-        now, payments = batch.agg(F.coalesce(F.max("arrival"), F.lit(END_OF_TIME)), F.count("amount")).first()
+        now = batch.agg(F.coalesce(F.max("arrival"), F.lit(END_OF_TIME))).first()[0]
         window_end = F.unix_micros(self.policy.window_end())
         arrivals = self._arrivals(batch, self.open_windows.before(batch_id))
         with temporary_tables(self.spark) as store:
-            if payments > self.max_window_rows:
-                arrivals = self._reduce_hot_windows(store(arrivals), store)
+            covered = with_timer_start(arrivals, self.delay, store)
             status = {"due": F.col("fires_at") <= now, "carried": F.col("last") & (window_end > watermark)}
-            timers = self.open_windows.store(self._timers(arrivals).withColumns(status), batch_id)
+            timers = self.open_windows.store(self._timers(covered).withColumns(status), batch_id)
 
         newly_due = timers.where(F.col("due") & ~F.col("was_due")).withColumn("window_end", window_end)
         checked = lookup(newly_due, self._closings(batch, newly_due), "window_end", spread_by="merchant_id")
@@ -87,34 +79,17 @@ class EarlyPaneJob(WindowJob):
             rows = rows.union(previous.where("carried").select(*WINDOW_KEY, set_at, "total", "pane_index", "due"))
         return _one_per_instant(rows)
 
-    def _reduce_hot_windows(self, arrivals: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Leave each window that is too large for one task with a single row per timer."""
-        keyed = arrivals.withColumn("window", F.struct(*WINDOW_KEY))
-        hot = store(keyed.groupBy("window").count().where(F.col("count") > self.max_window_rows))
-        if hot.isEmpty():
-            return arrivals
-        sized = lookup(keyed, hot, "window", spread_by="arrival")
-        covered = with_timer_start(sized.where(F.isnotnull("count")).select(*arrivals.columns), self.delay, store)
-        reduced = _one_per_instant(covered.withColumn("arrival", F.col("timer_start")))
-        return sized.where(F.isnull("count")).select(*arrivals.columns).union(reduced)
-
-    def _timers(self, arrivals: DataFrame) -> DataFrame:
+    def _timers(self, covered: DataFrame) -> DataFrame:
         """One row per timer that is set or still carried in this micro-batch, with the total that it covers."""
         so_far = Window.partitionBy(*WINDOW_KEY).orderBy("arrival")
-        running = arrivals.select(
-            *WINDOW_KEY,
-            "arrival",
-            F.sum("amount").over(so_far).alias("total"),
-            F.max("pane_index").over(so_far).alias("carried_index"),
-            F.max("due").over(so_far).alias("carried_due"),
-        )
-        return last_before_each_timer(running, self.delay).select(
+        timer_no = F.row_number().over(so_far) - 1
+        return _one_per_instant(covered.withColumn("arrival", F.col("timer_start"))).select(
             *WINDOW_KEY,
-            (F.col("carried_index") + F.col("timer_no")).alias("pane_index"),
-            "fires_at",
-            narrow(F.col("total")).alias("total"),
-            (F.col("carried_due") & (F.col("timer_no") == 0)).alias("was_due"),
-            F.isnull("next_arrival").alias("last"),
+            (F.max("pane_index").over(so_far) + timer_no).alias("pane_index"),
+            (F.col("arrival") + self.delay).alias("fires_at"),
+            narrow(F.sum("amount").over(so_far)).alias("total"),
+            F.col("due").alias("was_due"),
+            F.isnull(F.lead("arrival").over(so_far)).alias("last"),
         )
 
     def _closings(self, batch: DataFrame, timers: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paytally.functions.times import DAY, HOUR
 from paytally.operators.skew import MAX_ROWS_PER_TASK
 from paytally.operators.validation import time_column
 from paytally.session import shuffle_partitions
@@ -22,31 +24,44 @@ _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
+@dataclass(frozen=True)
+class Every:
+    """Cuts on a clock: every `seconds`, counted from `offset_seconds` after the epoch. By default daily at noon UTC."""
+
+    seconds: int = DAY
+    offset_seconds: int = 12 * HOUR
+
+    def __post_init__(self) -> None:
+        if self.seconds <= 0:
+            raise ValueError(f"seconds must be positive, got {self.seconds}")
+
+
 class Replay:
     """Cuts a table into consecutive slices, and lands them one at a time in the folder that `stream` reads.
 
     A slice is one micro-batch. Unless their number is given, it grows with the table, which bounds a task's state.
+    That suits jobs whose result is the same for any batches. Replay the others with `by_clock`.
     """
 
     def __init__(
         self,
         table: DataFrame,
         position: Column,
-        slices: int | None,
+        slices: int | Every | None,
         write: Callable[[DataFrame, str], None],
         read: Callable[[str], DataFrame],
     ) -> None:
         self.spark = table.sparkSession
         rows, partitions = table.count(), shuffle_partitions(self.spark)
         slices = slices or max(MIN_SLICES, math.ceil(rows / (partitions * MAX_ROWS_PER_TASK)))
-        # Every state partition costs files in every micro-batch, so a small table gets no more than there are cores.
-        needed = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / slices / MAX_ROWS_PER_TASK))
-        self._partitions = min(partitions, needed)
-
         folder = scratch_folder(self.spark)
         write(_with_slice(table, position, slices), f"{folder}/waiting")
         waiting = find_paths(self.spark, f"{folder}/waiting/slice=*")
         self._waiting = sorted(waiting, key=lambda path: int(path.rpartition("=")[2]))
+
+        # Every state partition costs files in every micro-batch, so a small table gets no more than there are cores.
+        needed = math.ceil(rows / max(len(waiting), 1) / MAX_ROWS_PER_TASK)
+        self._partitions = min(partitions, max(self.spark.sparkContext.defaultParallelism, needed))
         self._inbox = f"{folder}/inbox"
         # An empty file gives even an empty table one micro-batch.
         create_marker(self.spark, f"{self._inbox}/start")
@@ -57,6 +72,11 @@ class Replay:
         """Replay a table in `seq` order."""
         return cls._of_parquet(table, F.col("seq"), slices)
 
+    @classmethod
+    def by_clock(cls, feed: DataFrame, cuts: Every = Every()) -> "Replay":
+        """Replay a feed cut at fixed times of arrival, which depend on neither its size nor the cluster's settings."""
+        return cls._of_parquet(feed, F.unix_seconds("arrival_time"), cuts)
+
     @classmethod
     def by_arrival(cls, payments: DataFrame, slices: int | None = None) -> "Replay":
         """Replay raw payments in order of arrival. Rows with an unusable arrival time may come anywhere."""
@@ -74,7 +94,7 @@ class Replay:
         )
 
     @classmethod
-    def _of_parquet(cls, table: DataFrame, position: Column, slices: int | None) -> "Replay":
+    def _of_parquet(cls, table: DataFrame, position: Column, slices: int | Every | None) -> "Replay":
         return cls(
             table,
             position,
@@ -117,8 +137,10 @@ class Replay:
         return self.run(job)
 
 
-def _with_slice(table: DataFrame, position: Column, slices: int) -> DataFrame:
-    """Add `slice`, which never falls as `position` grows, and divides the rows about evenly."""
+def _with_slice(table: DataFrame, position: Column, slices: int | Every) -> DataFrame:
+    """Add `slice`, which never falls as `position` grows. A number of slices divides the rows about evenly."""
+    if isinstance(slices, Every):
+        return table.withColumn("slice", F.floor((F.zeroifnull(position) - slices.offset_seconds) / slices.seconds))
     placed = table.withColumn("position", F.zeroifnull(position).cast("double"))
     quantiles = [number / slices for number in range(slices)]
     cuts = sorted(set(placed.approxQuantile("position", quantiles, 0.1 / slices))) or [0.0]

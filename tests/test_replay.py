@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paytally.plans.expected import expected_sql
+from paytally.schemas import FEED_PAYMENT
 from paytally.sources.tables import read_table
 from paytally.storage import scratch_folder
 from paytally.streaming import state
@@ -11,9 +12,20 @@ from paytally.streaming.early import EarlyPaneJob
 from paytally.streaming.events import AuditJob, DedupJob
 from paytally.streaming.job import AppendJob
 from paytally.streaming.panes import PaneJob, PaneUpsertJob
-from paytally.streaming.replay import Replay
+from paytally.streaming.replay import Every, Replay
 from paytally.streaming.totals import RawTotalsJob, SelfWatermarkedTotalsJob, SlidingTotalsJob
-from tests.helpers import assert_same_rows, fail_on_call, rows_of, run_ahead, run_sql, sql_rows
+from tests.helpers import (
+    assert_same_rows,
+    delivery,
+    fail_on_call,
+    frame,
+    numbered,
+    rows_of,
+    run_ahead,
+    run_sql,
+    sql_rows,
+    tick,
+)
 
 JOBS = {
     "stream_totals_job": RawTotalsJob,
@@ -60,11 +72,15 @@ def test_a_failure_between_carrying_and_publishing_counts_nothing_twice(spark, o
     assert_same_rows(resumed.toArrow(), run_sql(odd_dir, expected_sql(name)))
 
 
-def test_early_panes_are_the_same_when_hot_windows_are_spread_over_tasks(spark, odd_dir, output):
-    replay = Replay.by_seq(read_table(spark, odd_dir, "payment_feed"))
-    panes = replay.run(EarlyPaneJob(replay.stream, output, max_window_rows=3))
+@pytest.mark.parametrize("partitions, padding", [(1, 0), (3, 50)])
+def test_cuts_on_the_clock_depend_on_neither_partitions_nor_row_count(spark, output, partitions, padding):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    first_minute = [delivery("clock", 900, 0, 1, arrived=1), delivery("kept", 5, 0, 10, arrived=59.999999)]
+    rows = [*first_minute, delivery("dropped", 5, 0, 100, arrived=60), *[tick(0, arrived=61)] * padding]
+    replay = Replay.by_clock(frame(session, numbered(rows), FEED_PAYMENT), Every(60))
 
-    assert_same_rows(panes.toArrow(), run_sql(odd_dir, expected_sql("stream_early_panes")))
+    assert rows_of(replay.run(SelfWatermarkedTotalsJob(replay.stream, output)), "total") == [(1,), (10,)]
 
 
 def test_live_panes_add_early_ones_before_the_others(spark, odd_dir, output):
