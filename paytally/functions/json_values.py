@@ -4,6 +4,7 @@ Spark's JSON reader is lenient: it takes single quotes, ignores whatever follows
 any value as text. These expressions accept only standard JSON, and tell strings from other values.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # How an object, an array, a boolean or a number looks once it has been read as text.
 _NOT_A_STRING = r'\A(?:[{\[]|(?:true|false|"?-?Infinity"?|[-0-9][-+.0-9eE]*+)\z)'
 _DIGITS = r"\A-?[0-9]+\z"
+# Names the list around a text and marks its end. Input that knew it could close the list or open another.
+_TOKEN = f"t{secrets.token_hex(12)}"
 
 
 def parse_enclosed(text: Column, fields: Sequence[str]) -> Column:
@@ -22,14 +25,14 @@ def parse_enclosed(text: Column, fields: Sequence[str]) -> Column:
     The parser reaches the marker in second place only if `text` is one complete value with nothing after it.
     """
     item = ", ".join(f"{name}: STRING" for name in (*fields, "end_of_text"))
-    document = F.concat(F.lit('{"items":['), text, F.lit(',{"end_of_text":"yes"}]}'))
-    return F.from_json(document, f"items ARRAY<STRUCT<{item}>>, unreadable STRING", _STRICT)
+    document = F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f',{{"end_of_text":"{_TOKEN}"}}]}}'))
+    return F.from_json(document, f"{_TOKEN} ARRAY<STRUCT<{item}>>, unreadable STRING", _STRICT)
 
 
 def sole_object(enclosed: Column) -> Column:
     """The fields, each as text, if the enclosed text was exactly one JSON object; else null."""
-    items = enclosed["items"]
-    complete = enclosed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1)["end_of_text"].isNotNull()
+    items = enclosed[_TOKEN]
+    complete = enclosed["unreadable"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["end_of_text"] == _TOKEN)
     return F.when(complete, F.get(items, 0))
 
 

@@ -9,9 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.functions.reuse import reusable
 from paytally.schemas import PAYMENT_KEY
 
 
+@reusable
+def required_seq() -> Column:
+    """The `seq` column, failing the job where it is null: aggregates would skip such a row without a word."""
+    return F.coalesce("seq", F.raise_error("seq is null, so it cannot be told which copy came first")).alias("seq")
+
+
 def first_copies(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY) -> DataFrame:
     """The row with the lowest `seq` of each key, and its number of `copies`.
 
@@ -19,7 +26,7 @@ def first_copies(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY) -> DataFram
     aggregation when the rest have a fixed width. Rows that share a `seq` must be equal.
     """
     payload = [F.min_by(name, "seq").alias(name) for name in rows.columns if name not in (*keys, "seq")]
-    return rows.groupBy(*keys).agg(F.min("seq").alias("seq"), *payload, F.count("*").alias("copies"))
+    return rows.groupBy(*keys).agg(F.min(required_seq()).alias("seq"), *payload, F.count("*").alias("copies"))
 
 
 def flag_duplicates(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY) -> DataFrame:
@@ -27,7 +34,7 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY) -> DataF
 
     The first copies are joined back by `seq` and not by key, so the copies of a key never meet in one task.
     """
-    firsts = rows.groupBy(*keys).agg(F.min("seq").alias("first_seq")).select("first_seq")
+    firsts = rows.groupBy(*keys).agg(F.min(required_seq()).alias("first_seq")).select("first_seq")
     matched = rows.join(firsts, F.col("seq") == F.col("first_seq"), "left")
     return matched.withColumn("duplicate", F.col("first_seq").isNull()).drop("first_seq")
 
@@ -37,3 +44,13 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Column | str = "seq
     payload = F.struct(*(name for name in rows.columns if name not in keys))
     latest = rows.groupBy(*keys).agg(F.max_by(payload, order).alias("latest"))
     return latest.select(*keys, "latest.*").select(*rows.columns)
+
+
+def last_of_each_key(rows: DataFrame, key: str) -> DataFrame:
+    """The row with the highest `seq` of each key. The job fails if a key is repeated and a copy of it has no `seq`."""
+    seq = F.col("seq") if "seq" in rows.columns else F.lit(None).cast("bigint")
+    is_ordered = (F.count("*") == 1) | (F.count("*") == F.count(seq))
+    refusal = F.raise_error(F.concat(F.lit("a key is repeated without a seq to order its rows: "), key))
+    last = F.max_by(F.struct(*(name for name in rows.columns if name != key)), F.zeroifnull(seq))
+    reduced = rows.groupBy(key).agg(F.when(is_ordered, last).otherwise(refusal).alias("last"))
+    return reduced.select(key, "last.*").select(*rows.columns)

@@ -10,13 +10,11 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 
 from paytally.functions.reuse import reusable
 from paytally.functions.times import is_utc_text, to_instant
-from paytally.schemas import CONFIRMED
-
-_TIMES = ("event_time", "arrival_time")
+from paytally.schemas import CONFIRMED, TIME_FIELDS
 
 
 class InvalidInputError(ValueError):
-    """Strict mode met input that would otherwise have been quarantined."""
+    """Input cannot be used as it is, or strict mode met input that would otherwise have been quarantined."""
 
 
 class TimeColumn(NamedTuple):
@@ -71,7 +69,7 @@ def valid_payments(payments: DataFrame, *, strict: bool = False) -> DataFrame:
     if strict:
         refuse_any(invalid_payments(payments))
     valid = payments.where(is_valid(payments))
-    instants = {name: time_column(payments, name).instant for name in _TIMES}
+    instants = {name: time_column(payments, name).instant for name in TIME_FIELDS}
     return valid.withColumns(instants | {"amount": whole_amount()})
 
 
@@ -96,7 +94,7 @@ def _time_column(name: str, data_type: DataType) -> TimeColumn:
 
 
 def _checks_for(payments: DataFrame) -> _Checks:
-    return _checks(*(payments.schema[name].dataType for name in _TIMES))
+    return _checks(*(payments.schema[name].dataType for name in TIME_FIELDS))
 
 
 @reusable

@@ -16,6 +16,7 @@ STORED_TOTAL = f"idempotency_key STRING, {TOTAL}"
 WRITE_ATTEMPT = f"seq BIGINT, {STORED_TOTAL}, attempt INT, operation STRING"
 
 PAYMENT_FIELDS = ("event_id", "merchant_id", "event_time", "arrival_time", "amount", "status")
+TIME_FIELDS = ("event_time", "arrival_time")
 TOTAL_FIELDS = ("merchant_id", "window_start", "window_end", "total")
 
 # An event id names a payment only within its merchant.

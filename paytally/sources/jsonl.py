@@ -3,7 +3,8 @@
 A file is either a plain file, or a folder `file_name=<name>` whose parts, in name order, hold its lines.
 The second form is what `restore_files` writes, so that a very long file is not written by one task.
 Lines are read as text and parsed afterwards, since Spark's JSON reader keeps neither line numbers nor types.
-As everywhere in Spark, plain files whose names begin with `_` or `.` are skipped.
+A plain file whose name begins with `_` or `.` is refused, since Spark would skip it. A byte order mark at the start of
+a file belongs to the file and is ignored. In any other place it belongs to its line, and breaks it.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from paytally.functions.json_values import is_string_or_null, parse_enclosed, so
 from paytally.operators.skew import lookup
 from paytally.operators.validation import first_problem
 from paytally.schemas import PAYMENT_FIELDS
-from paytally.sources.tables import landing_reader
+from paytally.sources.landing import Landing, refuse_hidden_files
 from paytally.storage import materialize
 
 # What a line can be. Invalid and valid lines are both records.
@@ -27,6 +28,7 @@ INVALID = "invalid"
 VALID = "valid"
 
 _PARTS_PREFIX = "file_name="
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TEXT_FIELDS = tuple(name for name in PAYMENT_FIELDS if name != "amount")
 
 
@@ -36,6 +38,7 @@ def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel, so a task knows only the order within its own split. The files are scanned
     just once, since a second scan could be split differently if the cluster had changed size in between.
     """
+    refuse_hidden_files(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
@@ -47,17 +50,38 @@ def read_payment_files(spark: SparkSession, path: str) -> DataFrame:
     return shifted.withColumns(numbers).drop("split", "row_id", "to_line_no", "to_seq")
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, landing: Landing = Landing()) -> DataFrame:
     """`file_name` and `line_text` of the files that land in `folder`."""
-    lines = landing_reader(spark, max_files).text(folder)
+    lines = landing.reader(spark, folder).text(folder)
     return lines.select(_file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line_text"))
 
 
+def stream_payment_files(spark: SparkSession, folder: str, landing: Landing = Landing()) -> DataFrame:
+    """The lines that are not blank of the plain files that land in `folder`, as raw payments with their `problem`.
+
+    `seq` is the file's name and the line's number. A stream can number lines only within a file that it reads whole,
+    so each file must fit into one task.
+    """
+    files = landing.reader(spark, folder).text(folder, wholetext=True)
+    texts = F.split(F.regexp_replace("value", rf"\A{_BYTE_ORDER_MARK}", ""), r"\r\n?|\n")
+    lines = files.select(F.col("_metadata.file_path"), F.posexplode(texts).alias("place", "line_text"))
+    seq = F.struct(_file_name(F.col("file_path")).alias("file_name"), (F.col("place") + 1).alias("line_no"))
+    fields = (F.when(F.col("kind") != BROKEN, F.col(name)).alias(name) for name in PAYMENT_FIELDS)
+    payment = F.struct(seq.alias("seq"), *fields, "line_text", "problem")
+    # A generator drops the blank lines. A filter would be pushed down, and parse each line again for every field.
+    return parse_lines(lines).select(F.inline(F.when(F.col("kind") != BLANK, F.array(payment))))
+
+
 def restore_files(lines: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
-    """Write a table of archived lines back to files in a new `folder`, divided by the columns in `under`."""
+    """Write a table of archived lines back to files in a new `folder`, divided by the columns in `under`.
+
+    A line that starts with a byte order mark gets a space before it, so that no reader takes the mark for the file's.
+    """
+    text = F.col("line_text")
+    guarded = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), text)).otherwise(text).alias("line_text")
     order = (*under, "file_name", "line_no")
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select(*under, "file_name", "line_text").write.partitionBy(*under, "file_name").text(folder)
+    in_order.select(*under, "file_name", guarded).write.partitionBy(*under, "file_name").text(folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

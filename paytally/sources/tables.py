@@ -1,9 +1,11 @@
 """The Parquet tables of a payments data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
 
 from paytally import schemas
+from paytally.operators.validation import InvalidInputError
+from paytally.sources.landing import Landing, refuse_hidden_files
 
 TABLE_SCHEMAS = {
     "payments": schemas.RAW_PAYMENT,
@@ -21,13 +23,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def landing_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader for files that land in a folder, oldest first and at most `max_files` per micro-batch."""
-    # By default Spark silently skips a file that is a week older than the newest one, as a backfilled file may be.
-    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+def read_payment_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet log of payments. Raises `InvalidInputError` if a column is absent or a row has no `seq`."""
+    refuse_hidden_files(spark, path)
+    log, needed = spark.read.parquet(path), ("seq", *schemas.PAYMENT_FIELDS)
+    if absent := [name for name in needed if name not in log.columns]:
+        raise InvalidInputError(f"{path} lacks the columns: {', '.join(absent)}")
+    if not log.where(F.isnull("seq")).isEmpty():
+        raise InvalidInputError(f"{path} has rows in which seq is null, so their order is unknown")
+    return log.select(*needed)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+def stream_parquet(spark: SparkSession, folder: str, schema: str, landing: Landing = Landing()) -> DataFrame:
     """Stream the Parquet files that land in `folder`."""
-    return landing_reader(spark, max_files).schema(schema).parquet(folder)
+    return landing.reader(spark, folder).schema(schema).parquet(folder)

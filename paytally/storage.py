@@ -16,10 +16,23 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, pattern: str) -> JavaObject | None:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern) or [])
+
+
+def find_at_any_depth(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The paths under `folder` whose last part matches a glob pattern."""
+    found = []
+    while _matches(spark, f"{folder}/*"):
+        found += find_paths(spark, f"{folder}/{name_pattern}")
+        folder += "/*"
+    return found
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

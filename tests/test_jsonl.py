@@ -1,14 +1,18 @@
 """Reading JSON Lines files, and the batch job on top of them."""
 
+import os
+
 import pytest
 
 from paytally.jobs.ingest import gate_files, ingest_lines
 from paytally.jobs.summary import summarize_files
 from paytally.operators.validation import InvalidInputError
+from paytally.plans import files
 from paytally.schemas import FILE_LINE
 from paytally.session import session_settings
 from paytally.sinks.commits import CommitTable
-from paytally.sources.jsonl import parse_lines, parse_once, read_payment_files, restore_files
+from paytally.sources.jsonl import parse_lines, parse_once, read_payment_files, restore_files, stream_lines
+from paytally.sources.landing import Landing
 from paytally.sources.tables import read_table
 from tests.helpers import SAMPLE_PAYMENTS, frame, json_line, numbered, payment, rows_of, write_lines
 
@@ -21,6 +25,8 @@ BROKEN_LINES = [
     '{"amount": 1}{"amount": 2}',
     '{"amount": 1}, {"amount": 2}',
     '{"amount": 1}]}',
+    '{"amount": 1},{"end_of_text":"yes"}]} junk',
+    '],"items":[{"amount": 1}',
     '{"amount": 1} and more',
     '{"amount": 1,}',
     '{"event_id": "cut',
@@ -94,17 +100,51 @@ def test_archived_lines_survive_the_trip_through_files(spark, odd_dir, output):
 
 def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(500)]
-    files = [tmp_path / "B.jsonl", tmp_path / "later" / "B.jsonl", tmp_path / "a +1.jsonl"]
-    for file in files:
+    paths = [tmp_path / "B.jsonl", tmp_path / "later" / "B.jsonl", tmp_path / "a +1.jsonl"]
+    for file in paths:
         write_lines(file, texts)
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         lines = read_payment_files(spark, str(tmp_path))
 
-    expected = [(file.name, line_no, text or None) for file in files for line_no, text in enumerate(texts, 1)]
+    expected = [(file.name, line_no, text or None) for file in paths for line_no, text in enumerate(texts, 1)]
     assert rows_of(lines, "seq", "file_name", "line_no", "line_text") == numbered(expected)
 
 
+@pytest.mark.parametrize("name", ["_007", "later/.007", "_batch/007"])
+def test_input_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for harmless in ("a.jsonl", "_SUCCESS", ".b.jsonl.crc", ".c.jsonl.tmp"):
+        write_lines(tmp_path / harmless, ["{}"])
+    stream_lines(spark, str(tmp_path))
+    write_lines(tmp_path / name, ["{}"])
+
+    for read in (read_payment_files, stream_lines):
+        with pytest.raises(InvalidInputError, match=name.removesuffix("/007")):
+            read(spark, str(tmp_path))
+
+
+def test_a_stream_that_forgets_old_files_refuses_to_start_beside_one(spark, tmp_path):
+    write_lines(tmp_path / "old.jsonl", ["{}"])
+    stream_lines(spark, str(tmp_path), Landing(max_age_days=7))
+    os.utime(tmp_path / "old.jsonl", (1_000_000_000, 1_000_000_000))
+
+    with pytest.raises(InvalidInputError, match="old.jsonl"):
+        stream_lines(spark, str(tmp_path), Landing(max_age_days=7))
+
+
+def test_all_file_queries_agree_on_forged_lines_and_byte_order_marks(spark, tmp_path):
+    marked, closed, reopened, sound = (json_line(payment(f"e{amount}", 1, 2, amount)) for amount in (1, 2, 4, 8))
+    # Deliberately corrupted lines, made up for the test.
+    broken = [f"\N{BYTE ORDER MARK}{marked}", closed + ',{"end_of_text":"x"}]} junk', f'],"items":[{reopened}']
+    lines_of(spark, [*broken, sound]).write.parquet(f"{tmp_path}/payment_lines.parquet")
+
+    assert rows_of(files.jsonl_faults(spark, tmp_path), "line_no") == [(1,), (2,), (3,)]
+    assert rows_of(files.jsonl_file_gate(spark, tmp_path), "broken_lines", "valid_records") == [(3, 1)]
+    assert rows_of(files.jsonl_ingest(spark, tmp_path), "amount") == [(8,)]
+    assert rows_of(files.stream_jsonl_ingest(spark, tmp_path), "amount") == [(8,)]
+    assert rows_of(files.payment_summary_job(spark, tmp_path), "total") == [(8,)]
+
+
 def test_ingest_quarantines_broken_lines_with_their_place(spark, output):
     raw = ingest_lines(parse_once(lines_of(spark, ["{}", "", "{cut"])), output)
 

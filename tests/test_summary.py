@@ -106,3 +106,9 @@ def test_a_total_that_fits_is_exact_however_large_its_parts(spark):
     payments = payment_log(spark, [payment("a", 1, 2, LARGEST), payment("b", 1, 2, 5), payment("c", 1, 2, -6)])
 
     assert rows_of(accepted_totals(payments), "total") == [(LARGEST - 1,)]
+
+
+@pytest.mark.parametrize("operator", [accepted_totals, event_audit])
+def test_a_payment_without_a_place_in_the_order_fails_the_job(spark, operator):
+    with pytest.raises(Exception, match="seq is null"):
+        operator(payment_log(spark, SAMPLE_PAYMENTS).replace(1, None, "seq")).collect()
