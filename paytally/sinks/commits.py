@@ -1,8 +1,11 @@
 """Parquet tables that are written once and never changed in place.
 
-Each write goes to a new folder, `<table>/<number>/<random name>`, and counts once Spark has left its
+Each write goes to a new folder, `<table>/_<number>/<random name>`, and counts once Spark has left its
 `_SUCCESS` marker there. So readers never see an interrupted write, a DataFrame keeps reading the rows that it
 was made from, and no job has to delete or overwrite anything. A table has one writer at a time.
+
+The underscore hides the commits from a plain read of the table's folder, which fails instead of adding up versions.
+Each commit's own folder is ordinary Parquet.
 """
 
 import uuid
@@ -36,14 +39,27 @@ class CommitTable:
 
     def commits(self, number: int | None = None) -> list[Commit]:
         """The completed writes in order of their numbers; only those under `number` if it is given."""
-        numbered = "*" if number is None else self._label(number)
-        markers = find_paths(self.spark, f"{self.path}/{numbered}/*/{SUCCESS_MARKER}")
-        return sorted(Commit(int(marker.split("/")[-3]), marker.rpartition("/")[0]) for marker in markers)
+        return self._completed("_*" if number is None else self._label(number))
+
+    def commits_after(self, number: int) -> list[Commit]:
+        """The completed writes with a higher number. The folders of the others are not opened."""
+        if number < 0:
+            return self.commits()
+        label = self._label(number)
+        higher = [f"{label[:place]}[{int(digit) + 1}-9]*" for place, digit in enumerate(label) if digit < "9"]
+        return self._completed(f"{{{','.join(higher)}}}") if higher else []
+
+    def latest(self) -> list[Commit]:
+        """The newest completed write alone, or none. Older folders are not opened."""
+        for folder in reversed(find_paths(self.spark, f"{self.path}/_*")):
+            if completed := self._completed(folder.rpartition("/")[2]):
+                return completed[-1:]
+        return []
 
     def next_number(self) -> int:
         """The number after the last commit. The whole table is listed again only if another writer has taken it."""
         if self._next_number is None or self.commits(self._next_number):
-            self._next_number = max((commit.number + 1 for commit in self.commits()), default=0)
+            self._next_number = max((commit.number + 1 for commit in self.latest()), default=0)
         return self._next_number
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
@@ -71,7 +87,7 @@ class CommitTable:
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest commit."""
-        return self.read(self.commits()[-1:])
+        return self.read(self.latest())
 
     def discard_own_commits(self, keep: int) -> None:
         """Remove all but the last `keep` of the commits that this very object wrote. For working tables only."""
@@ -81,6 +97,10 @@ class CommitTable:
             is_alone = len(find_paths(self.spark, f"{numbered}/*")) == 1
             remove_own_folder(self.spark, numbered if is_alone else path)
 
+    def _completed(self, numbered: str) -> list[Commit]:
+        markers = find_paths(self.spark, f"{self.path}/{numbered}/*/{SUCCESS_MARKER}")
+        return sorted(Commit(int(marker.split("/")[-3][1:]), marker.rpartition("/")[0]) for marker in markers)
+
     @staticmethod
     def _label(number: int) -> str:
-        return f"{number:012d}"
+        return f"_{number:012d}"

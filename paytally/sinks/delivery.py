@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.operators.dedup import latest_rows
+from paytally.operators.dedup import last_of_each_key
 from paytally.operators.results import SINK_KEY, keyed_results, rejected_results
 from paytally.schemas import POST, UPSERT
 from paytally.sinks.commits import CommitTable
@@ -77,8 +77,8 @@ class ResultSink(ABC):
 class UpsertSink(ResultSink):
     """Keeps one row per idempotency key, so retries and revisions converge.
 
-    If a delivery holds a key more than once, it needs a `seq` column, and the highest wins. Between deliveries
-    the later one wins, unless `order_by` names a column that orders the results of all deliveries.
+    If a delivery holds a key more than once, the highest `seq` wins, and without one the delivery fails. Between
+    deliveries the later one wins, unless `order_by` names a column that orders the results of all deliveries.
     """
 
     operation = UPSERT
@@ -91,7 +91,7 @@ class UpsertSink(ResultSink):
         return self.table.read()
 
     def store(self, rows: DataFrame) -> None:
-        self.table.upsert(latest_rows(rows, [SINK_KEY]) if "seq" in rows.columns else rows)
+        self.table.upsert(last_of_each_key(rows, SINK_KEY))
 
     def start_from(self, stored: DataFrame) -> None:
         """Give a new sink its first contents, with a null `seq`. A sink that has been written is left alone."""

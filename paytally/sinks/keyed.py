@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from paytally.operators.dedup import latest_rows
 from paytally.sinks.commits import Commit, CommitTable
 
+MERGE_EVERY = 16
+
 _VERSION = "_version"
+_TIERS = ("changes", "merged_once", "merged_twice", "snapshots")
 
 
 class KeyedTable:
@@ -16,13 +19,24 @@ class KeyedTable:
 
     Newest means written last. With `order_by`, the highest value of that column wins instead, so that even
     an old write that is repeated after a newer one changes nothing.
+
+    Whenever `merge_every` commits have gathered in a tier they are merged into one of the next, and from the last
+    into a snapshot. With 16, a read opens at most 46 commits, and the table is rewritten once in 4,096 upserts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order_by: str | None = None,
+        merge_every: int = MERGE_EVERY,
+    ) -> None:
         self.keys = tuple(keys)
         self.order_by = order_by
-        self._changes = CommitTable(spark, f"{path}/changes")
-        self._snapshots = CommitTable(spark, f"{path}/snapshots")
+        self.merge_every = merge_every
+        self._tiers = [CommitTable(spark, f"{path}/{name}") for name in _TIERS]
+        self._changes = self._tiers[0]
 
     def versions(self) -> list[int]:
         """The numbers of the upserts so far, in order."""
@@ -32,6 +46,7 @@ class KeyedTable:
         """Replace or add the whole row of each key in `rows`, which must hold a key at most once."""
         version = self._changes.next_number() if version is None else version
         self._changes.write_once(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
+        self._merge_full_tiers()
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
@@ -41,19 +56,35 @@ class KeyedTable:
         """The current rows. A condition on the key columns is pushed down to the files."""
         return self._merge(self._current_commits(), key_filter).drop(_VERSION)
 
-    def compact(self) -> None:
-        """Store the current rows as a snapshot, so that later reads skip the upserts before it.
+    def compact(self) -> str:
+        """Store the current rows as a snapshot, and return its folder, which any Parquet reader can open.
 
         It may run while a job is upserting: the snapshot is numbered after the last upsert that it contains.
         """
-        commits = self._current_commits()
-        self._snapshots.write_once(self._merge(commits), commits[-1].number)
+        commits, snapshots = self._current_commits(), self._tiers[-1]
+        snapshots.write_once(self._merge(commits), commits[-1].number)
+        return snapshots.commits(commits[-1].number)[-1].path
 
     def _current_commits(self) -> list[Commit]:
-        """The newest snapshot, if there is one, and the upserts after it."""
-        snapshot = self._snapshots.commits()[-1:]
-        covered = snapshot[0].number if snapshot else -1
-        return snapshot + [commit for commit in self._changes.commits() if commit.number > covered]
+        return [commit for tier in reversed(self._current_tiers()) for commit in tier]
+
+    def _current_tiers(self) -> list[list[Commit]]:
+        """For each tier from the lowest up, the commits that no higher one contains."""
+        current = [self._tiers[-1].latest()]
+        for tier in reversed(self._tiers[:-1]):
+            covered = max((commit.number for higher in current for commit in higher), default=-1)
+            current.insert(0, tier.commits_after(covered))
+        return current
+
+    def _merge_full_tiers(self) -> None:
+        for level, higher in enumerate(self._tiers[1:]):
+            commits = self._current_tiers()[level]
+            if len(commits) < self.merge_every:
+                return
+            if higher is self._tiers[-1]:
+                self.compact()
+            else:
+                higher.write_once(self._merge(commits), commits[-1].number)
 
     def _merge(self, commits: list[Commit], key_filter: Column | None = None) -> DataFrame:
         rows = self._changes.read(commits)

@@ -1,6 +1,9 @@
 """The payments behind the totals, in one folder per event date."""
 
+import uuid
 from datetime import date
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +12,13 @@ from paytally.functions.times import utc_date
 from paytally.operators.audit import accepted_payments
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.sinks.commits import SUCCESS_MARKER
-from paytally.storage import create_marker, find_paths
+from paytally.storage import create_marker, find_paths, move_folder
 
 LEDGER_ENTRY = (
     "merchant_id STRING, event_id STRING, seq BIGINT, event_date DATE, event_time TIMESTAMP, "
     "amount BIGINT, revision BOOLEAN"
 )
+_READY_MARKER = "_READY"
 
 
 def ledger_entries(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -31,7 +35,12 @@ def ledger_entries(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -
 
 
 class Ledger:
-    """Entries stored under `event_date=<date>/version=<n>`. A date's newest completed version is its content."""
+    """An ordinary Parquet table with a folder `event_date=<date>` for each date.
+
+    New dates are written under `_staged` and renamed into place, and the folders that they replace are kept under
+    `_superseded`. Plain readers skip both, so they never see a date twice, though they can miss one while it is
+    being swapped. `read` is right even then, and the next write completes a swap that was interrupted.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -39,37 +48,44 @@ class Ledger:
 
     def write(self, entries: DataFrame) -> None:
         """Replace the dates that occur in `entries`, and leave the others alone."""
-        self._complete(self._write_version(entries))
+        self._publish(self._stage(entries))
 
     def rewrite_date(self, entries: DataFrame, day: date) -> None:
         """Replace one date by its share of `entries`, which may be empty."""
-        version = self._write_version(entries.where(F.col("event_date") == F.lit(day.isoformat()).cast("date")))
-        create_marker(self.spark, f"{self.path}/event_date={day.isoformat()}/version={version}/{SUCCESS_MARKER}")
+        staged = self._stage(entries.where(F.col("event_date") == F.lit(day.isoformat()).cast("date")))
+        create_marker(self.spark, f"{staged}/event_date={day.isoformat()}/{SUCCESS_MARKER}")
+        self._publish(staged)
 
     def read(self) -> DataFrame:
         """The current entries. A filter on `event_date` skips the other dates' folders."""
-        markers = find_paths(self.spark, f"{self.path}/event_date=*/version=*/{SUCCESS_MARKER}")
-        completed = sorted((marker.rpartition("/")[0] for marker in markers), key=_version_of)
-        newest = {folder.rpartition("/")[0]: folder for folder in completed}
-        empty = self.spark.createDataFrame([], LEDGER_ENTRY)
-        if not newest:
-            return empty
-        reader = self.spark.read.schema(LEDGER_ENTRY).option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*empty.columns)
-
-    def _write_version(self, entries: DataFrame) -> int:
-        """Write under a number that no earlier write has used, not even an interrupted one."""
-        used = find_paths(self.spark, f"{self.path}/event_date=*/version=*")
-        version = max(map(_version_of, used), default=-1) + 1
+        in_place = find_paths(self.spark, f"{self.path}/event_date=*")
+        newest = {basename(folder): folder for folder in (*in_place, *self._ready_dates())}
+        entries = self.spark.createDataFrame([], LEDGER_ENTRY).limit(0)
+        for parent, folders in groupby(sorted(newest.values()), dirname):
+            reader = self.spark.read.schema(LEDGER_ENTRY).option("basePath", parent)
+            entries = entries.unionByName(reader.parquet(*folders))
+        return entries
+
+    def _stage(self, entries: DataFrame) -> str:
+        self._swap_ready_dates()
+        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
         # Ranges avoid one small file per task and date, and still split a busy date over many tasks.
-        balanced = entries.repartitionByRange("event_date", "seq").withColumn("version", F.lit(version))
-        balanced.write.mode("append").partitionBy("event_date", "version").parquet(self.path)
-        return version
-
-    def _complete(self, version: int) -> None:
-        for folder in find_paths(self.spark, f"{self.path}/event_date=*/version={version}"):
-            create_marker(self.spark, f"{folder}/{SUCCESS_MARKER}")
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+        entries.repartitionByRange("event_date", "seq").write.partitionBy("event_date").parquet(staged)
+        return staged
+
+    def _publish(self, staged: str) -> None:
+        create_marker(self.spark, f"{staged}/{_READY_MARKER}")
+        self._swap_ready_dates()
+
+    def _ready_dates(self) -> list[str]:
+        """The dates of a completed write that are not in place yet."""
+        ready = set(map(dirname, find_paths(self.spark, f"{self.path}/_staged/*/{_READY_MARKER}")))
+        staged = find_paths(self.spark, f"{self.path}/_staged/*/event_date=*")
+        return [folder for folder in staged if dirname(folder) in ready]
+
+    def _swap_ready_dates(self) -> None:
+        for folder in self._ready_dates():
+            write_id, name = folder.split("/")[-2:]
+            if find_paths(self.spark, f"{self.path}/{name}"):
+                move_folder(self.spark, f"{self.path}/{name}", f"{self.path}/_superseded/{write_id}/{name}")
+            move_folder(self.spark, folder, f"{self.path}/{name}")

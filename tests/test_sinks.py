@@ -5,13 +5,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paytally import accepted_totals
 from paytally.schemas import TOTAL, WINDOW_RESULT
+from paytally.sinks import ledger as ledger_module
 from paytally.sinks.commits import CommitTable
 from paytally.sinks.delivery import AppendSink, UpsertSink
 from paytally.sinks.export import export_ordered
+from paytally.sinks.keyed import KeyedTable
 from paytally.sinks.ledger import Ledger, ledger_entries
 from paytally.sources.tables import read_table
 from tests.helpers import bound, fail_on_call, frame, numbered, payment, payment_log, rows_of
@@ -50,6 +53,17 @@ def test_the_last_write_wins_even_if_it_is_smaller_or_null(spark, output):
     assert rows_of(sink.read(), "total") == [(None,)]
 
 
+def test_a_key_that_is_repeated_without_an_order_is_refused(spark, output):
+    sink, twice = UpsertSink(spark, output), results(spark, 30, 60)
+    sink.send(results(spark, 10).withColumn("seq", F.lit(None).cast("bigint")), attempts=1)
+
+    for unordered in (twice.drop("seq"), twice.withColumn("seq", F.nullif("seq", F.lit(2)))):
+        with pytest.raises(Exception, match="repeated without a seq"):
+            sink.send(unordered, attempts=1)
+
+    assert rows_of(sink.read(), "total") == [(10,)]
+
+
 def test_writers_may_take_turns(spark, output):
     first, second = UpsertSink(spark, output), UpsertSink(spark, output)
     for total, writer in enumerate([first, second, first]):
@@ -106,7 +120,7 @@ def test_a_failed_attempt_is_logged_and_made_good_by_the_next(spark, output, mon
 
 def test_an_interrupted_write_is_never_read(spark, output):
     CommitTable(spark, output).write(results(spark, 1), 0)
-    pq.write_table(results(spark, 2).toArrow(), _new_folder(output, "000000000001/interrupted") / "part-0.parquet")
+    pq.write_table(results(spark, 2).toArrow(), _new_folder(output, "_000000000001/interrupted") / "part-0.parquet")
 
     table = CommitTable(spark, output)
     assert rows_of(table.read_latest(), "total") == [(1,)]
@@ -117,7 +131,7 @@ def test_an_interrupted_write_is_never_read(spark, output):
 
 def test_only_a_runs_own_commits_are_ever_discarded(spark, output):
     CommitTable(spark, output).write(results(spark, 0))
-    left_behind = _new_folder(output, "000000000001/interrupted")
+    left_behind = _new_folder(output, "_000000000001/interrupted")
     table = CommitTable(spark, output)
     for total in (1, 2, 3):
         table.write(results(spark, total))
@@ -141,6 +155,25 @@ def test_compaction_keeps_the_rows_and_shortens_later_reads(spark, output):
     assert superseded.isdisjoint(sink.read().inputFiles())
 
 
+def test_the_commits_that_a_read_opens_do_not_grow_with_the_upserts(spark, output):
+    table, opened = KeyedTable(spark, output, ["key"], merge_every=2), []
+    for number in range(17):
+        table.upsert(frame(spark, [(number % 11, number)], "key BIGINT, value BIGINT"))
+        opened.append(len({Path(file).parent for file in table.read().inputFiles()}))
+
+    assert max(opened) == 4
+    assert rows_of(KeyedTable(spark, output, ["key"]).read(), "value") == [(number,) for number in range(6, 17)]
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_a_plain_read_of_a_versioned_table_fails_instead_of_doubling_it(spark, output, recursive):
+    for _ in range(2):
+        CommitTable(spark, output).write(results(spark, 1))
+
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(output, recursiveFileLookup=recursive)
+
+
 def test_an_upsert_that_lands_during_compaction_is_kept(spark, output, monkeypatch):
     writer, compactor, read = UpsertSink(spark, output), UpsertSink(spark, output), CommitTable.read
     writer.send(results(spark, 1), attempts=1)
@@ -171,6 +204,21 @@ def test_one_date_of_the_ledger_is_rewritten_alone(spark, output):
     assert set(Path(output, "event_date=2026-07-24").rglob("*")) == first_day_files
 
 
+def test_an_interrupted_rewrite_doubles_nothing_and_is_completed_by_the_next(spark, output, monkeypatch):
+    entries = ledger_entries(payment_log(spark, [payment("a", 1, 2, 10), payment("b", DAY, DAY, 20)]))
+    ledger = Ledger(spark, output)
+    ledger.write(entries)
+    fail_on_call(monkeypatch, ledger_module, "move_folder", number=2)
+    with pytest.raises(OSError):
+        ledger.rewrite_date(entries.withColumn("amount", F.col("amount") + 1), date(2026, 7, 25))
+
+    assert rows_of(ledger.read(), "amount") == [(10,), (21,)]
+    assert rows_of(spark.read.parquet(output), "amount") == [(10,)]
+    ledger.rewrite_date(entries, date(2026, 7, 24))
+    for recursive in (False, True):
+        assert rows_of(spark.read.parquet(output, recursiveFileLookup=recursive), "amount") == [(10,), (21,)]
+
+
 def test_exported_files_are_in_one_overall_order(spark, odd_dir, output):
     exported = export_ordered(accepted_totals(read_table(spark, odd_dir, "payments")), output, files=5)
 
