@@ -4,13 +4,17 @@ A row's fate depends on its own `source_watermark` and not on the micro-batch th
 the outcome is the same for any batch size, after any restart, and on a captured table.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions.reuse import reusable
+from paytally.functions.times import start_of
 from paytally.operators.timing import with_window
-from paytally.operators.validation import is_confirmed, is_valid, valid_payments
+from paytally.operators.validation import is_confirmed, is_valid, time_column, whole_amount
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
+from paytally.schemas import TIME_FIELDS
 
 # On a stream an id is remembered per window, because state for all time would grow without bound.
 STREAM_PAYMENT_KEY = ("merchant_id", "window_start", "event_id")
@@ -29,17 +33,15 @@ def flagged_feed(feed: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> Data
 
 
 def with_arrival_watermark(payments: DataFrame) -> DataFrame:
-    """Make a feed of the valid ones among raw payments that come in order of arrival, ties by `seq`.
+    """Make a feed of raw payments that come in order of arrival, ties by `seq`.
 
     The watermark stands just before each row's arrival, so a row expires exactly when it arrives after its
-    deadline, and no sender's clock can make another row late.
+    deadline, and no sender's clock can make another row late. An invalid row loses its times and does not move it.
     """
-    return valid_payments(payments).withColumns(
-        {
-            "seq": F.struct("arrival_time", "seq"),
-            "source_watermark": F.timestamp_micros(F.unix_micros("arrival_time") - 1),
-        }
-    )
+    instants = {name: F.when(F.col("valid"), time_column(payments, name).instant) for name in TIME_FIELDS}
+    typed = payments.withColumn("valid", is_valid(payments)).withColumns(instants | {"amount": whole_amount()})
+    watermark = F.coalesce(F.timestamp_micros(F.unix_micros("arrival_time") - 1), start_of(date.min))
+    return typed.withColumns({"seq": F.struct("arrival_time", "seq"), "source_watermark": watermark})
 
 
 @reusable

@@ -13,15 +13,18 @@ STARTUP_SETTINGS = {
     # A micro-batch needs more generated classes than the default cache holds, and would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Remembered event ids grow with traffic, so they are kept off the heap.
+# Remembered event ids grow with traffic, so they are kept off the heap.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **STATE_DEFAULTS,
+}
 
 _settings_lock = threading.RLock()
 
@@ -29,12 +32,16 @@ _settings_lock = threading.RLock()
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `settings`, and with the SQL defaults wherever neither they nor the deployment say otherwise."""
     spark = SparkSession.builder.appName("paytally").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in left_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

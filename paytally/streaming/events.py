@@ -16,6 +16,7 @@ from paytally.sinks.commits import CommitTable
 from paytally.sources.jsonl import VALID, parse_lines
 from paytally.streaming.job import PolicyJob, StreamJob, cached
 from paytally.streaming.state import first_seen
+from paytally.streaming.windows import WatermarkLog
 
 
 class _FirstSeenJob(PolicyJob):
@@ -30,7 +31,7 @@ class _FirstSeenJob(PolicyJob):
         """The job's update-mode stream."""
 
     @abstractmethod
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What one micro-batch of that stream adds to the table."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -44,7 +45,7 @@ class _FirstSeenJob(PolicyJob):
             # The rows are stored already, but the state store advances only if the batch is computed.
             batch.count()
         else:
-            self.table.write(self._rows_of(batch), batch_id)
+            self.table.write(self._rows_of(batch, batch_id), batch_id)
 
 
 class DedupJob(_FirstSeenJob):
@@ -55,28 +56,39 @@ class DedupJob(_FirstSeenJob):
     def _updates(self) -> DataFrame:
         return first_seen(self.source, self.policy, self._PAYLOAD)
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return with_text_start(batch.where(F.col("seq").isNotNull()).select("seq", *STREAM_PAYMENT_KEY, *self._PAYLOAD))
 
 
 class AuditJob(_FirstSeenJob):
     """Record for every valid payment whether it was counted and why.
 
-    Unlike in the batch audit, too late comes before duplicate: an expired window's ids have been forgotten.
+    Unlike in the batch audit, too late comes before duplicate: an expired window's ids have been forgotten. A row
+    whose file landed after later ones had expired its window is too late as well.
     """
 
+    def __init__(self, feed: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
+        super().__init__(feed, output, policy)
+        self.watermarks = WatermarkLog(self.spark, f"{output}/watermarks")
+
     def _updates(self) -> DataFrame:
         events = flagged_feed(self.source, self.policy).where("valid").select(
-            "seq", *PAYMENT_KEY, "delay_seconds", "confirmed", "late", "expired"
+            "seq", *STREAM_PAYMENT_KEY, "delay_seconds", "confirmed", "late", "expired"
         )
-        firsts = first_seen(self.source, self.policy).select("seq", F.lit(True).alias("first")).dropna()
+        firsts = first_seen(self.source, self.policy).select("seq", "watermark", F.lit(True).alias("first"))
         return events.unionByName(firsts, allowMissingColumns=True)
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if (watermark := batch.agg(F.max("watermark")).first()[0]) is not None:
+                self.watermarks.advance(batch_id, watermark)
+            self.table.write_once(self._rows_of(batch, batch_id), batch_id)
+
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # An event meets its first-copy mark by `seq`, so a group here holds at most two rows.
-        marked = batch.withColumn("first", F.max("first").over(Window.partitionBy("seq")))
+        marked = batch.dropna(subset="seq").withColumn("first", F.max("first").over(Window.partitionBy("seq")))
         reason = (
-            F.when(F.col("expired"), TOO_LATE)
+            F.when(F.col("expired") | self.watermarks.had_expired(batch_id, self.policy), TOO_LATE)
             .when(F.col("first").isNull(), DUPLICATE)
             .when(F.col("confirmed"), ACCEPTED)
             .otherwise(NOT_CONFIRMED)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
-from paytally.session import session_settings
+from paytally.session import STATE_DEFAULTS, left_unset, session_settings
 from paytally.storage import pin_settings
 
 # The wall-clock interval between micro-batches, and so between provisional totals.
@@ -34,7 +34,7 @@ class StreamJob(ABC):
         self.source = source
         self.output = output
         # SQL settings for this job's queries alone.
-        self.settings: dict[str, str] = {}
+        self.settings = left_unset(self.spark, STATE_DEFAULTS)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -84,22 +84,20 @@ class PolicyJob(StreamJob):
 
 
 class AppendJob(StreamJob):
-    """Append a stream's rows exactly once to the Parquet table `<output>/table`."""
+    """Append a stream's rows exactly once to the Parquet table `<output>/table`.
+
+    This is Spark's own file sink, whose manifest hides the files of failed and repeated micro-batches.
+    """
 
     emits_on_expiry = True
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"table": append_to(self.source, f"{self.output}/table")}
+        return {"table": self.source.writeStream.format("parquet").option("path", f"{self.output}/table")}
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.source.schema).parquet(f"{self.output}/table")
 
 
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Spark's own file sink, whose manifest hides the files of failed and repeated micro-batches."""
-    return rows.writeStream.outputMode("append").format("parquet").option("path", path)
-
-
 @contextmanager
 def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Stop all `queries` when the block ends, also when one of them fails."""

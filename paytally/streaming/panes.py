@@ -16,7 +16,6 @@ from paytally.operators.totals import as_results
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 from paytally.sinks.commits import CommitTable
-from paytally.streaming.state import first_seen
 from paytally.streaming.totals import FeedTotalsJob
 from paytally.streaming.windows import WindowJob, grew
 
@@ -82,7 +81,7 @@ class PaneJob(WindowJob):
         )
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
-        payments = batch.where("counted").drop("counted", "watermark")
+        payments = self._in_remembered_windows(batch.where("counted"), batch_id).drop("counted", "watermark")
         fires_early = _is_open(self.policy, watermark) & F.lit(self.early)
         additions = payments.groupBy(*WINDOW_KEY).agg(*_pane_sums(), fires_early.cast("bigint").alias("early_panes"))
         windows = self._accumulate(additions, self.policy.deadline(), batch_id, watermark)
@@ -124,16 +123,14 @@ class PaneJob(WindowJob):
 class PaneUpsertJob(FeedTotalsJob):
     """Deduplicate a feed and upsert each window's newest pane, with its `timing` and its number of `late_panes`."""
 
+    _PAYLOAD = ("amount", "confirmed", "late")
+
     def finish(self) -> None:
         self._close_all_windows()
 
-    def _updates(self) -> DataFrame:
-        return first_seen(self.source, self.policy, ("amount", "confirmed", "late"))
-
-    def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
-        additions = batch.where("confirmed").groupBy(*WINDOW_KEY).agg(*_pane_sums())
+    def _changed_windows(self, payments: DataFrame, batch_id: int, watermark: int) -> DataFrame:
+        additions = payments.groupBy(*WINDOW_KEY).agg(*_pane_sums())
         windows = self._accumulate(additions, self.policy.deadline(), batch_id, watermark)
         timing = F.when(F.col("late_panes") > 0, LATE).when(_is_open(self.policy, watermark), EARLY).otherwise(ON_TIME)
         fired = windows.where(grew("on_time_events") | _closes_now(self.policy) | grew("late_panes"))
-        panes = fired.select(*WINDOW_KEY, "total", timing.alias("timing"), "late_panes")
-        self.sink.send(as_results(panes, self.policy), attempts=1, delivery=batch_id)
+        return fired.select(*WINDOW_KEY, "total", timing.alias("timing"), "late_panes")

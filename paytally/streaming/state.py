@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_sum
-from paytally.functions.times import seconds_between, to_utc_text
+from paytally.functions.times import DAY, plus_seconds, seconds_between, to_utc_text
+from paytally.operators.dedup import required_seq
 from paytally.operators.feed import STREAM_PAYMENT_KEY, flagged_feed
 from paytally.operators.timing import typed_payments
 from paytally.operators.totals import as_results, with_text_start
@@ -19,10 +20,13 @@ from paytally.operators.validation import is_confirmed
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import CONFIRMED, PENDING, REJECTED, WINDOW_KEY
 
+# Spark's watermark starts at the epoch, so it is shown all times this much later. That puts the year 1 after 1970.
+_CLOCK_LEAD_SECONDS = 2_000 * 365 * DAY
+
 
 def with_clock(stream: DataFrame, column: str) -> DataFrame:
-    """Make Spark's watermark the greatest value of `column` so far, over all rows of `stream`."""
-    clocked = stream.withColumn("clock", F.col(column)).withWatermark("clock", "0 seconds")
+    """Make Spark's watermark follow the greatest value of `column` so far, over all rows of `stream`."""
+    clocked = stream.withColumn("clock", plus_seconds(column, _CLOCK_LEAD_SECONDS)).withWatermark("clock", "0 seconds")
     # Spark moves no filter across an observation, so rows that are dropped later still advance the clock.
     return clocked.observe("clock", F.count("*").alias("rows"))
 
@@ -33,9 +37,7 @@ def group_until(clocked: DataFrame, keys: Sequence[str], expires_at: Column) ->
     Spark expires state by the column that bears the watermark's metadata. Handing that metadata on lets one
     column drive the watermark while another is compared with it.
     """
-    # Spark's watermark starts at the epoch, and would discard anything that expires before it.
-    earliest = F.timestamp_millis(F.lit(1))
-    expiring = clocked.withColumn("expires_at", F.when(expires_at < earliest, earliest).otherwise(expires_at))
+    expiring = clocked.withColumn("expires_at", plus_seconds(expires_at, _CLOCK_LEAD_SECONDS))
     marked = expiring.withMetadata("expires_at", clocked.schema["clock"].metadata).drop("clock")
     return marked.groupBy(*keys, "expires_at")
 
@@ -60,7 +62,7 @@ def first_seen(feed: DataFrame, policy: WindowPolicy, columns: Sequence[str] = (
     # The current timestamp is fixed for a micro-batch, also when it is run again after a failure.
     rows = _clocked_feed(feed, policy).withColumns(keys | {"batch_time": F.current_timestamp()})
     ids = group_until(rows, STREAM_PAYMENT_KEY, policy.deadline()).agg(
-        F.min(F.struct("seq", *columns)).alias("first"),
+        F.min(F.struct(required_seq(), *columns)).alias("first"),
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         F.unix_micros(F.max("source_watermark")).alias("watermark"),
     )

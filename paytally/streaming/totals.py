@@ -6,17 +6,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paytally.functions.money import exact_sum
 from paytally.functions.times import plus_seconds
-from paytally.operators.feed import with_arrival_watermark
+from paytally.operators.audit import TOO_LATE
+from paytally.operators.feed import flagged_feed, with_arrival_watermark
 from paytally.operators.totals import as_results
-from paytally.operators.validation import invalid_payments
+from paytally.operators.validation import first_problem
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
+from paytally.sinks.commits import CommitTable
 from paytally.sinks.delivery import UpsertSink
 from paytally.sinks.keyed import KeyedTable
 from paytally.storage import pin_settings
-from paytally.streaming.job import PolicyJob, StreamJob, append_to
+from paytally.streaming.job import PolicyJob, StreamJob
 from paytally.streaming.state import first_seen, self_watermarked_totals
-from paytally.streaming.windows import WindowJob, grew
+from paytally.streaming.windows import FINAL_BATCH, WindowJob, grew
+
+OUT_OF_ORDER = "out_of_order"
 
 
 def _count_and_sum(payments: DataFrame) -> DataFrame:
@@ -26,28 +30,51 @@ def _count_and_sum(payments: DataFrame) -> DataFrame:
 class FeedTotalsJob(WindowJob):
     """Validate a feed, deduplicate it per window, and upsert the whole total of every window that changes.
 
-    The sink and its write log are at `output`, and invalid rows go to `<output>/quarantine`.
+    The sink and its write log are at `output`. Invalid rows go to the `quarantine` with their problem. Valid rows that
+    are refused go to the `dead_letters` with a reason: `too_late` if they came after their deadline, and
+    `out_of_order` if they were in time but their file landed after later ones had expired their window.
     """
 
+    _PAYLOAD = ("amount", "confirmed")
+
     def __init__(self, source: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
         super().__init__(source, output, policy)
         self.sink = UpsertSink(self.spark, output)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return super().writers() | {"quarantine": append_to(invalid_payments(self.source), f"{self.output}/quarantine")}
+        self.quarantine = CommitTable(self.spark, f"{output}/quarantine")
+        self.dead_letters = CommitTable(self.spark, f"{output}/dead_letters")
 
     def read(self) -> DataFrame:
         return self.sink.read()
 
+    def _as_feed(self, rows: DataFrame) -> DataFrame:
+        """Rows of the source with typed times and a `source_watermark`."""
+        return rows
+
     def _updates(self) -> DataFrame:
-        return first_seen(self.source, self.policy, ("amount", "confirmed"))
+        """The first copies, and beside them every row as `delivered`: Spark's state drops some rows unseen."""
+        problem = F.col("problem") if "problem" in self.source.columns else first_problem(self.source)
+        fields = self.source.drop("problem").columns
+        delivered = self._as_feed(self.source.withColumn("delivered", F.struct(*fields, problem.alias("problem"))))
+        return first_seen(self._as_feed(self.source), self.policy, self._PAYLOAD).unionByName(
+            flagged_feed(delivered, self.policy).select("delivered", "window_start", "expired"),
+            allowMissingColumns=True,
+        )
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
-        additions = _count_and_sum(batch.where("confirmed"))
-        windows = self._accumulate(additions, self.policy.deadline(), batch_id, watermark)
-        changed = windows.where(grew("event_count")).select(*WINDOW_KEY, "total")
+        forgotten = self.watermarks.had_expired(batch_id, self.policy)
+        reason = F.when(F.col("expired"), TOO_LATE).when(forgotten, OUT_OF_ORDER).alias("reason")
+        rows = batch.where(F.isnotnull("delivered")).select("delivered.*", reason)
+        if batch_id != FINAL_BATCH:
+            self.quarantine.write_once(rows.where("problem IS NOT NULL").drop("reason"), batch_id)
+            self.dead_letters.write_once(rows.where("problem IS NULL AND reason IS NOT NULL").drop("problem"), batch_id)
+        changed = self._changed_windows(batch.where(F.col("confirmed") & ~forgotten), batch_id, watermark)
         self.sink.send(as_results(changed, self.policy), attempts=1, delivery=batch_id)
 
+    def _changed_windows(self, payments: DataFrame, batch_id: int, watermark: int) -> DataFrame:
+        """Add the micro-batch's counted payments to their windows, and return the results to publish."""
+        windows = self._accumulate(_count_and_sum(payments), self.policy.deadline(), batch_id, watermark)
+        return windows.where(grew("event_count")).select(*WINDOW_KEY, "total")
+
 
 class RawTotalsJob(FeedTotalsJob):
     """The same job for raw payments that carry no watermark but come in order of arrival.
@@ -55,8 +82,8 @@ class RawTotalsJob(FeedTotalsJob):
     As in the batch summary, a payment is too late by its own arrival time.
     """
 
-    def _updates(self) -> DataFrame:
-        return first_seen(with_arrival_watermark(self.source), self.policy, ("amount", "confirmed"))
+    def _as_feed(self, rows: DataFrame) -> DataFrame:
+        return with_arrival_watermark(rows)
 
 
 class SlidingTotalsJob(WindowJob):
@@ -80,7 +107,8 @@ class SlidingTotalsJob(WindowJob):
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
         offsets = F.lit(list(range(0, self.span.window_seconds, self.policy.window_seconds)))
-        in_spans = batch.where("confirmed").withColumn("offset", F.explode(offsets))
+        payments = self._in_remembered_windows(batch.where("confirmed"), batch_id)
+        in_spans = payments.withColumn("offset", F.explode(offsets))
         additions = _count_and_sum(in_spans.withColumn("window_start", plus_seconds("window_start", -F.col("offset"))))
         spans = self._accumulate(additions, self.span.deadline(), batch_id, watermark)
         changed = spans.where(grew("event_count")).select(

@@ -15,6 +15,7 @@ from paytally.functions.money import exact_add
 from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import WINDOW_KEY
 from paytally.sinks.commits import CommitTable
+from paytally.storage import create_marker, find_paths, remove_own_folder
 from paytally.streaming.job import PolicyJob, cached
 
 # Watermarks, in microseconds, before and after every valid time.
@@ -49,12 +50,44 @@ class CarriedTable:
         return self._snapshots.read_latest()
 
 
+class WatermarkLog:
+    """How far the watermark had come after each micro-batch, kept in the names of empty files.
+
+    It never falls, not even when a file lands out of order and brings older watermarks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self._own_markers: list[str] = []
+
+    def before(self, batch_id: int) -> int:
+        """The highest watermark of the earlier micro-batches."""
+        marks = (map(int, path.rpartition("/")[2].split("=")) for path in find_paths(self._spark, f"{self._path}/*=*"))
+        return max((watermark for number, watermark in marks if number < batch_id), default=START_OF_TIME)
+
+    def advance(self, batch_id: int, watermark: int) -> int:
+        """Record a micro-batch's watermark and return the highest so far. This run keeps its last two records."""
+        watermark = max(watermark, self.before(batch_id))
+        marker = f"{self._path}/{batch_id}={watermark}"
+        if not find_paths(self._spark, marker):
+            create_marker(self._spark, marker)
+            self._own_markers.append(marker)
+        if len(self._own_markers) > 2:
+            remove_own_folder(self._spark, self._own_markers.pop(0))
+        return watermark
+
+    def had_expired(self, batch_id: int, policy: WindowPolicy) -> Column:
+        """Whether a row's window had expired before `batch_id`, so that its ids and its total are forgotten."""
+        return F.unix_micros(policy.deadline()) <= self.before(batch_id)
+
+
 class WindowJob(PolicyJob):
     """A job that keeps something for each open window, in `<output>/open_windows`."""
 
     def __init__(self, source: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
         super().__init__(source, output, policy)
         self.open_windows = CarriedTable(self.spark, f"{output}/open_windows")
+        self.watermarks = WatermarkLog(self.spark, f"{output}/watermarks")
 
     @abstractmethod
     def _updates(self) -> DataFrame:
@@ -71,7 +104,7 @@ class WindowJob(PolicyJob):
         with cached(batch):
             watermark = batch.agg(F.max("watermark")).first()[0]
             if watermark is not None:
-                self._advance(batch, batch_id, watermark)
+                self._advance(batch, batch_id, self.watermarks.advance(batch_id, watermark))
             elif batch_id == 0:
                 # Even without input, the first batch creates the output tables.
                 self._advance(batch, batch_id, START_OF_TIME)
@@ -80,6 +113,10 @@ class WindowJob(PolicyJob):
         no_rows = self.spark.createDataFrame([], self._updates().schema).limit(0)
         self._advance(no_rows, FINAL_BATCH, END_OF_TIME)
 
+    def _in_remembered_windows(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Leave out the rows that landed after their window was forgotten. They would start its total anew."""
+        return rows.where(~self.watermarks.had_expired(batch_id, self.policy))
+
     def _accumulate(self, additions: DataFrame, expires_at: Column, batch_id: int, watermark: int) -> DataFrame:
         """Add per-window sums to those carried so far, and release the windows that had expired before this batch.
 

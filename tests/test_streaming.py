@@ -16,7 +16,7 @@ from paytally.sources.jsonl import stream_lines
 from paytally.sources.tables import stream_parquet
 from paytally.streaming import state
 from paytally.streaming.early import EarlyPaneJob
-from paytally.streaming.events import DedupJob, IngestJob
+from paytally.streaming.events import AuditJob, DedupJob, IngestJob
 from paytally.streaming.job import AppendJob, stopping
 from paytally.streaming.panes import PaneJob, PaneUpsertJob
 from paytally.streaming.totals import RawTotalsJob, ResultUpsertJob, SelfWatermarkedTotalsJob
@@ -177,7 +177,7 @@ def test_the_newest_pane_wins_in_the_sink(inbox, output):
         assert rows_of(job.read(), "total", "timing", "late_panes") == [stored]
 
     assert rows_of(job.sink.write_log.read(), "timing") == [("EARLY",), ("LATE",), ("ON_TIME",)]
-    assert rows_of(job.spark.read.parquet(f"{output}/quarantine"), "problem") == [("no_event_id",)]
+    assert rows_of(job.quarantine.read(), "problem") == [("no_event_id",)]
 
 
 def test_the_raw_job_matches_the_batch_summary_after_a_failed_write(session, tmp_path, output, monkeypatch):
@@ -197,6 +197,61 @@ def test_the_raw_job_matches_the_batch_summary_after_a_failed_write(session, tmp
     assert rows_of(job.sink.write_log.read().where("total = 6"), "attempt") == [(1,), (2,)]
 
 
+def test_the_raw_job_records_every_payment_that_it_refuses(session, tmp_path, output):
+    inbox = Inbox(session, tmp_path / "raw", RAW_PAYMENT)
+    job = RawTotalsJob(inbox.stream, output)
+
+    inbox.feed(job, payment("counted", 5, 6, 1), payment("ahead", 7_200, 7_200, 2))
+    inbox.feed(job, payment("overtaken", 10, 11, 4), payment("slow", 10, 181, 8))
+    inbox.feed(job, payment(None, 10, 11, 16))
+
+    assert rows_of(job.read(), "total") == [(1,), (2,)]
+    assert rows_of(job.dead_letters.read(), "amount", "reason") == [(4, "out_of_order"), (8, "too_late")]
+    assert rows_of(job.quarantine.read(), "amount") == [(16,)]
+
+
+def test_a_file_that_lands_out_of_order_is_a_dead_letter_and_no_duplicate(inbox, output):
+    totals, audit = PaneUpsertJob(inbox.stream, f"{output}/totals"), AuditJob(inbox.stream, f"{output}/audit")
+    steps = [
+        [delivery("counted", 5, 0, 1), tick(180)],
+        [delivery("overtaken", 6, 1, 2), delivery("next-window", 60, 1, 4), delivery("expired", 7, 180, 8)],
+    ]
+    for rows in steps:
+        inbox.feed(totals, *rows)
+        audit.drain()
+
+    assert rows_of(totals.read(), "total", "timing") == [(1, "ON_TIME"), (4, "ON_TIME")]
+    assert rows_of(totals.dead_letters.read(), "amount", "reason") == [(2, "out_of_order"), (8, "too_late")]
+    assert dict(rows_of(audit.read(), "seq", "reason")) == {1: "accepted", 3: "too_late", 4: "accepted", 5: "too_late"}
+
+
+def test_state_is_kept_in_rocksdb_unless_the_deployment_chose_a_store(session, inbox, output):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(provider)
+    query = inbox.feed(DedupJob(inbox.stream, output), delivery("a", 5, 0, 1))
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+
+    session.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    assert provider not in DedupJob(inbox.stream, output).settings
+
+
+@pytest.mark.parametrize(
+    "operator, rest_of_row",
+    [
+        (state.final_totals, (bound(EPOCH - 540), 10)),
+        (state.cleared_state, (at(EPOCH - 420), 2, 1)),
+        (state.pending_timeouts, ("b", 3, 20)),
+    ],
+)
+def test_windows_expire_on_a_feed_that_lies_wholly_before_1970(inbox, output, operator, rest_of_row):
+    start, job = EPOCH - 600, AppendJob(operator(inbox.stream), output)
+    copy, pending = delivery("a", start, start, 10), delivery("b", start, start, 20, "PENDING")
+
+    inbox.feed(job, copy, copy, pending, delivery("held", start + 60, start + 180, 40))
+
+    assert rows_of(job.read()) == [("m-a", "1969-12-31T23:50:00+00:00", *rest_of_row)]
+
+
 def test_streamed_results_converge_after_an_unacknowledged_write(session, tmp_path, output, monkeypatch):
     inbox = Inbox(session, tmp_path / "results", WINDOW_RESULT)
     failing = ResultUpsertJob(inbox.stream, output)
