@@ -1,12 +1,15 @@
 """Keep totals up to date from successive loads, such as daily files or a standby collector's backfill."""
 
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_add, exact_sum
-from paytally.functions.times import utc_date
+from paytally.functions.times import DAY, floor_to, utc_date
 from paytally.operators.audit import claims
 from paytally.operators.totals import as_results
 from paytally.operators.validation import valid_payments
@@ -14,8 +17,11 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY, WINDOW_KEY
 from paytally.sinks.commits import Commit, CommitTable
 from paytally.sinks.keyed import KeyedTable
-from paytally.storage import find_paths, pin_settings, scratch_folder
+from paytally.storage import find_paths, pin_settings, scratch_folder, temporary_tables
 
+# Eight bytes each, so this bounds a broadcast at about 32 MB of keys.
+HASHES_AT_ONCE = 4_000_000
+_MAX_DAY_RANGES = 32
 # Daily loads are numbered by their days since the earliest valid date, so no number is negative.
 _FIRST_DATE = "0001-01-01"
 
@@ -24,8 +30,8 @@ class IncrementalTotals:
     """Stored totals, and the ids that each load was the first to claim.
 
     A load is applied in two commits: first its new ids with their accepted amounts, then the totals that those
-    change. Earlier loads' events are never read again, and a run that stopped between the two commits is
-    completed by the next.
+    change. Earlier loads' events are never read again, and their ids are scanned but not shuffled. A run that
+    stopped between the two commits is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
@@ -63,25 +69,57 @@ class IncrementalTotals:
         return as_results(self.totals.read().select(*WINDOW_KEY, "total", "load_no"), self.policy)
 
     def _claim_ids(self, payments: DataFrame, load_no: int, earlier: list[Commit]) -> None:
-        fresh = claims(payments, self.policy).select(*PAYMENT_KEY, "window_start", "accepted_amount")
-        if earlier:
-            fresh = fresh.join(self.seen.read(earlier), list(PAYMENT_KEY), "left_anti")
-        self.seen.write(fresh, load_no)
+        fresh = claims(payments, self.policy).select(
+            F.xxhash64(*PAYMENT_KEY).alias("id_hash"), *PAYMENT_KEY, "window_start", "accepted_amount"
+        )
+        with temporary_tables(payments.sparkSession) as store:
+            if earlier:
+                fresh = store(fresh)
+                known = with_hashes_of(self.seen.read(earlier), fresh, store)
+                fresh = fresh.join(known, list(PAYMENT_KEY), "left_anti")
+            self.seen.write(fresh.sortWithinPartitions("id_hash"), load_no)
 
     def _settle(self, load: Commit) -> None:
         accepted = self.seen.read([load]).where(F.col("accepted_amount").isNotNull())
         added = accepted.groupBy(*WINDOW_KEY).agg(exact_sum("accepted_amount").alias("added_amount"))
-        earliest = accepted.agg(F.min(F.unix_micros("window_start"))).first()[0] if self.totals.versions() else None
-        if earliest is None:
-            added = added.withColumn("previous_total", F.lit(None).cast("bigint"))
+        if self.totals.versions():
+            previous = self.totals.read(_on_days_of(accepted)).withColumn("previous_total", F.col("total"))
+            added = added.join(previous.select(*WINDOW_KEY, "previous_total"), list(WINDOW_KEY), "left")
         else:
-            recent = self.totals.read(F.col("window_start") >= F.timestamp_micros(F.lit(earliest)))
-            previous = recent.select(*WINDOW_KEY, F.col("total").alias("previous_total"))
-            added = added.join(previous, list(WINDOW_KEY), "left")
+            added = added.withColumn("previous_total", F.lit(None).cast("bigint"))
         changed = {"total": exact_add("previous_total", "added_amount"), "load_no": F.lit(load.number).cast("bigint")}
         self.totals.upsert(added.withColumns(changed), version=load.number)
 
 
+def with_hashes_of(
+    history: DataFrame, load: DataFrame, store: Callable[[DataFrame], DataFrame], hashes_at_once: int = HASHES_AT_ONCE
+) -> DataFrame:
+    """The ids in `history` whose `id_hash` occurs in the stored `load`, found without shuffling the history.
+
+    The load's hashes are broadcast one range at a time, in as many ranges as keep each to about `hashes_at_once`.
+    The history's files are sorted by hash, so each range reads only its own part of them.
+    """
+    ranges = load.count() // hashes_at_once + 1
+    found = []
+    for low, end in pairwise(-(2**63) + 2**64 * number // ranges for number in range(ranges + 1)):
+        in_range = F.col("id_hash").between(low, end - 1)
+        hashes = F.broadcast(load.where(in_range).select("id_hash"))
+        found.append(store(history.where(in_range).join(hashes, "id_hash", "left_semi").select(*PAYMENT_KEY)))
+    return reduce(lambda ids, more: ids.union(more), found)
+
+
+def _on_days_of(rows: DataFrame) -> Column:
+    """A few ranges of `window_start` that cover every day on which `rows` have a window, and skip the longest gaps."""
+    days = sorted(day for (day,) in rows.select(F.unix_seconds(floor_to("window_start", DAY))).distinct().collect())
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1]
+    ends = sorted([*days[:1], *(day for gap in gaps for day in gap), *days[-1:]])
+    ranges = (
+        f"window_start >= timestamp_seconds({first}) AND window_start < timestamp_seconds({last + DAY})"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def apply_daily_loads(payments: DataFrame, folder: str, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Apply `payments`, which must hold whole days, as one load per UTC date of arrival, in date order.
 

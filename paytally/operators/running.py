@@ -86,8 +86,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **r
     within_part = Window.partitionBy(*keys, "_part").orderBy(*order)
     local = parted.withColumns({name: result.over(within_part, result.value) for name, result in results.items()})
     if cuts:
-        same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*keys, "_part")]
-        local = local.join(F.broadcast(_across_parts(parted, keys, results)), same_part, "left")
+        local = local.withColumn("_digest", F.when(F.col("_hot"), _digest(keys)))
+        local = local.join(F.broadcast(_across_parts(parted, keys, results)), ["_digest", "_part"], "left")
     else:
         local = local.withColumns({f"_across_{name}": F.lit(None) for name in results})
     complete = (result.complete(F.col(name), F.col(f"_across_{name}")).alias(name) for name, result in results.items())
@@ -126,6 +126,12 @@ def _sql_list(values: Iterable[int]) -> str:
     return ", ".join(f"{value}L" for value in values)
 
 
+def _digest(keys: Sequence[str]) -> Column:
+    """128 bits that stand for a group in the broadcast, where its keys could be of any length."""
+    parts = *keys, *map(F.isnull, keys)
+    return F.struct(*(F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)))
+
+
 def _across_parts(parted: DataFrame, keys: Sequence[str], results: dict[str, Running]) -> DataFrame:
     """The results over the subtotals of each hot group's parts: at most two rows per cut."""
     subtotals = (
@@ -135,6 +141,7 @@ def _across_parts(parted: DataFrame, keys: Sequence[str], results: dict[str, Run
     )
     across_parts = Window.partitionBy(*keys).orderBy("_part")
     return subtotals.select(
-        *(F.col(name).alias(f"_of_{name}") for name in (*keys, "_part")),
+        _digest(keys).alias("_digest"),
+        "_part",
         *(result.over(across_parts, name).alias(f"_across_{name}") for name, result in results.items()),
     )

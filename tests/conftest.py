@@ -9,12 +9,13 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC and with ANSI mode off, since results must not depend on either."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.ansi.enabled": "false",
@@ -29,6 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A week of sample traffic."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
