@@ -6,7 +6,17 @@ from paytally.cli import main
 from paytally.schemas import FEED_PAYMENT
 from paytally.sinks.commits import CommitTable
 from paytally.sinks.delivery import UpsertSink
-from tests.helpers import SAMPLE_PAYMENTS, delivery, frame, json_line, numbered, payment_log, rows_of, write_lines
+from tests.helpers import (
+    SAMPLE_PAYMENTS,
+    delivery,
+    frame,
+    json_line,
+    numbered,
+    payment,
+    payment_log,
+    rows_of,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -21,6 +31,7 @@ def log_dir(spark, tmp_path) -> str:
         ("summarize in out --window-seconds 0", "window_seconds must be positive"),
         ("stream-panes in out --lateness-seconds -1", "lateness_seconds must not be negative"),
         ("publish in out --attempts 0", "attempts must be positive"),
+        ("stream-ingest in out --max-files 0", "max_files must be positive"),
         ("stream-totals in in/out", "must lie outside the source"),
         ("query no_such_query data", "invalid choice"),
     ],
@@ -48,10 +59,37 @@ def test_summarize_passes_its_settings_on(spark, tmp_path, output, capsys):
 
 
 @pytest.mark.parametrize("command", ["publish --attempts 1", "stream-totals --drain"])
-def test_batch_and_stream_fill_a_sink_alike(spark, log_dir, output, command):
+def test_batch_and_stream_fill_a_sink_alike(spark, log_dir, output, command, capsys):
     assert main([*command.split(), log_dir, output, "--lateness-seconds", "180"]) == 0
 
-    assert rows_of(UpsertSink(spark, output).read(), "total") == [(90_000,), (110_000,), (170_000,), (200_000,)]
+    printed_folder = capsys.readouterr().out.split()[-1]
+    for totals in (UpsertSink(spark, output).read(), spark.read.parquet(printed_folder)):
+        assert rows_of(totals, "total") == [(90_000,), (110_000,), (170_000,), (200_000,)]
+
+
+@pytest.mark.parametrize("command", ["publish", "correct", "load", "ledger"])
+def test_a_log_without_an_order_is_refused(spark, tmp_path, output, command, capsys):
+    log = payment_log(spark, SAMPLE_PAYMENTS)
+    for name, unordered in {"absent": log.drop("seq"), "null": log.replace(5, None, "seq")}.items():
+        unordered.write.parquet(str(tmp_path / name))
+
+        assert main([command, str(tmp_path / name), output]) == 1
+        assert "seq" in capsys.readouterr().err
+    assert not (tmp_path / "output").exists()
+
+
+def test_totals_are_streamed_from_json_lines_across_a_restart(spark, tmp_path, output):
+    # These two arrive at the same instant, so only their order in the file keeps the second from counting.
+    tied = [payment("tied", 1, 2, 7, "PENDING"), payment("tied", 1, 2, 7)]
+    lines = [*map(json_line, tied + SAMPLE_PAYMENTS), "", "{cut"]
+    for name, landed in (("1.jsonl", lines[:6]), ("2.jsonl", lines[6:])):
+        write_lines(tmp_path / "landing" / name, landed)
+        assert main(["stream-totals", str(tmp_path / "landing"), output, "--format", "jsonl", "--drain"]) == 0
+
+    assert rows_of(UpsertSink(spark, output).read(), "total") == [(80_000,), (90_000,), (170_000,), (200_000,)]
+    quarantine, dead_letters = (CommitTable(spark, f"{output}/{name}") for name in ("quarantine", "dead_letters"))
+    assert rows_of(quarantine.read(), "seq.*", "line_text", "problem") == [("2.jsonl", 7, "{cut", "broken_line")]
+    assert rows_of(dead_letters.read(), "event_id", "reason") == [("p-007", "too_late")]
 
 
 def test_loading_the_same_payments_twice_changes_nothing(log_dir, output, capsys):
@@ -64,7 +102,7 @@ def test_a_ledger_date_can_be_rewritten_under_another_lateness(log_dir, output,
     assert main(["ledger", log_dir, output]) == 0
     assert main(["ledger", log_dir, output, "--date", "2026-07-24", "--lateness-seconds", "180"]) == 0
 
-    assert capsys.readouterr().out.splitlines() == ["ledger: 5 rows", "ledger: 6 rows"]
+    assert capsys.readouterr().out.splitlines() == [f"ledger: {rows} rows in {output}" for rows in (5, 6)]
 
 
 def test_finishing_a_stream_closes_its_open_windows(spark, tmp_path, output):
