@@ -1,4 +1,7 @@
-"""Small builders and comparisons for the tests. All payments in the tests are made up."""
+"""Small builders and comparisons for the tests. All payments in the tests are made up.
+
+`SAMPLE_PAYMENTS` are the nine of the worked example that opens FIXTURES.md.
+"""
 
 import json
 from collections import Counter
