@@ -34,7 +34,7 @@ _SYMBOL = "[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
 _NO_LETTER = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
 # Control characters other than white space, and the character that stands for undecodable bytes.
-_BROKEN = r"[\x00-\x08\x0E-\x1F\x7F�]"
+_BROKEN = r"[\x00-\x08\x0E-\x1F\x7F\x{FFFD}]"
 _POSITION_BITS = 31
 
 
