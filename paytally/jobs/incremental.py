@@ -1,6 +1,5 @@
 """Keep totals up to date from successive loads, such as daily files or a standby collector's backfill."""
 
-from collections.abc import Callable
 from dataclasses import asdict
 from functools import reduce
 from itertools import pairwise
@@ -17,7 +16,7 @@ from paytally.policy import DEFAULT_POLICY, WindowPolicy
 from paytally.schemas import PAYMENT_KEY, WINDOW_KEY
 from paytally.sinks.commits import Commit, CommitTable
 from paytally.sinks.keyed import KeyedTable
-from paytally.storage import find_paths, pin_settings, scratch_folder, temporary_tables
+from paytally.storage import Store, find_paths, pin_settings, scratch_folder, temporary_tables
 
 # Eight bytes each, so this bounds a broadcast at about 32 MB of keys.
 HASHES_AT_ONCE = 4_000_000
@@ -92,7 +91,7 @@ class IncrementalTotals:
 
 
 def with_hashes_of(
-    history: DataFrame, load: DataFrame, store: Callable[[DataFrame], DataFrame], hashes_at_once: int = HASHES_AT_ONCE
+    history: DataFrame, load: DataFrame, store: Store, hashes_at_once: int = HASHES_AT_ONCE
 ) -> DataFrame:
     """The ids in `history` whose `id_hash` occurs in the stored `load`, found without shuffling the history.
 

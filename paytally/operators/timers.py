@@ -4,17 +4,16 @@ A window's first arrival sets a timer that fires `delay` later, and the first ar
 the next. Arrivals and delays are in microseconds, and the input has one row per window and `arrival`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally.operators.running import max_before, min_before, with_running
 from paytally.operators.skew import lookup
 from paytally.schemas import WINDOW_KEY
+from paytally.storage import Store
 
 
-def with_timer_start(arrivals: DataFrame, delay: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def with_timer_start(arrivals: DataFrame, delay: int, store: Store) -> DataFrame:
     """Add `timer_start`, the arrival that set the timer which covers the row, for windows of any size.
 
     Each timer depends on the one before, which no window function can express. So every arrival points to the first

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Computes rows once into shared storage and reads them back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in Hadoop's form."""
@@ -112,7 +115,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A `materialize` whose tables last only for the block, so that a job that runs for months leaves none behind."""
     folder = _unused_path(_scratch_root(spark))
     try:
