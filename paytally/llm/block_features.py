@@ -18,8 +18,8 @@ REGION_WORDS = {
     "form": "form login newsletter search signup subscribe",
     "sidebar": "aside complementary popular recommended related share sharing side sidebar social tags trending widget",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
-    "header": "head header masthead top topbar",
+    "footer": "colophon contentinfo copyright foot footer legal",
+    "header": "head header masthead topbar",
     "content": "article body content entry main post story text",
 }
 # The regions that have an element of their own.
@@ -37,6 +37,8 @@ REGION_TAGS = {
     "nav": "menu",
     "select": "form",
 }
+# The regions that an article's own text can lie in.
+ARTICLE_REGIONS = frozenset(("content", "header"))
 # How a block stands to the one before it: in the same container, in one just above, below or beside it, or elsewhere.
 TOGETHER, NEAR, APART = STEP_KINDS = range(3)
 
@@ -66,12 +68,22 @@ class Ancestry(NamedTuple):
 
 
 def ancestries(page: Page) -> dict[Element, Ancestry]:
-    """The ancestry of every element, each derived from that of its parent."""
-    root = page.elements[0]
+    """The ancestry of every element, each derived from that of its parent.
+
+    A frame around the headline or around the whole page is often named for something that it merely contains, as in
+    `has-sidebar`, so its names cannot make it a region beside the article.
+    """
+    root, frames = page.elements[0], set()
+    if (headline := _headline(page)) is not None:
+        frames = _elements_above(page.blocks[headline])
+    elif len(page.blocks) > 1:
+        frames = _elements_above(page.blocks[0]) & _elements_above(page.blocks[-1])
     known = {root: Ancestry(frozenset(), frozenset(), (), (), root)}
     for element in page.elements[1:]:
         above = known[element.parent]
         region, words = _naming(element.tag, element.attributes)
+        if element in frames and region not in ARTICLE_REGIONS:
+            region, words = REGION_TAGS.get(element.tag), ()
         known[element] = Ancestry(
             above.tags | {"custom" if "-" in element.tag else element.tag},
             above.regions | {region} if region else above.regions,
@@ -88,12 +100,12 @@ def describe_blocks(page: Page) -> Chain:
     above = [known[block.element] for block in page.blocks]
     prose: Counter[Element] = Counter()
     for block, ancestry in zip(page.blocks, above):
-        prose[ancestry.container] += len(block.text) * (1 - block.link_share)
+        if ancestry.regions <= ARTICLE_REGIONS:
+            prose[ancestry.container] += len(block.text) * (1 - block.link_share)
     all_prose, fullest = prose.total() or 1, max(prose, key=prose.get, default=None)
 
-    headlines = [place for place, ancestry in enumerate(above) if "h1" in ancestry.tags]
-    headline = min(headlines, key=lambda place: page.blocks[place].link_share, default=None)
-    under_headline = _descendants(page, above[headline].container) if headlines else set()
+    headline = _headline(page)
+    under_headline = set() if headline is None else _descendants(page, above[headline].container)
     under_fullest = _descendants(page, fullest)
 
     features = []
@@ -124,7 +136,7 @@ def _ancestor_features(
         f"tag:{own_tag}",
         f"container:{container_tag}",
         f"regions:{'>'.join(innermost_regions)}",
-        f"aside:{bool(regions - {'content', 'header'})}:{'content' in regions}",
+        f"aside:{bool(regions - ARTICLE_REGIONS)}:{'content' in regions}",
         *(f"under:{tag}" for tag in sorted(tags)),
         *(f"region:{region}" for region in sorted(regions)),
         *(f"name:{word}" for word in name_words),
@@ -151,6 +163,21 @@ def _naming(tag: str, attributes: str) -> tuple[str | None, tuple[str, ...]]:
     return region, tuple(dict.fromkeys(words))[:_MAX_NAME_WORDS]
 
 
+def _headline(page: Page) -> int | None:
+    """The place of the top heading with the most text outside links. A site's name is mostly short, or a link."""
+    blocks = page.blocks
+    headings = (place for place, block in enumerate(blocks) if block.element.tag == "h1")
+    return max(headings, key=lambda place: len(blocks[place].text) * (1 - blocks[place].link_share), default=None)
+
+
+def _elements_above(block: Block) -> set[Element]:
+    found, element = set(), block.element
+    while element is not None:
+        found.add(element)
+        element = element.parent
+    return found
+
+
 def _descendants(page: Page, top: Element | None) -> set[Element | None]:
     found = {top}
     for element in page.elements[1:]:

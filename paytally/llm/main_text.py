@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytally.llm.block_features import STEP_KINDS, ancestries, describe_blocks
+from paytally.llm.block_features import ARTICLE_REGIONS, STEP_KINDS, ancestries, describe_blocks
 from paytally.llm.crf import Chain, RandomField
 from paytally.llm.documents import valid_text
 from paytally.llm.html_blocks import read_page
@@ -83,10 +83,9 @@ def main_text_of(html: str, extractor: RandomField) -> str:
 
 
 def _draw(pages: DataFrame, count: int) -> DataFrame:
-    """The `count` distinct rows with the lowest hashes. Only hashes are ranked, so that no other page is shuffled."""
-    hashed = pages.withColumn("draw", F.xxhash64(*pages.columns))
-    lowest = hashed.select("draw").distinct().orderBy("draw").limit(count)
-    return hashed.join(F.broadcast(lowest), "draw").dropDuplicates(["draw"]).drop("draw")
+    """Up to `count` distinct rows, by hash. The scan lets about twice as many through, and only those are shuffled."""
+    draw = F.xxhash64(*pages.columns)
+    return pages.where(F.pmod(draw, pages.count() + 1) < 2 * count).distinct().orderBy(draw).limit(count)
 
 
 def _marked_up_article(html: str) -> str | None:
@@ -96,7 +95,7 @@ def _marked_up_article(html: str) -> str | None:
     inside = [
         block
         for block in page.blocks
-        if "article" in known[block.element].tags and known[block.element].regions <= {"content", "header"}
+        if "article" in known[block.element].tags and known[block.element].regions <= ARTICLE_REGIONS
     ]
     articles = sum(element.tag == "article" for element in page.elements)
     if articles == 1 and any(block.element.tag == "h1" for block in inside):

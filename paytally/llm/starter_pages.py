@@ -85,10 +85,11 @@ class _PageWriter:
         return self._main(paragraph_tag, self._prose(8))
 
     def _main(self, tag: str, text: str) -> str:
+        text = f"© {text}" if self._chance(0.03) else text
         self.main_blocks.append(text)
-        first, _, rest = text.partition(" ")
-        if len(rest) > 2 * len(first) and self._chance(0.2):
-            text = f"<a>{first}</a> {rest}"
+        if self._chance(0.25):
+            linked = self._random.randint(1, 40)
+            text = f"<a>{text[:linked]}</a>{text[linked:]}"
         return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
