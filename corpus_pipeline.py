@@ -2,18 +2,24 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns they were given, whatever those are named. A stage given no rows returns none.
+
+Run it with `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.line_dedup import drop_repeated_lines
 from paytally.llm.mixing import cyclic_weights, plan_mix
 from paytally.llm.near_dedup import drop_near_duplicates
-from paytally.llm.packing import pack_documents
+from paytally.llm.packing import assemble_sequences, pack_documents
 from paytally.llm.quality import keep_passing
 from paytally.llm.queries import SOURCE_WEIGHTS, word_vocabulary
-from paytally.storage import materialize
+from paytally.session import build_session
+from paytally.sinks.commits import CommitTable
+from paytally.storage import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +71,33 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents` in `sf_dir`. Each result is stored as Parquet in shared space and reread."""
-    rows = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    return run_stages(spark, sf_dir, scratch_folder(spark))
+
+
+def run_stages(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Like `run`, with each stage's table under `output`. Stages that an earlier run completed there are skipped."""
+    rows = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        table = CommitTable(spark, f"{output}/{name}")
+        rows = table.read_latest() if table.latest() else table.write(stage(spark, rows, data_dir))
     return rows
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> str:
+    """Run the stages, join the pieces into padded sequences, and return the Parquet folder that holds those."""
+    sequences = CommitTable(spark, f"{output}/sequences")
+    sequences.write_once(assemble_sequences(run_stages(spark, data_dir, output)), 0)
+    return sequences.latest()[0].path
+
+
+def main() -> None:
+    """Read the two folders from the command line, and print where the sequences are."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; give the same one again to resume a run")
+    args = parser.parse_args()
+    print(f"sequences: {write_sequences(build_session(), args.data_dir, args.output)}")
+
+
+if __name__ == "__main__":
+    main()
