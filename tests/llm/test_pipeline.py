@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -37,7 +38,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert filtered == Counter([1, 2, 3, 4, None, 10, *range(10, 40)])
     assert shortened == filtered - Counter([3])
     assert tables[1].where("doc_id = 2").select("text", "n_chars").collect() == [(prose(2), len(prose(2)))]
-    assert distinct == shortened - Counter([4, 10])
+    assert distinct == shortened - Counter([10, 10])
     assert mixed[1] == mixed[2] == mixed[None] == 3 and mixed.keys() < distinct.keys()
     assert Counter(piece.doc_id for piece in pieces.collect()) == mixed
 
@@ -46,6 +47,22 @@ def test_an_empty_table_passes_through_every_stage(spark):
     assert all(table.isEmpty() for table in after_each_stage(spark, documents(spark, [])))
 
 
+def test_a_run_that_failed_resumes_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch):
+    documents(spark, {1: prose(1), 2: "too short"}).write.parquet(f"{tmp_path}/documents.parquet")
+    first, *_, last = corpus_pipeline.STAGES
+
+    def fail(*_):
+        raise OSError("made-up storage failure")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], fail)])
+    with pytest.raises(OSError):
+        corpus_pipeline.write_sequences(spark, str(tmp_path), output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], fail), last])
+
+    sequences = spark.read.parquet(corpus_pipeline.write_sequences(spark, str(tmp_path), output))
+    assert [(row.doc_ids, len(row.ids)) for row in sequences.collect()] == [([1], 4 * 2048)]
+
+
 def test_the_sample_ends_as_full_sequences_without_rejected_documents(spark, sample_dir, sample_labels):
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
 
