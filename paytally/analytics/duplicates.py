@@ -11,7 +11,7 @@ from paytally.operators.audit import NOT_CONFIRMED, TOO_LATE
 from paytally.operators.components import connected_components
 from paytally.operators.dedup import first_copies
 from paytally.operators.feed import STREAM_PAYMENT_KEY
-from paytally.operators.running import group_max, group_min, min_before, with_running
+from paytally.operators.running import min_before, with_running
 from paytally.operators.skew import with_group_aggregates
 from paytally.operators.sweeps import smallest_covering, sums_per_setting, with_each_setting
 from paytally.operators.timing import flagged_payments, typed_payments
@@ -25,20 +25,21 @@ RETRY_HORIZONS = (0, 1, 10, 30, 60, 120, 180, 600, 3_600, 86_400)
 
 
 def conflicting_duplicates(payments: DataFrame) -> DataFrame:
-    """The payments whose copies disagree in event time, amount or status. Null counts as a value.
-
-    Three distinct counts shuffle each row four times, so they are taken only for the ids that do conflict.
-    """
+    """The payments whose copies disagree in event time, amount or status. Null counts as a value."""
     compared = {"distinct_times": "event_time", "distinct_amounts": "amount", "distinct_statuses": "status"}
-    content = F.struct(*compared.values())
-    copies = materialize(valid_payments(payments).select(*PAYMENT_KEY, "seq", *compared.values()))
-    ranged = with_running(copies, PAYMENT_KEY, ["seq"], least=group_min(content), greatest=group_max(content))
+    variants = valid_payments(payments).groupBy(*PAYMENT_KEY, *compared.values()).agg(
+        F.count("*").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
     distinct_counts = (
         (F.count_distinct(field) + F.max(F.isnull(field)).cast("int")).alias(name) for name, field in compared.items()
     )
-    return ranged.where(F.col("least") < F.col("greatest")).groupBy(*PAYMENT_KEY).agg(
-        F.count("*").alias("copies"), *distinct_counts, F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    ids = variants.groupBy(*PAYMENT_KEY).agg(
+        F.sum("copies").alias("copies"),
+        *distinct_counts,
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
     )
+    return ids.where(F.greatest(*compared) > 1)
 
 
 def masked_confirmations(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -63,16 +63,6 @@ def group_sum(value: Column | str) -> Running:
     return replace(sum_before(value), whole_group=True)
 
 
-def group_min(value: Column | str) -> Running:
-    """The minimum over all rows of the group."""
-    return replace(min_before(value), whole_group=True)
-
-
-def group_max(value: Column | str) -> Running:
-    """The maximum over all rows of the group."""
-    return replace(max_before(value), whole_group=True)
-
-
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **results: Running) -> DataFrame:
     """Add a column for each of `results`, computed per group of `keys` in ascending `order`.
 
