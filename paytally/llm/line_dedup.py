@@ -69,7 +69,8 @@ def _with_runs(docs: DataFrame, long_run: LongRun, *carried: Column) -> DataFram
     hashed = materialize(docs.select(document_key(), _hashed_lines().alias("lines")).dropDuplicates(["key"]))
     seeds = _shared_positions(_fingerprints(hashed, long_run))
     runs = _merged(_later_matches(_extended(hashed.join(seeds, "key"), long_run)))
-    rows = docs.select(document_key(), *carried).join(materialize(runs), "key", "left")
+    # The runs grow with the corpus and are never broadcast. Hashing them per partition saves sorting the texts.
+    rows = docs.select(document_key(), *carried).join(materialize(runs).hint("shuffle_hash"), "key", "left")
     return rows.withColumn("removed_runs", F.coalesce("removed_runs", F.array()))
 
 
