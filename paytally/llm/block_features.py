@@ -105,8 +105,8 @@ def describe_blocks(page: Page) -> Chain:
     all_prose, fullest = prose.total() or 1, max(prose, key=prose.get, default=None)
 
     headline = _headline(page)
-    under_headline = set() if headline is None else _descendants(page, above[headline].container)
-    under_fullest = _descendants(page, fullest)
+    headed = None if headline is None else above[headline].container
+    under_headline, under_fullest = _descendants(page, headed), _descendants(page, fullest)
 
     features = []
     for place, (block, ancestry) in enumerate(zip(page.blocks, above)):
@@ -116,6 +116,7 @@ def describe_blocks(page: Page) -> Chain:
             f"headline:{side}",
             f"headline:{side}:{container in under_headline}:{container in under_fullest}",
             f"fullest:{container is fullest}",
+            f"headed:{container is headed}:{container is fullest}",
             f"prose:{bisect(_SHARE_STEPS, prose[container] / all_prose)}",
         )
         tags = block.element.tag, container.tag
@@ -166,7 +167,7 @@ def _naming(tag: str, attributes: str) -> tuple[str | None, tuple[str, ...]]:
 def _headline(page: Page) -> int | None:
     """The place of the top heading with the most text outside links. A site's name is mostly short, or a link."""
     blocks = page.blocks
-    headings = (place for place, block in enumerate(blocks) if block.element.tag == "h1")
+    headings = (place for place, block in enumerate(blocks) if block.element.tag == "h1" and block.link_share < 1)
     return max(headings, key=lambda place: len(blocks[place].text) * (1 - blocks[place].link_share), default=None)
 
 

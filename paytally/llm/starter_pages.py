@@ -36,7 +36,9 @@ class _PageWriter:
 
     def _flowing_layout(self) -> str:
         top = self._some(0.5, self._notice, self._header, self._menu, self._advert, self._sidebar)
-        middle = self._some(0.15, self._menu, self._advert) + self._region("content", self._article_body())
+        article = self._article_body()
+        article = f"<main>{article}</main>" if self._chance(0.15) else self._region("content", article)
+        middle = self._some(0.15, self._menu, self._advert) + article
         middle += self._some(0.3, self._advert, self._sidebar, self._comments, self._form)
         if self._chance(0.4):
             middle = f"<main>{middle}</main>" if self._chance(self._semantic) else self._box(middle)
@@ -49,12 +51,12 @@ class _PageWriter:
         return body
 
     def _article_body(self) -> str:
-        headline = self._main("h1", self._words(2, 12)) if self._chance(0.85) else ""
+        headline = self._main("h1" if self._chance(0.85) else "h2", self._words(2, 12)) if self._chance(0.9) else ""
         if headline and self._chance(0.15):
             headline = self._region("header", headline)
         paragraph_tag = self._random.choices(("p", "div", "br"), (8, 1, 1))[0]
         count = self._random.choice((1, 1, 2, 3, 5, 8, 14))
-        parts = self._main(paragraph_tag, self._prose(6))
+        parts = self._main(paragraph_tag, self._prose(6) if self._chance(0.8) else self._words(1, 6) + ".")
         parts += "".join(self._article_part(paragraph_tag) for _ in range(count - 1))
         if self._chance(0.3):
             parts = self._named("content", parts)
