@@ -1,6 +1,7 @@
 """Run Arrow and NumPy code in Spark tasks, on pieces of bounded size."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -104,7 +105,7 @@ def _supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark)}/{_PACKAGE.name}-source.zip"
+    path = f"{scratch_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     write_file(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
