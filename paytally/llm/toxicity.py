@@ -53,7 +53,7 @@ class NeighbourVote:
         weights = (1 + np.log(counts)) * self._rarity[terms]
         return SparseVector(terms, weights / np.linalg.norm(weights))
 
-    def judge(self, terms: Sequence[int], counts: Sequence[int]) -> tuple[float, list[tuple[int, float, bool]]]:
+    def assess(self, terms: Sequence[int], counts: Sequence[int]) -> tuple[float, list[tuple[int, float, bool]]]:
         """The probability of being toxic, and the id, cosine and label of each example that voted."""
         rows, cosines, _ = self._index.search(self.vector(terms, counts), self._neighbours)
         score = _logistic(self._slope * self._toxic_share(rows, cosines) + self._intercept)
@@ -102,9 +102,9 @@ def score_toxicity(
     shared_vote = docs.sparkSession.sparkContext.broadcast(vote)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        judge = lru_cache(maxsize=None)(shared_vote.value.judge)
+        assess = lru_cache(maxsize=None)(shared_vote.value.assess)
         terms, counts = (list(map(tuple, batch[name].to_pylist())) for name in ("terms", "counts"))
-        scores, evidence = zip(*map(judge, terms, counts))
+        scores, evidence = zip(*map(assess, terms, counts))
         return batch["doc_id"], scores, [[vocabulary[term] for term in own] for own in terms], evidence
 
     return map_pieces(counted, score, _SCHEMA)

@@ -1,10 +1,20 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from paytally.llm.queries import word_vocabulary
 from paytally.llm.tokens import Vocabulary
 
 
+@pytest.fixture(scope="session")
+def spark(spark: SparkSession) -> SparkSession:
+    """A session in ANSI mode, where an index out of range or an overflow is an error and not a null."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "true")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_documents(sample_dir) -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
