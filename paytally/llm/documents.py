@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
+KEY_TYPE = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
 
 
 def doc_id() -> Column:
@@ -31,7 +32,8 @@ def document_key() -> Column:
     Rows with the same id and the same text are the same document. A key is never null, so it is safe to join on.
     """
     parts = F.col("doc_id").isNull().alias("anonymous"), doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")
-    return F.struct(*parts).alias("key")
+    # The cast gives the key the type it has after being stored. Otherwise a join of the two would shuffle once more.
+    return F.struct(*parts).cast(KEY_TYPE).alias("key")
 
 
 def words_of(text: Column) -> Column:

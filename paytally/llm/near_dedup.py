@@ -19,21 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from paytally.llm.documents import document_key, text_or_empty
+from paytally.llm.documents import KEY_TYPE, document_key, text_or_empty
 from paytally.llm.minhash import Similarity, common_counts, lowest_reachable
 from paytally.llm.tasks import Columns, map_groups, map_pieces, utf8_buffer, utf8_values
 from paytally.operators.components import connected_components
-from paytally.storage import materialize
+from paytally.storage import Store, materialize, temporary_tables
 
 # A tile is two blocks. A block is expected to hold at most this many nodes, and fewer if their sets are large.
 BLOCK_NODES = 512
 _SHINGLES_PER_NODE = 1024
 
-_KEY = "struct<anonymous: boolean, doc_id: long, text_hash: long>"
-_TILE = ["bucket", "left", "right"]
-
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
@@ -70,21 +67,20 @@ def _with_roots(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Da
     if block_nodes < 1:
         raise ValueError("block_nodes must be at least 1")
     texts = docs.select(document_key(), text_or_empty())
-    schema = f"key {_KEY}, n_shingles long, digest binary, buckets array<long>"
-    sketches = materialize(map_pieces(texts, partial(_sketch, similarity), schema))
-    worded = sketches.where(F.col("n_shingles") > 0)
-    nodes = materialize(worded.groupBy("digest").agg(F.min("key").alias("node"), F.first("buckets").alias("buckets")))
-
-    members = materialize(_compare_with_anchors(_candidates(nodes, texts), similarity))
-    anchored = members.select("node", F.col("family").alias("other"))
-    links = anchored.union(_links_within_buckets(members, similarity, block_nodes)).where("node != other")
-    roots = connected_components(
-        links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-    )
+    schema = f"key {KEY_TYPE}, n_shingles long, digest binary, buckets array<long>"
+    with temporary_tables(docs.sparkSession) as store:
+        sketches = store(map_pieces(texts, partial(_sketch, similarity), schema))
+        worded = sketches.where(F.col("n_shingles") > 0)
+        nodes = store(worded.groupBy("digest").agg(F.min("key").alias("node"), F.first("buckets").alias("buckets")))
+
+        members = store(_compare_with_anchors(_candidates(nodes, texts, store), similarity, store))
+        within_buckets = _links_within_tiles(_tiles(members, block_nodes, store), members, similarity)
+        links = members.select("node", F.col("family").alias("other")).union(within_buckets).where("node != other")
+        roots = connected_components(links.selectExpr("greatest(node, other) AS high", "least(node, other) AS low"))
 
-    root_of_set = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    linked = worded.join(materialize(root_of_set), "digest").select("key", "n_shingles", "root")
-    return linked.union(sketches.where(F.col("n_shingles") == 0).select("key", "n_shingles", "key"))
+        root_of_set = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+        linked = worded.join(store(root_of_set), "digest").select("key", "n_shingles", "root")
+        return materialize(linked.union(sketches.where(F.col("n_shingles") == 0).select("key", "n_shingles", "key")))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -93,10 +89,10 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     return batch["key"], [len(each) for each in sets], [xxh3_128_digest(each.tobytes()) for each in sets], buckets
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidates(nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """The nodes that share a bucket: their text, `shared` buckets, largest bucket as `home`, and `centrality`."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = materialize(placed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    crowded = store(placed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     sharing = (
         placed.join(crowded, "bucket")
         .groupBy("node")
@@ -106,16 +102,15 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> DataFrame:
             F.sum("size").alias("centrality"),
         )
     )
-    fetched = texts.withColumnRenamed("key", "node").dropDuplicates(["node"]).join(sharing, "node")
-    return materialize(fetched)
+    return store(texts.withColumnRenamed("key", "node").dropDuplicates(["node"]).join(sharing, "node"))
 
 
-def _compare_with_anchors(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare_with_anchors(candidates: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Add each candidate's signature and `family`: its anchor if the two are linked, and otherwise itself."""
     central = F.min(F.struct(-F.col("centrality"), "node"))["node"]
     anchors = candidates.withColumn("home", F.explode("shared")).groupBy("home").agg(central.alias("anchor"))
     anchor_texts = candidates.select(F.col("node").alias("anchor"), F.col("text").alias("anchor_text"))
-    paired = candidates.join(materialize(anchors), "home").join(anchor_texts, "anchor")
+    paired = candidates.join(store(anchors), "home").join(anchor_texts, "anchor")
 
     def compare(batch: pa.RecordBatch) -> Columns:
         shingles = lru_cache(maxsize=None)(similarity.shingles)
@@ -127,21 +122,24 @@ def _compare_with_anchors(candidates: DataFrame, similarity: Similarity) -> Data
         signatures = [similarity.signature(each).astype(np.uint8).tobytes() for each in sets]
         return *batch.select(["node", "anchor", "text", "shared"]).columns, list(map(len, sets)), signatures, linked
 
-    carried = f"node {_KEY}, anchor {_KEY}, text string, shared array<long>"
+    carried = f"node {KEY_TYPE}, anchor {KEY_TYPE}, text string, shared array<long>"
     compared = map_pieces(paired, compare, f"{carried}, n_shingles long, signature binary, linked boolean")
     family = F.when(F.col("linked"), F.col("anchor")).otherwise(F.col("node"))
     return compared.withColumn("family", family).drop("anchor", "linked")
 
 
-def _links_within_buckets(members: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """Links that connect whatever similar nodes of different families share a bucket."""
-    schema = f"bucket long, left long, right long, node {_KEY}"
-    suspects = map_groups(_tiles(members, block_nodes), _TILE, [], partial(_screen_tile, similarity), schema)
-    with_texts = suspects.join(members.select("node", "text"), "node")
-    return map_groups(with_texts, _TILE, ["node"], partial(_confirm_tile, similarity), f"node {_KEY}, other {_KEY}")
+def _links_within_tiles(tiles: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect whatever similar nodes of different families share a tile.
+
+    The suspects of a tile are a case. The same case tends to come up in many bands, and is confirmed only once.
+    """
+    screen, confirm = partial(_screen_tile, similarity), partial(_confirm_case, similarity)
+    suspects = map_groups(tiles, ["bucket", "left", "right"], ["node"], screen, f"case long, node {KEY_TYPE}")
+    with_texts = suspects.distinct().join(members.select("node", "text"), "node")
+    return map_groups(with_texts, ["case"], ["node"], confirm, f"node {KEY_TYPE}, other {KEY_TYPE}")
 
 
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _tiles(members: DataFrame, block_nodes: int, store: Store) -> DataFrame:
     """Deal each mixed bucket's nodes into blocks, and copy them to the tiles (`left`, `right`) that need them.
 
     The heaviest family's blocks are numbered last, and no tile pairs two of them.
@@ -159,14 +157,14 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
         blocks_for(F.max("weight")).alias("main_blocks"),
         blocks_for(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
-    mixed = placed.join(materialize(buckets.where(F.col("other_blocks") > 0)), "bucket")
+    mixed = placed.join(store(buckets.where(F.col("other_blocks") > 0)), "bucket")
 
     in_main, draw, others = F.col("family") == F.col("main_family"), F.xxhash64("node"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod(draw, F.col("main_blocks"))).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + F.col("main_blocks")) - 1)
     copies = mixed.withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = "bucket", F.least("block", "partner").alias("left"), F.greatest("block", "partner").alias("right")
-    return copies.select(*tile, "block", "node", "family", "signature")
+    return copies.select(*tile, "block", "node", draw.alias("draw"), "family", "signature")
 
 
 def _screen_tile(similarity: Similarity, tile: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -183,11 +181,12 @@ def _screen_tile(similarity: Similarity, tile: tuple[int, ...], batches: Iterato
         if len(close):
             suspect[member] = suspect[close] = True
     if count := int(suspect.sum()):
-        yield *([part] * count for part in tile), rows["node"].filter(suspect)
+        case = xxh3_64_intdigest(rows["draw"].to_numpy()[suspect].tobytes()) >> 1
+        yield [case] * count, rows["node"].filter(suspect)
 
 
-def _confirm_tile(similarity: Similarity, _: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Link each of the tile's suspects to the lowest one that confirmed links lead to."""
+def _confirm_case(similarity: Similarity, _: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Link each of a case's suspects to the lowest one that confirmed links lead to."""
     rows = pa.concat_batches(list(batches))
     common = common_counts([similarity.shingles(text) for text in utf8_values(rows["text"])])
     sizes = common.diagonal()
