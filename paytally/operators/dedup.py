@@ -26,16 +26,18 @@ def first_copies(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY) -> DataFram
     aggregation when the rest have a fixed width. Rows that share a `seq` must be equal.
     """
     payload = [F.min_by(name, "seq").alias(name) for name in rows.columns if name not in (*keys, "seq")]
-    return rows.groupBy(*keys).agg(F.min(required_seq()).alias("seq"), *payload, F.count("*").alias("copies"))
+    ordered = rows.withColumn("seq", required_seq())
+    return ordered.groupBy(*keys).agg(F.min("seq").alias("seq"), *payload, F.count("*").alias("copies"))
 
 
 def flag_duplicates(rows: DataFrame, keys: Sequence[str] = PAYMENT_KEY) -> DataFrame:
     """Add `duplicate`: whether a row with a lower `seq` has the same key. `seq` must be unique.
 
     The first copies are joined back by `seq` and not by key, so the copies of a key never meet in one task.
+    That side holds one number per key, and hashing it saves sorting the rows.
     """
     firsts = rows.groupBy(*keys).agg(F.min(required_seq()).alias("first_seq")).select("first_seq")
-    matched = rows.join(firsts, F.col("seq") == F.col("first_seq"), "left")
+    matched = rows.join(firsts.hint("shuffle_hash"), F.col("seq") == F.col("first_seq"), "left")
     return matched.withColumn("duplicate", F.col("first_seq").isNull()).drop("first_seq")
 
 
