@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.documents import doc_id, text_or_empty
-from paytally.llm.tasks import Columns, map_groups, utf8_values
+from paytally.llm.tasks import Columns, in_pieces, map_groups
 from paytally.llm.tokens import ID_BYTES, Vocabulary, document_encoder, id_bytes
 
 SEQUENCE_LENGTH = 2048
@@ -123,9 +123,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH
 def _cut(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, sequence_length: int) -> Iterator[_Piece]:
     """Tokenize documents, among which equal rows are adjacent, and cut them into pieces that fit a sequence."""
     encode = document_encoder(vocabulary)
-    rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), utf8_values(batch["text"])))
-    for (identifier, text), repeats in groupby(rows):
-        ids = encode(text)
+    rows = (row for batch in in_pieces(batches) for row in zip(batch["doc_id"].to_pylist(), encode(batch["text"])))
+    for (identifier, ids), repeats in groupby(rows):
         tokens = len(ids) // ID_BYTES
         for copy, _ in enumerate(repeats):
             for start in range(0, tokens, sequence_length):

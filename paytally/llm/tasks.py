@@ -30,7 +30,7 @@ _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 def map_pieces(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply `work` to batches of about `PIECE_BYTES`, without a shuffle. A longer row is passed whole."""
-    return _map_partitions(rows, lambda batches: map(work, _pieces(batches)), schema)
+    return _map_partitions(rows, lambda batches: map(work, in_pieces(batches)), schema)
 
 
 def map_groups(
@@ -52,6 +52,16 @@ def map_groups(
     return _map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches halved until each has at most `PIECE_BYTES`, or a single row."""
+    for batch in batches:
+        if batch.num_rows == 1 or batch.nbytes <= PIECE_BYTES:
+            yield batch
+        else:
+            half = batch.num_rows // 2
+            yield from in_pieces((batch.slice(0, half), batch.slice(half)))
+
+
 def utf8_values(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text. On these, `split` and `lower` act on ASCII characters only."""
     return texts.cast(pa.large_binary()).to_pylist()
@@ -78,15 +88,6 @@ def _map_partitions(
     return rows.mapInArrow(run, schema)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows == 1 or batch.nbytes <= PIECE_BYTES:
-            yield batch
-        else:
-            half = batch.num_rows // 2
-            yield from _pieces(iter((batch.slice(0, half), batch.slice(half))))
-
-
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
     """The batches cut wherever the key changes, each part with its key."""
     for batch in batches:

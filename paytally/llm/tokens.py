@@ -1,15 +1,21 @@
 """Turn texts into token ids, stored as little-endian unsigned 32-bit integers."""
 
 import json
+import string
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from paytally.llm.tasks import utf8_buffer, utf8_values
+
 ID_BYTES = 4
 # These bound what one worker remembers at about 100 MB. Other words are encoded anew each time.
 MAX_REMEMBERED_WORDS = 650_000
@@ -29,6 +35,13 @@ _PLAIN_WORD = regex.compile(r"[\x21-\x3B\x3D-\x7E\xA1-\N{LATIN SMALL LETTER LONG
 _PIECES = regex.compile(_PIECE)
 # Byte-level vocabularies write the bytes that are not printable as the characters from 256 on.
 _UNPRINTABLE_BYTES = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+# A piece always ends where a letter meets a sign. The apostrophe is no sign here, since it can start a piece like 's.
+_SPACE, _LETTER, _SIGN = 1, 2, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(string.whitespace.encode())] = _SPACE
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list((string.digits + string.punctuation).replace("'", "").encode())] = _SIGN
+_FIRST_BYTE_OF_ACCENTS = 0xCC
 
 
 @dataclass(frozen=True)
@@ -50,8 +63,8 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def document_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids and the end id. A worker builds it once and keeps it between tasks.
+def document_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to the ids of each, with the end id. A worker builds it once and keeps it between tasks.
 
     Under a word-level tokenizer a text's ids are those of its words in turn. Remembering them gives the same ids
     several times faster.
@@ -61,9 +74,40 @@ def document_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
     end = id_bytes([vocabulary.end_id])
     if not _is_word_level(json.loads(vocabulary.definition)):
-        return lambda text: _encode(tokenizer, text.decode(errors="replace")) + end
-    encode_word = _RememberedWords(tokenizer).__getitem__
-    return lambda text: b"".join(map(encode_word, text.split())) + end
+        return lambda texts: [_encode(tokenizer, text.decode(errors="replace")) + end for text in utf8_values(texts)]
+    remembered = _RememberedWords(tokenizer)
+
+    def encode_by_word(texts: pa.Array) -> list[bytes]:
+        words, first_words = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        known = map(remembered.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        ids, offsets = utf8_buffer(pa.array(list(known), pa.large_binary()).take(distinct.indices))
+        return [ids[start:stop].tobytes() + end for start, stop in pairwise(offsets[first_words].tolist())]
+
+    return encode_by_word
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the number of words before each text and after the last.
+
+    So that fewer words are distinct, ASCII letters are lowered and parted from ASCII signs as the tokenizer would. That
+    is left to it where a combining accent may follow a capital, and in a text that may hold a special token.
+    """
+    data, offsets = utf8_buffer(texts)
+    kinds = _KINDS[data]
+    ordinary = np.repeat(np.diff(np.searchsorted(np.flatnonzero(data == ord("<")), offsets)) == 0, np.diff(offsets))
+    lowered = ordinary & (kinds == _LETTER)
+    lowered[:-1] &= data[1:] < _FIRST_BYTE_OF_ACCENTS
+    data = data | lowered.view(np.uint8) * np.uint8(ord("a") - ord("A"))
+
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = (kinds[:-1] == _SPACE) | (ordinary[1:] & (kinds[:-1] + kinds[1:] == _LETTER + _SIGN))
+    begins[offsets] = True
+    visible = kinds != _SPACE
+    starts = np.append(np.flatnonzero(begins[:-1][visible]), np.count_nonzero(visible))
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data[visible])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+    return words, np.searchsorted(np.flatnonzero(begins[:-1] & visible), offsets)
 
 
 class _RememberedWords(dict):

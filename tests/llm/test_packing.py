@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from paytally.llm.tokens import Vocabulary, document_encoder, id_bytes
 from tests.llm.helpers import documents, prose, with_clashing_columns
 
 LATIN_TEXT = st.text(st.characters(max_codepoint=0x17F), max_size=8)
-TRICKY = [" ", "\n", "\x0b", "\x1c", "'s", "\N{COMBINING ACUTE ACCENT}", "Σ", "<|endoftext|>"]
+TRICKY = [" ", "\n", "\x0b", "\x1c", "'s", "\N{COMBINING ACUTE ACCENT}", "Σ", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -57,15 +58,15 @@ def test_the_tree_places_items_where_a_scan_of_the_bins_would(sizes):
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.text(max_size=5) | LATIN_TEXT | st.sampled_from(TRICKY)))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, ids_of, parts):
-    text = "".join(parts)
+    texts = ["".join(parts), "".join(parts).replace("<", ""), *parts]
 
-    assert document_encoder(vocabulary)(text.encode()) == id_bytes(ids_of(text))
+    assert document_encoder(vocabulary)(pa.array(texts)) == [id_bytes(ids_of(text)) for text in texts]
 
 
-def test_every_latin_character_is_encoded_as_the_tokenizer_does(vocabulary, ids_of):
-    text = " ".join(f"{each} a{each}B {each}{each}'S 1{each}." for each in map(chr, range(0x250)))
+def test_every_latin_character_and_accent_is_encoded_as_the_tokenizer_does(vocabulary, ids_of):
+    texts = [f"{each} a{each}B J{each} {each}{each}'S 1{each}.x" for each in map(chr, range(0x370))]
 
-    assert document_encoder(vocabulary)(text.encode()) == id_bytes(ids_of(text))
+    assert document_encoder(vocabulary)(pa.array(texts)) == [id_bytes(ids_of(text)) for text in texts]
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
@@ -73,7 +74,7 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
 
     encode = document_encoder(Vocabulary.from_file(path, end_id=50256))
 
-    assert encode(text.encode()) == id_bytes([*Tokenizer.from_file(path).encode(text).ids, 50256])
+    assert encode(pa.array([text])) == [id_bytes([*Tokenizer.from_file(path).encode(text).ids, 50256])]
 
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_texts, ids_of):
