@@ -32,7 +32,8 @@ class FeedTotalsJob(WindowJob):
 
     The sink and its write log are at `output`. Invalid rows go to the `quarantine` with their problem. Valid rows that
     are refused go to the `dead_letters` with a reason: `too_late` if they came after their deadline, and
-    `out_of_order` if they were in time but their file landed after later ones had expired their window.
+    `out_of_order` if they were in time but their file landed after later ones had expired their window. A source
+    that has checked its rows already, as `stream_payment_files` does, names their problem in a column `problem`.
     """
 
     _PAYLOAD = ("amount", "confirmed")
