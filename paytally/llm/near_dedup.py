@@ -9,7 +9,8 @@
 5. Alternating large-star and small-star steps turn the links into components.
 
 No candidate is dropped, so the work of step 4 grows with the product of a bucket's unsettled nodes and its size.
-Hot buckets and anchors meet stored tables in plain joins, which adaptive execution splits.
+The tables of buckets grow with the corpus and are never broadcast. They are stored before they are joined, which lets
+adaptive execution split a hot bucket or anchor.
 """
 
 from collections.abc import Iterator
@@ -94,7 +95,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowded = store(placed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     sharing = (
-        placed.join(crowded, "bucket")
+        placed.join(crowded.hint("shuffle_hash"), "bucket")
         .groupBy("node")
         .agg(
             F.collect_list("bucket").alias("shared"),
@@ -110,7 +111,7 @@ def _compare_with_anchors(candidates: DataFrame, similarity: Similarity, store:
     central = F.min(F.struct(-F.col("centrality"), "node"))["node"]
     anchors = candidates.withColumn("home", F.explode("shared")).groupBy("home").agg(central.alias("anchor"))
     anchor_texts = candidates.select(F.col("node").alias("anchor"), F.col("text").alias("anchor_text"))
-    paired = candidates.join(store(anchors), "home").join(anchor_texts, "anchor")
+    paired = candidates.join(store(anchors).hint("shuffle_hash"), "home").join(anchor_texts, "anchor")
 
     def compare(batch: pa.RecordBatch) -> Columns:
         shingles = lru_cache(maxsize=None)(similarity.shingles)
@@ -157,7 +158,7 @@ def _tiles(members: DataFrame, block_nodes: int, store: Store) -> DataFrame:
         blocks_for(F.max("weight")).alias("main_blocks"),
         blocks_for(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
-    mixed = placed.join(store(buckets.where(F.col("other_blocks") > 0)), "bucket")
+    mixed = placed.join(store(buckets.where(F.col("other_blocks") > 0)).hint("shuffle_hash"), "bucket")
 
     in_main, draw, others = F.col("family") == F.col("main_family"), F.xxhash64("node"), F.col("other_blocks")
     block = F.when(in_main, others + F.pmod(draw, F.col("main_blocks"))).otherwise(F.pmod(draw, others))
