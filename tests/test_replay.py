@@ -76,8 +76,9 @@ def test_a_failure_between_carrying_and_publishing_counts_nothing_twice(spark, o
 def test_cuts_on_the_clock_depend_on_neither_partitions_nor_row_count(spark, output, partitions, padding):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", partitions)
-    first_minute = [delivery("clock", 900, 0, 1, arrived=1), delivery("kept", 5, 0, 10, arrived=59.999999)]
-    rows = [*first_minute, delivery("dropped", 5, 0, 100, arrived=60), *[tick(0, arrived=61)] * padding]
+    # Spark drops rows by a watermark only from the second micro-batch after the one that moved it.
+    two_minutes = [delivery("clock", 900, 0, 1, arrived=1), delivery("kept", 5, 0, 10, arrived=119.999999)]
+    rows = [*two_minutes, delivery("dropped", 5, 0, 100, arrived=120), *[tick(0, arrived=121)] * padding]
     replay = Replay.by_clock(frame(session, numbered(rows), FEED_PAYMENT), Every(60))
 
     assert rows_of(replay.run(SelfWatermarkedTotalsJob(replay.stream, output)), "total") == [(1,), (10,)]
