@@ -28,7 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the long runs of lines that occurred earlier, and bring `n_chars` up to date if it is there.
+    """Delete the long runs, passages and common lines that occurred earlier, and update `n_chars` if it is there.
 
     A document that loses every word goes. Null and empty texts stay, and repeated rows are shortened alike.
     """

@@ -10,6 +10,8 @@ See Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fi
 4. Each match is deleted everywhere but in its earliest place. Matches that touch merge into one run, so none has to
    reach further than the next fingerprint.
 
+Later copies of very common lines go too, and `passages` finds the repeats that start or end inside a line.
+
 Everything is built from SQL functions. Only hashes and positions move until the runs are joined to their texts.
 """
 
@@ -18,21 +20,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.llm.documents import WORD, doc_id, document_key, let, text_or_empty, words_of
-from paytally.operators.skew import with_group_aggregates
+from paytally.llm.documents import WORD, document_key, let, text_or_empty, words_of
+from paytally.llm.passages import repeated_passages, stretch, without_stretches
+from paytally.operators.skew import lookup, with_group_aggregates
 from paytally.storage import materialize
 
 
 @dataclass(frozen=True)
 class LongRun:
-    """A run of consecutive lines is long if it has `min_lines` lines, or fewer that hold `min_words` words."""
+    """A run of consecutive lines is long if it has `min_lines` lines, or fewer that hold `min_words` words.
+
+    So is any passage of `min_words` words. A line that `min_documents` documents share counts as long by itself.
+    """
 
     min_lines: int = 3
     min_words: int = 50
+    min_documents: int = 100
 
     def __post_init__(self) -> None:
-        if min(self.min_lines, self.min_words) < 1:
-            raise ValueError("min_lines and min_words must be at least 1")
+        if min(self.min_lines, self.min_words, self.min_documents) < 1:
+            raise ValueError("min_lines, min_words and min_documents must be at least 1")
 
     def holds(self, run: Column) -> Column:
         """Whether an array of lines is a long run."""
@@ -41,19 +48,23 @@ class LongRun:
 
 
 def deduplicate_lines(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
-    """Each row's `doc_id`, its `text` without the repeated runs, and those `removed_runs`.
+    """Each row's `doc_id`, its `text` without the repeats, and those as `removed_runs` and `removed_passages`.
 
-    A line goes exactly if it lies in a long run that also starts at an earlier place: in a document with a smaller
+    A line goes whole if it lies in a long run that also starts at an earlier place: in a document with a smaller
     id, or earlier in its own. Lines are equal if their words are. Blank lines neither count nor end a run, and go
     only from inside one. A removed run has its `first_line` and `last_line`, counted from 0, and the `source_doc_id`
     and `source_line` where its beginning first occurs.
 
+    A word also goes if it lies in `min_words` consecutive words that start at an earlier place too, wherever their
+    lines break. Places that lie wholly in a removed run are not counted. A removed passage has its `first_word` and
+    `last_word`, counted from 0 through the given text, and may overlap a removed run. Nothing else goes.
+
     There is one row per input row. Null and empty texts stay as they are, and texts of any length are read whole.
     Rows with the same id and text are one document and get the same result. Null ids come last, and different
     texts under one id are ordered by their hash. Other columns are ignored.
     """
-    return _with_runs(docs, long_run, doc_id(), F.col("text")).select(
-        "doc_id", _remaining_text(F.col("text")).alias("text"), "removed_runs"
+    return _with_runs(docs, long_run, F.col("text")).select(
+        "key.doc_id", _remaining_text(F.col("text")).alias("text"), "removed_runs", "removed_passages"
     )
 
 
@@ -61,17 +72,25 @@ def drop_repeated_lines(docs: DataFrame, long_run: LongRun = LongRun()) -> DataF
     """`docs` with the texts of `deduplicate_lines` and all other columns, less the documents that lost every word."""
     rows = _with_runs(docs, long_run, F.struct("*").alias("document"))
     shortened = F.col("document").withField("text", _remaining_text(F.col("document.text")))
-    rows = rows.select(F.explode(F.array(shortened)).alias("document"), "removed_runs")
-    return rows.where((F.size("removed_runs") == 0) | F.col("document.text").rlike(WORD)).select("document.*")
+    untouched = (F.size("removed_runs") == 0) & (F.size("removed_passages") == 0)
+    rows = rows.select(F.explode(F.array(shortened)).alias("document"), untouched.alias("untouched"))
+    return rows.where(F.col("untouched") | F.col("document.text").rlike(WORD)).select("document.*")
 
 
 def _with_runs(docs: DataFrame, long_run: LongRun, *carried: Column) -> DataFrame:
     hashed = materialize(docs.select(document_key(), _hashed_lines().alias("lines")).dropDuplicates(["key"]))
     seeds = _shared_positions(_fingerprints(hashed, long_run))
-    runs = _merged(_later_matches(_extended(hashed.join(seeds, "key"), long_run)))
+    long_runs = _extended(hashed.join(seeds, "key"), long_run).unionByName(_common_lines(hashed, long_run))
     # The runs grow with the corpus and are never broadcast. Hashing them per partition saves sorting the texts.
-    rows = docs.select(document_key(), *carried).join(materialize(runs).hint("shuffle_hash"), "key", "left")
-    return rows.withColumn("removed_runs", F.coalesce("removed_runs", F.array()))
+    runs = hashed.join(_merged(_later_matches(long_runs)).hint("shuffle_hash"), "key")
+    runs = materialize(runs.select("key", "removed_runs", F.transform("removed_runs", _words_of_run).alias("gone")))
+    # The passages are not stored, so that one shuffle of the texts can serve both to compare and to cut them.
+    passages = repeated_passages(docs.select(document_key(), "text"), runs.select("key", "gone"), long_run.min_words)
+    rows = docs.select(document_key(), *carried)
+    for found in (runs, passages):
+        rows = rows.join(found.hint("shuffle_hash"), "key", "left")
+    lists = "removed_runs", "gone", "removed_passages"
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def _hashed_lines() -> Column:
@@ -133,6 +152,21 @@ def _extended(seeded: DataFrame, long_run: LongRun) -> DataFrame:
     return seeded.select(F.inline(F.transform(F.filter(F.flatten(F.transform("seeds", extents)), is_long), describe)))
 
 
+def _common_lines(hashed: DataFrame, long_run: LongRun) -> DataFrame:
+    """Every place of a line that `min_documents` documents share, as a run of one line."""
+    counts = hashed.select(F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("hash").count()
+    common = materialize(counts.where(F.col("count") >= long_run.min_documents))
+    lines = hashed.select("key", F.posexplode("lines").alias("position", "line")).select("key", "position", "line.*")
+    places = lookup(lines, common, "hash", "key").where(F.col("count").isNotNull())
+    return places.select(
+        F.xxhash64(F.array("hash")).alias("content"),
+        F.struct("key", F.col("number").alias("line")).alias("place"),
+        F.col("position").alias("first"),
+        F.col("position").alias("last"),
+        F.col("number").alias("last_line"),
+    )
+
+
 def _later_matches(runs: DataFrame) -> DataFrame:
     matched = with_group_aggregates(runs, ["content"], "place", source=(F.min, "place"))
     return matched.where(F.col("place") > F.col("source"))
@@ -157,9 +191,19 @@ def _merged(matches: DataFrame) -> DataFrame:
     return runs.groupBy("key").agg(F.sort_array(F.collect_list(described)).alias("removed_runs"))
 
 
+def _words_of_run(run: Column) -> Column:
+    """The stretch of words that a removed run covers."""
+
+    def before(number: Column) -> Column:
+        earlier = F.filter("lines", lambda line: line["number"] < number)
+        return F.aggregate(earlier, F.lit(0), lambda total, line: total + line["words"])
+
+    return stretch(before(run["first_line"]), before(run["last_line"] + 1) - 1)
+
+
 def _remaining_text(text: Column) -> Column:
-    """The lines before, between and after the `removed_runs`."""
-    runs = F.col("removed_runs")
+    """What lies outside the `removed_runs` and `removed_passages`. Only a text with a passage is split into words."""
+    runs, passages = F.col("removed_runs"), F.col("removed_passages")
 
     def outside_runs(lines: Column) -> Column:
         def before(run: Column) -> Column:
@@ -168,4 +212,8 @@ def _remaining_text(text: Column) -> Column:
 
         return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), before)), "\n")
 
-    return F.when(F.size(runs) > 0, let(F.split(text, "\n"), outside_runs)).otherwise(text)
+    return (
+        F.when(F.size(passages) > 0, without_stretches(text, F.concat("gone", passages)))
+        .when(F.size(runs) > 0, let(F.split(text, "\n"), outside_runs))
+        .otherwise(text)
+    )

@@ -90,7 +90,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines or fifty words that occurred earlier, and what was removed."""
+    """Each document without its repeats of three lines, fifty words or a very common line, and what was removed."""
     removed = F.aggregate("removed_runs", F.lit(0), lambda lines, run: lines + run["last_line"] - run["first_line"] + 1)
     return deduplicate_lines(_table(spark, data_dir, "documents")).withColumn("n_removed_lines", removed.cast("long"))
 

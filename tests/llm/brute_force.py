@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import accumulate, combinations
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -23,27 +23,51 @@ def quality_measurements(text):
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def without_repeated_runs(texts, min_lines=3, min_words=50):
-    """The texts, given by id, after every long run that starts at an earlier place too has been deleted."""
-    seen, cleaned = set(), {}
+def without_repeated_runs(texts, min_lines=3, min_words=50, min_documents=100):
+    """The texts, given by id, after every long run or passage that starts at an earlier place too has been deleted."""
+    seen, seen_passages, cleaned = set(), set(), {}
+    holders = Counter()
+    for text in texts.values():
+        holders.update({(tuple(words(line)),) for line in (text or "").split("\n")})
     for identifier, text in sorted(texts.items()):
-        lines = (text or "").split("\n")
-        filled = [(number, tuple(words(line))) for number, line in enumerate(lines) if words(line)]
+        filled = [tuple(words(line)) for line in (text or "").split("\n") if words(line)]
+        offsets = [0, *accumulate(map(len, filled))]
         gone = set()
         for first in range(len(filled)):
             for end in range(first + 1, min(first + min_lines, len(filled)) + 1):
-                run = tuple(line for _, line in filled[first:end])
-                if len(run) >= min_lines or sum(map(len, run)) >= min_words:
+                run = tuple(filled[first:end])
+                if len(run) >= min_lines or sum(map(len, run)) >= min_words or holders[run] >= min_documents:
                     if run in seen:
-                        gone.update(range(first, end))
+                        gone.update(range(offsets[first], offsets[end]))
                     seen.add(run)
-        numbers = {filled[place][0] for place in gone}
-        for place in gone & {other - 1 for other in gone}:
-            numbers.update(range(filled[place][0], filled[place + 1][0]))
-        cleaned[identifier] = text and "\n".join(line for number, line in enumerate(lines) if number not in numbers)
+        found, in_runs = words(text), set(gone)
+        for first in range(len(found) - min_words + 1):
+            places, passage = range(first, first + min_words), " ".join(found[first : first + min_words])
+            if not in_runs.issuperset(places):
+                if passage in seen_passages:
+                    gone.update(places)
+                seen_passages.add(passage)
+        cleaned[identifier] = text and without_words(text, gone)
     return cleaned
 
 
+def without_words(text, gone):
+    """The text less the words with these numbers. Emptied lines go, and any other cut leaves one of its two gaps."""
+    gaps, kept = WORD.split(f"\n{text}\n"), []
+    before = None
+    for number, (gap, word) in enumerate(zip(gaps, [*words(text), ""])):
+        if number in gone:
+            before = before or gap
+            continue
+        if before and "\n" not in gap:
+            gap = before
+        elif before and "\n" in before:
+            gap = before.rpartition("\n")[0] + "\n" + gap.partition("\n")[2]
+        kept.append(gap + word)
+        before = None
+    return "".join(kept)[1:-1]
+
+
 def mix_targets(source_sizes, weights, budget=1, max_repeats=3):
     """Share the budget by weight, and share what exceeds a cap again until nothing does."""
     targets, left = {}, Fraction(budget) * sum(source_sizes.values())

@@ -45,6 +45,33 @@ def test_winnowing_misses_nothing_among_very_common_lines(spark, min_lines, min_
     assert texts_of(result) == without_repeated_runs(texts, min_lines, min_words)
 
 
+def test_passages_go_wherever_in_a_line_they_start_and_end(spark):
+    head, middle, tail, short = prose(1, 15), prose(2, 20), prose(3, 15), prose(4, 49)
+    texts = {
+        1: f"first {head}\n{middle}\n{tail} last\nthen {short} stop",
+        2: f"two {head}\n{middle}\n{tail} ends",
+        3: f"top\nall in {head} {middle} {tail} one line\nbottom",
+        4: f"above\n{head} {middle}\n\n{tail} rest",
+        5: f"start {head} {middle} {tail}\nbelow",
+        6: f"too {short} short",
+        7: f"{head} {middle} {tail}",
+    }
+
+    result = by_id(deduplicate_lines(documents(spark, texts)))
+
+    shortened = {2: "two ends", 3: "top\nall in one line\nbottom", 4: "above\nrest", 5: "start\nbelow", 7: ""}
+    assert {number: row.text for number, row in result.items()} == {**texts, **shortened}
+    assert [list(map(tuple, result[number].removed_passages)) for number in (1, 2, 3)] == [[], [(1, 50)], [(3, 52)]]
+
+
+def test_a_short_line_of_very_many_documents_stays_only_in_its_first_place(spark):
+    texts = {number: f"own {number}\nshare this page" + "\nless common" * (number < 99) for number in range(100)}
+
+    result = texts_of(deduplicate_lines(documents(spark, texts)))
+
+    assert result == {n: text.replace("\nshare this page", "") if n else text for n, text in texts.items()}
+
+
 def test_the_sample_equals_a_direct_search(spark, sample_dir, sample_texts):
     assert texts_of(queries.deduplicated_lines(spark, sample_dir)) == without_repeated_runs(sample_texts)
 

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         (1, f"{prose(1)}\n{passage}", "en", "few"),
         (2, f"{passage}\n{prose(2)}", None, "few"),
         (3, f"{prose(1)}\n{passage}", "en", "few"),
-        (4, f"{prose(10)} more", "en", "few"),
+        # A near copy that shares no fifty words in a row with its original.
+        (4, prose(10).replace(prose(10, 40), f"{prose(10, 40)} more"), "en", "few"),
         (5, "too short", "en", "few"),
         (6, None, None, None),
         (None, prose(7), None, None),
