@@ -26,6 +26,8 @@ KNOWN_KINDS = {
     "hex": (re.compile("([0-9a-f]{24,})"), 24),
 }
 _MAY_BE_KNOWN = f"(?i:{_KEYWORD})|AKIA|[0-9a-f]{{24}}"
+_WORDLIKE = re.compile("[A-Z]?[a-z]{3,}")
+_WORDLIKE_SHARE = 0.75
 
 
 class Span(NamedTuple):
@@ -39,24 +41,34 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of `characters` is a candidate. It is secret wherever `window` of them reach `min_bits` per character."""
+    """A run of `characters` is a candidate. It is secret wherever `window` of them reach `min_bits` per character.
+
+    Each of `short_windows` is a further length with its own bits. So few characters cannot tell a key from a name by
+    entropy alone, so these windows must also mix both cases and not consist mostly of words.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    short_windows: tuple[tuple[int, float], ...] = ()
+
+    @property
+    def thresholds(self) -> dict[int, float]:
+        """The bits per character that a window of each length must reach."""
+        return {**dict(self.short_windows), self.window: self.min_bits}
 
     @property
     def candidate(self) -> str:
         """The pattern of the runs that are long enough for a window."""
-        return f"[{self.characters}]{{{self.window},}}"
+        return f"[{self.characters}]{{{min(self.thresholds)},}}"
 
 
 # Each threshold lies below the entropy of nearly all random windows of its class.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.0),
     CharacterClass("entropy_base32", "A-Z0-9", 20, 3.4),
-    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.05),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.05, short_windows=((16, 3.3),)),
 )
 # Candidates that look random and are not secret.
 ALLOWED_PATTERNS = (
@@ -125,18 +137,33 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 
 
 def _random_stretches(candidate: str, offset: int, character_class: CharacterClass) -> list[Span]:
-    """The windows that reach the class's threshold, merged where they overlap or touch."""
+    """The windows that reach the class's threshold for their length, merged where they overlap or touch."""
+    windows = [
+        Span(character_class.kind, offset + start, offset + start + size, entropy)
+        for size, min_bits in character_class.thresholds.items()
+        if size <= len(candidate)
+        for start, entropy in enumerate(window_entropies(candidate, size))
+        if entropy >= min_bits and (size == character_class.window or _is_jumbled(candidate, start, start + size))
+    ]
     spans: list[Span] = []
-    for start, entropy in enumerate(window_entropies(candidate, character_class.window), offset):
-        if entropy >= character_class.min_bits:
-            span = Span(character_class.kind, start, start + character_class.window, entropy)
-            if spans and start <= spans[-1].end:
-                earlier = spans.pop()
-                span = Span(span.kind, earlier.start, span.end, max(entropy, earlier.entropy))
-            spans.append(span)
+    for span in sorted(windows):
+        if spans and span.start <= spans[-1].end:
+            earlier = spans.pop()
+            span = Span(span.kind, earlier.start, max(span.end, earlier.end), max(span.entropy, earlier.entropy))
+        spans.append(span)
     return spans
 
 
+def _is_jumbled(candidate: str, start: int, end: int) -> bool:
+    """Whether a window mixes both cases, and not as a name does. Words count also where the window cuts them."""
+    window, margin = candidate[start:end], end - start
+    if not re.search("[a-z][0-9]*[A-Z]", window) or not re.search("[A-Z][0-9]*[a-z]", window):
+        return False
+    words = _WORDLIKE.finditer(candidate, max(start - margin, 0), end + margin)
+    in_words = sum(max(min(word.end(), end) - max(word.start(), start), 0) for word in words)
+    return in_words < _WORDLIKE_SHARE * sum(map(str.isalnum, window))
+
+
 def _scan(scanner: Scanner, batch: pa.RecordBatch) -> Columns:
     suspicious = "|".join([_MAY_BE_KNOWN, *(each.candidate for each in scanner.classes)])
     flags = pc.match_substring_regex(batch["text"], suspicious).to_pylist()

@@ -55,6 +55,21 @@ def test_nearly_all_random_keys_are_found_by_entropy_alone(alphabet):
     assert sum(found) >= 970
 
 
+@pytest.mark.parametrize("length, fewest", [(16, 930), (20, 970), (24, 990)])
+def test_short_mixed_case_keys_are_found(length, fewest):
+    random = Random(length)
+
+    keys = ["".join(random.choices(string.ascii_letters + string.digits, k=length)) for _ in range(1000)]
+
+    assert sum(bool(found_in(key)) for key in keys) >= fewest
+
+
+def test_a_text_with_only_a_short_key_is_scanned(spark):
+    [row] = find_secrets(documents(spark, {1: f"use {RANDOM_TOKEN[:16]} here"})).collect()
+
+    assert [tuple(span[:3]) for span in row.spans] == [("entropy_base64", 4, 20)]
+
+
 def test_the_window_finds_a_key_inside_a_dull_string():
     [span] = Scanner().spans("x" * 500 + RANDOM_TOKEN + "x" * 500)
 
@@ -71,6 +86,8 @@ def test_the_window_finds_a_key_inside_a_dull_string():
         "/usr/local/share/project_backup/v2/2024/quick-fixes",
         "AbstractSingletonProxyFactoryBeanWithXMLConfig",
         "Donaudampfschifffahrtsgesellschaftskapitaen",
+        "Base64EncodedString",
+        "utf8mb4_general_ci",
         prose(1, 500),
     ],
 )
