@@ -6,7 +6,7 @@ Text Categorization", ICML 1997. A term is a word, or a stem such as `idio*` tha
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,6 @@ SHORTEST_STEM, LONGEST_STEM, LONGEST_WORD = 3, 9, 40
 SIGNIFICANCE = 7.88
 # A toxic example names its most telling terms, as long as they are at least this share as telling as its first.
 NAMED_PER_EXAMPLE, NAMED_SHARE = 3, 0.25
-_CANDIDATES_PER_TERM = 25
 
 
 def terms_of(word: str) -> list[str]:
@@ -32,26 +31,21 @@ def terms_of(word: str) -> list[str]:
     return [*stems, word] if len(word) <= LONGEST_WORD else stems
 
 
-def select_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """Up to `max_terms` terms that explain the `toxic` label of stored examples by their `text`.
+def select_terms(examples: DataFrame) -> list[str]:
+    """All terms that explain the `toxic` label of stored examples, each with its own `doc_id`, by their `text`.
 
     Candidates are significantly more frequent in toxic examples. One stays if it is the most telling of some example,
     or a runner-up to two different ones. That keeps out the harmless words of a toxic text that was copied many times.
+    A toxic example names at most `NAMED_PER_EXAMPLE` terms, so the examples bound the result.
     """
-    odds = _candidate_odds(examples, _CANDIDATES_PER_TERM * max_terms)
-    shared_odds = examples.sparkSession.sparkContext.broadcast(odds)
-
-    def name_terms(batch: pa.RecordBatch) -> Columns:
-        return [[_most_telling(text, shared_odds.value) for text in letters_only(batch["text"]).to_pylist()]]
-
-    named = map_pieces(examples.where("toxic").select("text"), name_terms, "terms array<string>")
+    named = _most_telling(examples.where("toxic"), _candidate_odds(examples))
     support = (
         named.select(F.explode("terms").alias("term"), F.get("terms", 0).alias("leader"))
         .groupBy("term")
-        .agg(F.count("*").alias("examples"), F.min("leader").alias("one"), F.max("leader").alias("another"))
+        .agg(F.min("leader").alias("one"), F.max("leader").alias("another"))
         .where("term = one OR one != another")
     )
-    return sorted(row.term for row in support.orderBy(F.desc("examples"), "term").limit(max_terms).collect())
+    return sorted(row.term for row in support.select("term").collect())
 
 
 def count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[list[list[int]], list[list[int]]]:
@@ -74,18 +68,18 @@ def count_terms(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[list[list[i
     return terms, [[counter[term] for term in own] for own, counter in zip(terms, counters)]
 
 
-def _candidate_odds(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The most significant terms, each with its toxic examples per clean one."""
+def _candidate_odds(examples: DataFrame) -> DataFrame:
+    """Every significant `term`, with its toxic examples per clean one as `odds`."""
     counted = map_pieces(examples, _count_examples, "term string, toxic long, clean long")
     frequencies = materialize(counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     # A term must stand out among the examples and among their terms, or it could be a mere sign of longer texts.
     by_examples = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     by_terms = frequencies.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all((*by_examples, *by_terms)):
-        return {}
+        return examples.sparkSession.createDataFrame([], "term string, odds double")
     rated = frequencies.withColumn("rating", F.least(_significance(*by_examples), _significance(*by_terms)))
-    best = rated.where(F.col("rating") >= SIGNIFICANCE).orderBy(F.desc("rating"), "term").limit(limit)
-    return {row.term: row.toxic / (row.clean + 1) for row in best.collect()}
+    odds = (F.col("toxic") / (F.col("clean") + 1)).alias("odds")
+    return materialize(rated.where(F.col("rating") >= SIGNIFICANCE).select("term", odds))
 
 
 def _count_examples(batch: pa.RecordBatch) -> Columns:
@@ -110,12 +104,27 @@ def _significance(all_toxic: int, all_clean: int) -> Column:
     return F.when((toxic > 1) & (toxic > share * all_toxic), statistic).otherwise(0)
 
 
-def _most_telling(text: str, odds: Mapping[str, float]) -> list[str]:
-    """The text's candidates with the highest odds, at most one for each word."""
-
-    def strength(term: str) -> tuple[float, int, str]:
-        return odds.get(term, 0), len(term), term
-
-    best_of_words = {max(terms_of(word), key=strength) for word in set(text.split())}
-    ranked = sorted(best_of_words & odds.keys(), key=strength, reverse=True)[:NAMED_PER_EXAMPLE]
-    return [term for term in ranked if odds[term] >= NAMED_SHARE * odds[ranked[0]]]
+def _most_telling(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """As `terms`, each example's candidates with the highest odds, best first and at most one for each word."""
+    terms = map_pieces(examples.select("doc_id", "text"), _list_terms, "doc_id long, word int, terms array<string>")
+    strength = F.struct("odds", F.length("term").alias("length"), "term")
+    ranked = (
+        terms.select("doc_id", "word", F.explode("terms").alias("term"))
+        .join(candidates, "term")
+        .groupBy("doc_id", "word")
+        .agg(F.max(strength).alias("best"))
+        .groupBy("doc_id")
+        .agg(F.slice(F.sort_array(F.collect_set("best"), asc=False), 1, NAMED_PER_EXAMPLE).alias("ranked"))
+    )
+    telling = F.filter("ranked", lambda each: each["odds"] >= NAMED_SHARE * F.col("ranked")[0]["odds"])
+    return ranked.select(telling["term"].alias("terms"))
+
+
+def _list_terms(batch: pa.RecordBatch) -> Columns:
+    ids, numbers, terms = [], [], []
+    for identifier, text in zip(batch["doc_id"].to_pylist(), letters_only(batch["text"]).to_pylist()):
+        words = dict.fromkeys(text.split())
+        ids += [identifier] * len(words)
+        numbers += range(len(words))
+        terms += map(terms_of, words)
+    return ids, numbers, terms

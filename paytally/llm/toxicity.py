@@ -19,7 +19,6 @@ from paytally.llm.toxic_terms import count_terms, select_terms
 from paytally.storage import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 15
 # A standing vote for clean, so that a few distant toxic examples do not count as unanimous.
 _DOUBT = 0.25
@@ -76,13 +75,12 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     vocabulary: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each row's `doc_id` and `score`, the `terms` it was compared by, and as `evidence` its nearest examples.
 
     `labels` marks some of `docs` by `doc_id` as `toxic` or not. Up to `max_examples` of them, drawn by hash, are the
-    examples. Texts are compared by the given `vocabulary`, or else by up to `max_terms` terms chosen from the examples.
+    examples. Texts are compared by the given `vocabulary`, or else by all the terms that the examples single out.
     The `neighbours` nearest vote with the square of their cosine, and ties go to the smaller id. Equal texts get equal
     scores, and texts of any length are read whole.
 
@@ -91,11 +89,11 @@ def score_toxicity(
     one example, which is toxic if any of its labels says so. Without a toxic example every score is 0. Other columns
     are ignored, and no rows give no rows.
     """
-    if min(neighbours, max_examples, max_terms) < 1:
-        raise ValueError("neighbours, max_examples and max_terms must be at least 1")
+    if min(neighbours, max_examples) < 1:
+        raise ValueError("neighbours and max_examples must be at least 1")
     texts = docs.select(doc_id(), valid_text())
     examples = materialize(_draw_examples(texts, labels, max_examples))
-    vocabulary = select_terms(examples, max_terms) if vocabulary is None else sorted(set(vocabulary))
+    vocabulary = select_terms(examples) if vocabulary is None else sorted(set(vocabulary))
     counted = materialize(_with_term_counts(texts, vocabulary))
     counted_examples = _with_term_counts(examples, vocabulary).toArrow().sort_by("doc_id")
     vote = NeighbourVote(counted_examples, _rarity(counted, len(vocabulary)), neighbours)

@@ -1,12 +1,15 @@
 import math
 from collections import Counter
+from itertools import islice, product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from paytally.llm import queries
 from paytally.llm.block_max import BlockMaxIndex, SparseVector
+from paytally.llm.toxic_terms import select_terms
 from paytally.llm.toxicity import score_toxicity
 from tests.llm.helpers import by_id, documents, prose, with_clashing_columns
 
@@ -75,6 +78,28 @@ def test_insults_are_learned_and_odd_rows_each_get_a_score(spark):
     assert all(0 < scores[identifier] < 0.05 for identifier, _ in clean)
 
 
+def test_every_one_of_thousands_of_insults_is_learned(spark):
+    # Made-up words of three letters, which have no stems, stand in for insults.
+    insults = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 2100)]
+    rows = [(n, f"{insults[n % 2100]} {insults[(n + 1 + n // 2100) % 2100]}") for n in range(4200)]
+    rows += [(n, f"zzy zzz {n}") for n in range(4200, 16_000)]
+    labels = spark.createDataFrame([(n, int(n < 4200)) for n, _ in rows], LABEL)
+
+    scores = score_toxicity(documents(spark, [*rows, *enumerate(insults, 20_000)]), labels)
+
+    unseen = scores.where("doc_id >= 20000").collect()
+    assert sorted(term for row in unseen for term in row.terms) == insults
+    assert all(row.evidence and row.score > 0.5 for row in unseen)
+
+
+def test_a_rare_insult_is_kept_behind_very_many_stronger_candidates(spark):
+    # Made-up words stand in for insults.
+    rows = [(prose(1, 20_000), True)] * 4 + [("zzz", True)] * 3 + [(prose(2, 2000), False)] * 150
+    examples = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "text", "toxic"])
+
+    assert "zzz" in select_terms(examples)
+
+
 def test_without_toxic_examples_every_score_is_zero(spark):
     labels = spark.createDataFrame([(1, 0)], LABEL)
 
