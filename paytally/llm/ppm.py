@@ -28,11 +28,17 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """The counts of each byte after every context of up to `order` bytes, built from those of the longest grams."""
+    """The counts of each byte after every context of up to `order` bytes.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
+    `longest` is a row of grams of `order` + 1 bytes and a row of their counts, and may lack rare ones. `shorter` is the
+    same for all grams of `order` bytes, and the shorter contexts are built from it.
+    """
+
+    def __init__(self, longest: np.ndarray, shorter: np.ndarray, order: int) -> None:
+        self._size = longest.shape[1]
         self._levels: list[_Level] = []
-        for depth in range(order + 1 if len(grams) else 0):
+        for depth in range(order + 1 if self._size else order):
+            grams, counts = longest if depth == order else shorter
             level_grams, merged = np.unique(_newest(grams, depth + 1), return_inverse=True)
             level_counts = np.bincount(merged, counts)
             contexts, starts, kinds = np.unique(level_grams >> 8, return_index=True, return_counts=True)
@@ -45,7 +51,7 @@ class ContextTree:
 
     def __len__(self) -> int:
         """How many of the longest grams the tree holds."""
-        return len(self._levels[-1].grams) if self._levels else 0
+        return self._size
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that each gram's newest byte costs: the escapes from its longer contexts, then the byte itself."""
@@ -82,16 +88,16 @@ def gram_windows(data: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[
         for place in range(order):
             early = offsets[:-1] + place
             early = early[(early < offsets[1:]) & (early >= low) & (early < high)]
-            grams[early - low] |= _mask(order + 1) ^ _mask(place + 1)
+            grams[early - low] |= gram_mask(order + 1) ^ gram_mask(place + 1)
         yield grams, offsets.clip(low, high) - low
 
 
-def _mask(size: int) -> int:
+def gram_mask(size: int) -> int:
     return (1 << 8 * size) - 1
 
 
 def _newest(grams: np.ndarray, size: int) -> np.ndarray:
-    return grams & _mask(size)
+    return grams & gram_mask(size)
 
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -103,6 +103,29 @@ def test_a_tie_goes_to_the_first_language_and_the_model_keeps_its_bound(spark):
     assert 0 < sum(len(tree) for tree in twins.trees.values()) <= 500
 
 
+def test_no_gram_is_dropped_while_all_languages_together_fit(spark):
+    training = {"large": prose(1, 150), **{f"small {number}": "abc" for number in range(9)}}
+
+    fitted = train_language_model(documents(spark, [(1, text, name) for name, text in training.items()]), 3, 1100)
+
+    expected = [plain_code_length([training[name]], prose(1)) for name in sorted(training)]
+    assert fitted.code_lengths(pa.array([prose(1)]))[0] == pytest.approx(expected)
+
+
+def test_shorter_contexts_keep_the_counts_of_dropped_grams(spark):
+    text = "the " * 50 + prose(1, 300)
+    docs = documents(spark, [(1, text, "large"), (2, "abc", "small")])
+
+    whole, pruned = (train_language_model(docs, max_grams=bound).trees for bound in (10_000, 100))
+
+    # No text holds a question mark, so these grams are coded by the shorter contexts alone.
+    grams = np.array([int.from_bytes(b"?" + text[start : start + 3].encode()) for start in range(len(text) - 2)])
+    assert len(pruned["small"]) == 3 and 0 < len(pruned["large"]) <= 97
+    assert pruned["large"].code_lengths(grams) == pytest.approx(whole["large"].code_lengths(grams))
+    after_the = (int.from_bytes(b"the") << 8) + np.arange(256)
+    assert np.exp2(-pruned["large"].code_lengths(after_the)).sum() == pytest.approx(1)
+
+
 def test_without_training_rows_every_text_is_undetermined(spark, model):
     empty = documents(spark, [])
 
