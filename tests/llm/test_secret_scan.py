@@ -22,7 +22,7 @@ def known_spans(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = (("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, fewest in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= fewest
@@ -99,8 +99,17 @@ def test_the_allow_list_suppresses_entropy_findings_but_never_known_kinds():
     text, number = f"token={RANDOM_TOKEN}", "3141592653589793238462643383279502"
 
     assert found_in(number) == [("hex", number)]
-    assert found_in(text) == [("assign", RANDOM_TOKEN), ("entropy_base64", RANDOM_TOKEN)]
-    assert found_in(text, Scanner(allowed_values=frozenset([RANDOM_TOKEN]))) == [("assign", RANDOM_TOKEN)]
+    assert found_in(text) == [("assign", text), ("entropy_base64", RANDOM_TOKEN)]
+    assert found_in(text, Scanner(allowed_values=frozenset([RANDOM_TOKEN]))) == [("assign", text)]
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    documents(spark, {1: f'😀 Token = "{"a" * 24}" secret=short'}).write.parquet(f"{tmp_path}/documents.parquet")
+
+    [row] = queries.secret_findings(spark, str(tmp_path)).collect()
+
+    spans = "assign:2:35,hex:11:35"
+    assert row == (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
 
 
 def test_known_kinds_equal_a_plain_search_on_odd_rows(spark):
