@@ -1,68 +1,67 @@
 """Identify a text's language as the one whose compression model codes it in the fewest bits.
 
 Training counts byte grams in all labelled texts, in the tasks first and then by language and gram, so a dominant
-language is spread like any other. The context trees are broadcast, and scoring needs no shuffle.
+language is spread like any other. Every gram is kept. Context trees that fit a task are broadcast, and scoring needs no
+shuffle. Larger ones are divided by context into shards, to which the grams of the texts are sent. The codes are equal.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm.documents import doc_id, valid_text
 from paytally.llm.letters import letters_only
 from paytally.llm.ppm import MAX_ORDER, ContextTree, gram_mask, gram_windows
-from paytally.llm.tasks import Columns, map_pieces, utf8_buffer
-from paytally.operators.skew import lookup
+from paytally.llm.tasks import Columns, in_pieces, map_groups, map_pieces, utf8_buffer
 from paytally.storage import materialize
 
 UNDETERMINED = "und"
-# The trees take some 50 bytes for each of their longest grams.
+# The trees take some 50 bytes for each of their longest grams, and one task builds them for about this many at once.
 MAX_GRAMS = 2_000_000
-_BANDS_PER_DOUBLING = 4
+# A gram's shard depends on the last bytes of its context. The few contexts that are shorter go to every shard.
+_TRUNK_DEPTH = 2
+_HASH_FACTOR = 0x9E3779B1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree for each language, in code point order of the languages."""
+    """The stored `counts` of every `lang` and `gram`, and the number of `shards` in which tasks use them."""
 
     order: int
-    trees: dict[str, ContextTree]
+    counts: DataFrame
+    shards: int
+
+    @cached_property
+    def trees(self) -> dict[str, ContextTree]:
+        """A whole context tree for each language, in code point order. They are built on the driver."""
+        return {name: ContextTree(grams, self.order) for name, grams in _by_language(self.counts.toArrow()).items()}
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The exact bits of each text's letters and word breaks under each tree, one row per text."""
-        bits = np.zeros((len(texts), len(self.trees)))
-        for grams, offsets in gram_windows(*utf8_buffer(letters_only(texts)), self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            present = np.flatnonzero(np.diff(offsets))
-            for language, tree in enumerate(self.trees.values()):
-                bits[present, language] += np.add.reduceat(tree.code_lengths(distinct)[codes], offsets[present])
-        return bits
+        """The exact bits of each text's letters and word breaks under each of the `trees`, one row per text."""
+        return _code_lengths(self.trees, self.order, texts)
 
 
 def train_language_model(labelled: DataFrame, order: int = 3, max_grams: int = MAX_GRAMS) -> LanguageModel:
     """Learn contexts of up to `order` bytes from the whole `text` of every row that has a `lang`.
 
-    All grams are kept unless the languages together have more than `max_grams` of the longest. Then those with the most
-    lose their rarest, and the shorter contexts still count every gram. Repeated rows count each time. Rows with a null
-    `lang` or without text teach nothing, and no rows give a model without languages.
+    All grams are kept. There is a shard for every `max_grams` of them, which sets a task's memory and not the model.
+    Repeated rows count each time. Rows with a null `lang` or without text teach nothing, and no rows give a model
+    without languages.
     """
     if not 0 <= order <= MAX_ORDER or max_grams < 1:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}, and max_grams at least 1")
     texts = labelled.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
     counted = map_pieces(texts, partial(_count_grams, order), "lang string, gram long, count long")
     counts = materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    longest = _by_language(counts if counts.count() <= max_grams else _most_frequent(counts, max_grams))
-    ending = F.col("gram").bitwiseAND(gram_mask(order)).alias("gram")
-    shorter = _by_language(counts.groupBy("lang", ending).agg(F.sum("count").alias("count")))
-    nothing = np.empty((2, 0), np.int64)
-    trees = {name: ContextTree(longest.get(name, nothing), shorter[name], order) for name in sorted(shorter)}
-    return LanguageModel(order, trees)
+    return LanguageModel(order, counts, max(math.ceil(counts.count() / max_grams), 1))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -74,24 +73,116 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     There is one row per input row, also for repeated rows and null ids. A text that is null or has no letter gets
     `und`, score 0 and null bits, and so does every text under a model without languages. Other columns are ignored.
     """
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    texts, schema = docs.select(doc_id(), valid_text()), "doc_id long, lang_pred string, score double, bits double"
+    if model.shards > 1:
+        names, coded = _coded_in_shards(texts, model)
+
+        def decide(batch: pa.RecordBatch) -> Columns:
+            bits = batch["bits"].flatten().to_numpy().reshape(-1, len(names))
+            return batch["doc_id"], *_verdicts(names, bits, batch["lettered"])
+
+        return map_pieces(coded, decide, schema)
+
+    trees, order = docs.sparkSession.sparkContext.broadcast(model.trees), model.order
 
     def identify(batch: pa.RecordBatch) -> Columns:
-        names, rows = list(shared_model.value.trees), batch.num_rows
-        if not names:
-            return batch["doc_id"], [UNDETERMINED] * rows, np.zeros(rows), [None] * rows
-        bits = shared_model.value.code_lengths(batch["text"])
-        shortest = bits.min(axis=1)
-        lettered = pc.match_substring_regex(batch["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-        return (
-            batch["doc_id"],
-            pa.array([*names, UNDETERMINED]).take(np.where(lettered, bits.argmin(axis=1), len(names))),
-            lettered / np.exp2(shortest[:, None] - bits).sum(axis=1),
-            pa.array(shortest, mask=~lettered),
-        )
-
-    schema = "doc_id long, lang_pred string, score double, bits double"
-    return map_pieces(docs.select(doc_id(), valid_text()), identify, schema)
+        bits = _code_lengths(trees.value, order, batch["text"])
+        return batch["doc_id"], *_verdicts(list(trees.value), bits, _has_letter(batch["text"]))
+
+    return map_pieces(texts, identify, schema)
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\p{L}")
+
+
+def _verdicts(names: list[str], bits: np.ndarray, has_letter: pa.Array) -> Columns:
+    """The language, score and bits of each text, from a row of its bits under every language."""
+    if not names:
+        return [UNDETERMINED] * len(bits), np.zeros(len(bits)), [None] * len(bits)
+    shortest, lettered = bits.min(axis=1), has_letter.to_numpy(zero_copy_only=False)
+    return (
+        pa.array([*names, UNDETERMINED]).take(np.where(lettered, bits.argmin(axis=1), len(names))),
+        lettered / np.exp2(shortest[:, None] - bits).sum(axis=1),
+        pa.array(shortest, mask=~lettered),
+    )
+
+
+def _code_lengths(trees: dict[str, ContextTree], order: int, texts: pa.Array) -> np.ndarray:
+    bits = np.zeros((len(texts), len(trees)))
+    for grams, offsets in gram_windows(*utf8_buffer(letters_only(texts)), order):
+        _add_bits(bits, trees.values(), grams, offsets)
+    return bits
+
+
+def _add_bits(bits: np.ndarray, trees: Iterable[ContextTree], grams: np.ndarray, offsets: np.ndarray) -> None:
+    """Add to each row of `bits` what the grams between its two `offsets` cost under each tree."""
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    present = np.flatnonzero(np.diff(offsets))
+    for language, tree in enumerate(trees):
+        bits[present, language] += np.add.reduceat(tree.code_lengths(distinct)[codes], offsets[present])
+
+
+def _coded_in_shards(texts: DataFrame, model: LanguageModel) -> tuple[list[str], DataFrame]:
+    """The languages, and each row's `doc_id`, its `bits` under each of them and whether it is `lettered`."""
+    order, depth = model.order, min(model.order, _TRUNK_DEPTH)
+    shard_of = partial(_shard_of, depth, model.shards)
+    ending = F.col("gram").bitwiseAND(gram_mask(depth)).alias("gram")
+    short_grams = model.counts.groupBy("lang", ending).agg(F.sum("count").alias("count"))
+    trunks = texts.sparkSession.sparkContext.broadcast(_by_language(short_grams.toArrow()))
+
+    def place(batch: pa.RecordBatch) -> Columns:
+        return *batch.columns, shard_of(batch["gram"].to_numpy())
+
+    def code(_: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts, trees = [], []
+        for batch in in_pieces(batches):
+            if not trees:
+                counts.append(batch.select(["lang", "gram", "count"]).drop_null())
+            if not (parts := batch.filter(batch["lang"].is_null())).num_rows:
+                continue
+            if not trees:
+                own, nothing = _by_language(pa.Table.from_batches(counts)), np.empty((2, 0), np.int64)
+                trees = [ContextTree(own.get(name, nothing), order, top, depth) for name, top in trunks.value.items()]
+            bits, offsets = np.zeros((parts.num_rows, len(trees))), parts["grams"].offsets.to_numpy()
+            _add_bits(bits, trees, parts["grams"].flatten().to_numpy(), offsets - offsets[0])
+            yield parts["doc_id"], parts["text_hash"], parts["lettered"], parts["part"], list(bits)
+
+    document, part = ["doc_id", "text_hash", "lettered"], "doc_id long, text_hash long, lettered boolean, part long"
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    divided = map_pieces(hashed, partial(_divide, order, shard_of), f"{part}, shard long, grams array<long>")
+    placed = map_pieces(model.counts, place, "lang string, gram long, count long, shard long")
+    # The counts have no part, so they sort before the texts of their shard.
+    together = placed.unionByName(divided, allowMissingColumns=True)
+    coded = map_groups(together, ["shard"], ["part"], code, f"{part}, bits array<double>")
+    distinct = coded.groupBy(*document, "part").agg(F.first("bits").alias("bits"), F.count("*").alias("copies"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"]
+    zeros = F.array_repeat(F.lit(0.0), len(trunks.value)).cast("array<double>")
+    total = F.aggregate(in_order, zeros, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
+    totals = distinct.groupBy(*document).agg(total.alias("bits"), F.max("copies").cast("int").alias("copies"))
+    each_copy = F.explode(F.array_repeat("bits", F.col("copies"))).alias("bits")
+    return list(trunks.value), totals.select("doc_id", "lettered", each_copy)
+
+
+def _shard_of(depth: int, shards: int, grams: np.ndarray) -> np.ndarray:
+    return ((grams >> 8 & gram_mask(depth)) * _HASH_FACTOR >> 16) % shards
+
+
+def _divide(order: int, shard_of: Callable[[np.ndarray], np.ndarray], batch: pa.RecordBatch) -> Columns:
+    """The grams of each text in numbered parts of one shard each. An empty text is one empty part, in any shard."""
+    data, offsets = utf8_buffer(letters_only(batch["text"]))
+    parts = []
+    for row, (start, end) in enumerate(pairwise(offsets)):
+        own = []
+        for grams, _ in gram_windows(data[start:end], np.array([0, end - start]), order):
+            shards = shard_of(grams)
+            by_shard = np.lexsort((grams, shards))
+            present, firsts = np.unique(shards[by_shard], return_index=True)
+            own += zip(present.tolist(), np.split(grams[by_shard], firsts[1:]))
+        parts += [(row, number, *part) for number, part in enumerate(own or [(row, np.empty(0, np.int64))])]
+    rows, *described = map(list, zip(*parts))
+    return *(each.take(rows) for each in (batch["doc_id"], batch["text_hash"], _has_letter(batch["text"]))), *described
 
 
 def _count_grams(order: int, batch: pa.RecordBatch) -> Columns:
@@ -104,24 +195,10 @@ def _count_grams(order: int, batch: pa.RecordBatch) -> Columns:
     return languages, *np.concatenate(tallies, axis=1)
 
 
-def _by_language(counts: DataFrame) -> dict[str, np.ndarray]:
-    """For each language, a row of its grams and a row of their counts."""
-    table = counts.toArrow().group_by("lang").aggregate([("gram", "list"), ("count", "list")])
+def _by_language(counts: pa.Table) -> dict[str, np.ndarray]:
+    """For each language in code point order, a row of its grams and a row of their counts."""
+    table = counts.group_by("lang").aggregate([("gram", "list"), ("count", "list")]).sort_by("lang")
     return {
         language.as_py(): np.stack((grams.values.to_numpy(), tally.values.to_numpy()))
         for language, grams, tally in zip(table["lang"], table["gram_list"], table["count_list"])
     }
-
-
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """At most `max_grams` of the rows, in whole bands of counts. Room that one language leaves goes to the others."""
-    band = F.floor(_BANDS_PER_DOUBLING * F.log2("count"))
-    bands = counts.groupBy("lang", band).agg(F.count("*").alias("grams"), F.min("count").alias("floor"))
-    so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("floor")))
-    bands = bands.withColumn("so_far", so_far)
-    steps = bands.where(F.col("so_far") <= max_grams).groupBy("so_far").agg(F.sum("grams").alias("grams"))
-    totals = steps.withColumn("total", F.sum("grams").over(Window.orderBy("so_far")))
-    share = totals.where(F.col("total") <= max_grams).agg(F.max("so_far")).first()[0] or 0
-    fitting = bands.where(F.col("so_far") <= share)
-    floors = materialize(fitting.groupBy("lang").agg(F.min("floor").alias("floor")))
-    return lookup(counts, floors, "lang", "gram").where(F.col("count") >= F.col("floor")).drop("floor")

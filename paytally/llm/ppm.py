@@ -30,15 +30,16 @@ class _Level(NamedTuple):
 class ContextTree:
     """The counts of each byte after every context of up to `order` bytes.
 
-    `longest` is a row of grams of `order` + 1 bytes and a row of their counts, and may lack rare ones. `shorter` is the
-    same for all grams of `order` bytes, and the shorter contexts are built from it.
+    `longest` is a row of grams of `order` + 1 bytes and a row of their counts. For a branch of the tree, it holds only
+    the grams whose contexts end in certain `trunk_depth` bytes, and `trunk` counts all grams of that many bytes. The
+    branch codes any gram with such a context exactly as the whole tree does.
     """
 
-    def __init__(self, longest: np.ndarray, shorter: np.ndarray, order: int) -> None:
+    def __init__(self, longest: np.ndarray, order: int, trunk: np.ndarray | None = None, trunk_depth: int = 0) -> None:
         self._size = longest.shape[1]
         self._levels: list[_Level] = []
-        for depth in range(order + 1 if self._size else order):
-            grams, counts = longest if depth == order else shorter
+        for depth in range(order + 1 if self._size else trunk_depth):
+            grams, counts = trunk if depth < trunk_depth else longest
             level_grams, merged = np.unique(_newest(grams, depth + 1), return_inverse=True)
             level_counts = np.bincount(merged, counts)
             contexts, starts, kinds = np.unique(level_grams >> 8, return_index=True, return_counts=True)

@@ -49,6 +49,10 @@ def plain_code_length(training, text, order=3):
     return bits
 
 
+def distinct_grams(text, order):
+    return len({("?" * order + text)[start : start + order + 1] for start in range(len(text))})
+
+
 def test_code_lengths_equal_those_of_a_plain_coder(model):
     texts = ["the lazy fox", "", "a", "über alles", "язык", "zq", prose(1)]
 
@@ -100,7 +104,9 @@ def test_a_tie_goes_to_the_first_language_and_the_model_keeps_its_bound(spark):
     twins = train_language_model(docs, order=2, max_grams=500)
 
     assert {(row.lang_pred, row.score) for row in identify_languages(docs, twins).collect()} == {("a", 0.5)}
-    assert 0 < sum(len(tree) for tree in twins.trees.values()) <= 500
+    grams = distinct_grams(prose(1, 2000), 2)
+    assert [len(tree) for tree in twins.trees.values()] == [grams, grams]
+    assert twins.shards == math.ceil(2 * grams / 500)
 
 
 def test_no_gram_is_dropped_while_all_languages_together_fit(spark):
@@ -120,12 +126,25 @@ def test_shorter_contexts_keep_the_counts_of_dropped_grams(spark):
 
     # No text holds a question mark, so these grams are coded by the shorter contexts alone.
     grams = np.array([int.from_bytes(b"?" + text[start : start + 3].encode()) for start in range(len(text) - 2)])
-    assert len(pruned["small"]) == 3 and 0 < len(pruned["large"]) <= 97
+    assert len(pruned["small"]) == 3 and len(pruned["large"]) == distinct_grams(text, 3)
     assert pruned["large"].code_lengths(grams) == pytest.approx(whole["large"].code_lengths(grams))
     after_the = (int.from_bytes(b"the") << 8) + np.arange(256)
     assert np.exp2(-pruned["large"].code_lengths(after_the)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order, max_grams", [(3, 10), (1, 40), (0, 20)])
+def test_a_model_too_large_for_one_task_gives_the_same_answers(spark, order, max_grams):
+    labelled = documents(spark, [(None, text, name) for name, texts in TRAINING.items() for text in texts])
+    rows = [(1, "the dog"), (1, "the dog"), (1, "über alles"), (None, "язык"), (2, None), (3, "12"), (4, prose(1))]
+    docs = documents(spark, rows)
+    whole, divided = train_language_model(labelled, order), train_language_model(labelled, order, max_grams)
+
+    expected, found = (identify_languages(docs, each).orderBy("doc_id", "bits").collect() for each in (whole, divided))
+
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), abs=1e-9) for row in expected]
+    assert divided.shards > 1 and "trees" not in vars(divided)
+
+
 def test_without_training_rows_every_text_is_undetermined(spark, model):
     empty = documents(spark, [])
 
