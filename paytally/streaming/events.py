@@ -76,7 +76,8 @@ class AuditJob(_FirstSeenJob):
             "seq", *STREAM_PAYMENT_KEY, "delay_seconds", "confirmed", "late", "expired"
         )
         firsts = first_seen(self.source, self.policy).select("seq", "watermark", F.lit(True).alias("first"))
-        return events.unionByName(firsts, allowMissingColumns=True)
+        # The micro-batch is cached, where one task's share of the compressed files would grow many times over.
+        return events.repartition("seq").unionByName(firsts, allowMissingColumns=True)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -56,9 +56,10 @@ class FeedTotalsJob(WindowJob):
         problem = F.col("problem") if "problem" in self.source.columns else first_problem(self.source)
         fields = self.source.drop("problem").columns
         delivered = self._as_feed(self.source.withColumn("delivered", F.struct(*fields, problem.alias("problem"))))
+        rows = flagged_feed(delivered, self.policy).select("delivered", "window_start", "expired")
+        # The micro-batch is cached, where one task's share of the compressed files would grow many times over.
         return first_seen(self._as_feed(self.source), self.policy, self._PAYLOAD).unionByName(
-            flagged_feed(delivered, self.policy).select("delivered", "window_start", "expired"),
-            allowMissingColumns=True,
+            rows.repartition("delivered.seq"), allowMissingColumns=True
         )
 
     def _advance(self, batch: DataFrame, batch_id: int, watermark: int) -> None:
