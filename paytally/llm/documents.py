@@ -36,9 +36,15 @@ def document_key() -> Column:
     return F.struct(*parts).cast(KEY_TYPE).alias("key")
 
 
+def has_other_white_space(text: Column) -> Column:
+    """Whether a text has white space besides spaces and line feeds. Asking costs far less than a pattern does."""
+    return text.contains("\t") | text.contains("\r") | text.contains("\x0b") | text.contains("\x0c")
+
+
 def words_of(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of a text, in order. Splitting at one character is faster than matching each word."""
+    spaced = F.when(has_other_white_space(text), F.regexp_replace(text, r"[\x09-\x0D]", " "))
+    return F.array_remove(F.split(spaced.otherwise(F.array_join(F.split(text, "\n"), " ")), " "), "")
 
 
 def count_matches(text: Column, pattern: str) -> Column:
