@@ -20,8 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paytally.llm.documents import WORD, document_key, let, text_or_empty, words_of
-from paytally.llm.passages import repeated_passages, stretch, without_stretches
+from paytally.llm.documents import WORD, document_key, has_other_white_space, let, text_or_empty
+from paytally.llm.passages import repeated_passages, shared_fingerprints, stretch, without_stretches
 from paytally.operators.skew import lookup, with_group_aggregates
 from paytally.storage import materialize
 
@@ -43,7 +43,7 @@ class LongRun:
 
     def holds(self, run: Column) -> Column:
         """Whether an array of lines is a long run."""
-        words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
+        words = sum((F.zeroifnull(F.get(run, line)["words"]) for line in range(self.min_lines - 1)), F.lit(0))
         return (F.size(run) >= self.min_lines) | (words >= self.min_words)
 
 
@@ -97,21 +97,29 @@ def _hashed_lines() -> Column:
     """The `hash`, the count of `words` and the line `number` of each line that has a word."""
 
     def describe(line: Column, number: Column) -> Column:
-        def from_words(words: Column) -> Column:
-            return F.struct(F.xxhash64(words).alias("hash"), F.size(words).alias("words"), number.alias("number"))
+        gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        words = F.when(line == "", 0).otherwise(gaps + 1)
+        return F.struct(F.xxhash64(line).alias("hash"), words.alias("words"), number.alias("number"))
 
-        return let(words_of(line), from_words)
-
-    return F.filter(F.transform(F.split(text_or_empty(), "\n"), describe), lambda line: line["words"] > 0)
+    # With one space between its words and none around them, a line can be hashed without being split.
+    text = text_or_empty()
+    uneven = has_other_white_space(text) | text.contains("  ")
+    spaced = F.when(uneven, F.regexp_replace(F.regexp_replace(text, r"[\t\x0B-\x0D]", " "), "  +", " ")).otherwise(text)
+    lines = F.transform(F.split(spaced, "\n"), lambda line: F.trim(line))
+    return F.filter(F.transform(lines, describe), lambda line: line["words"] > 0)
 
 
 def _fingerprints(hashed: DataFrame, long_run: LongRun) -> DataFrame:
     """The `position` and `hash` of every line that is the minimum of a window."""
 
     def minimum(_: Column, start: Column) -> Column:
-        runs = F.array(*(F.slice("lines", start + 1, size + 1) for size in range(long_run.min_lines)))
-        window = F.get(F.filter(runs, long_run.holds), 0)["hash"]
-        return let(window, lambda hashes: (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int"))
+        window, words = [], F.lit(0)
+        for step in range(long_run.min_lines):
+            line = F.get("lines", start + step)
+            window.append(F.when(words < long_run.min_words, line["hash"]))
+            words += F.zeroifnull(line["words"])
+        smallest = let(F.array(*window), lambda hashes: F.array_position(hashes, F.array_min(hashes)).cast("int") - 1)
+        return F.when((start + long_run.min_lines <= F.size("lines")) | (words >= long_run.min_words), start + smallest)
 
     def fingerprint(position: Column) -> Column:
         return F.struct(position.alias("position"), F.col("lines")[position]["hash"].alias("hash"))
@@ -122,34 +130,27 @@ def _fingerprints(hashed: DataFrame, long_run: LongRun) -> DataFrame:
 
 def _shared_positions(fingerprints: DataFrame) -> DataFrame:
     """Each document's `seeds`: the positions whose fingerprint also occurs at another."""
-    counted = with_group_aggregates(fingerprints.withColumn("one", F.lit(1)), ["hash"], "key", places=(F.sum, "one"))
-    return counted.where(F.col("places") > 1).groupBy("key").agg(F.collect_list("position").alias("seeds"))
+    return shared_fingerprints(fingerprints).groupBy("key").agg(F.collect_list("position").alias("seeds"))
 
 
 def _extended(seeded: DataFrame, long_run: LongRun) -> DataFrame:
     """The long runs of at most `min_lines` lines that extending each seed to the left and right leads to."""
-    lines, most = F.col("lines"), long_run.min_lines
-
-    def extents(seed: Column) -> Column:
-        ends = ((seed - left, seed + right) for left in range(most) for right in range(most - left))
-        return F.array(*(F.struct(first.alias("first"), last.alias("last")) for first, last in ends))
-
-    def run_of(extent: Column) -> Column:
-        return F.slice(lines, extent["first"] + 1, extent["last"] - extent["first"] + 1)
-
-    def is_long(extent: Column) -> Column:
-        return F.when((extent["first"] >= 0) & (extent["last"] < F.size(lines)), long_run.holds(run_of(extent)))
-
-    def describe(extent: Column) -> Column:
-        return F.struct(
-            F.xxhash64(run_of(extent)["hash"]).alias("content"),
-            F.struct("key", lines[extent["first"]]["number"].alias("line")).alias("place"),
-            extent["first"].alias("first"),
-            extent["last"].alias("last"),
-            lines[extent["last"]]["number"].alias("last_line"),
-        )
-
-    return seeded.select(F.inline(F.transform(F.filter(F.flatten(F.transform("seeds", extents)), is_long), describe)))
+    lines, first, length = F.col("lines"), F.col("first"), F.col("length")
+    last, run = first + length - 1, F.slice(lines, first + 1, length)
+
+    def extents(size: int) -> Column:
+        firsts = F.array_distinct(F.flatten(F.transform("seeds", lambda seed: F.sequence(seed - size + 1, seed))))
+        return F.struct(F.lit(size).alias("length"), firsts.alias("firsts"))
+
+    by_length = seeded.select("key", "lines", F.array(*map(extents, range(1, long_run.min_lines + 1))).alias("extents"))
+    runs = by_length.select("key", "lines", F.inline_outer("extents")).withColumn("first", F.explode("firsts"))
+    return runs.where(F.when((first >= 0) & (last < F.size(lines)), long_run.holds(run))).select(
+        F.xxhash64(run["hash"]).alias("content"),
+        F.struct("key", lines[first]["number"].alias("line")).alias("place"),
+        "first",
+        last.alias("last"),
+        lines[last]["number"].alias("last_line"),
+    )
 
 
 def _common_lines(hashed: DataFrame, long_run: LongRun) -> DataFrame:

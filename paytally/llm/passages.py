@@ -4,6 +4,7 @@ A window is `min_words` consecutive words, whatever white space parts them. Its
 at its smallest word hash, so all its copies share one. Only the windows around a shared fingerprint are compared whole.
 
 A stretch is a `first_word` and a `last_word`, counted from 0 through the text. Everything is built from SQL functions.
+Spark compiles expressions over rows but interprets lambdas, so the work for each word or window is done on rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from paytally.llm.documents import WORD, let, text_or_empty, words_of
 from paytally.storage import materialize
 
 _GAP = r"[\x20\x09-\x0D]+"
-_POSITION_BITS = 32
+# The most words among which a window chooses. More would make the generated code too long for the JVM to compile.
+_MAX_CHOICES = 30
 
 
 def repeated_passages(texts: DataFrame, deleted: DataFrame, min_words: int) -> DataFrame:
@@ -22,29 +24,39 @@ def repeated_passages(texts: DataFrame, deleted: DataFrame, min_words: int) -> D
     `deleted` has by `key` the stretches that are `gone` anyway. A window inside one is neither a copy nor an original.
     """
     candidates = materialize(_candidate_starts(texts, deleted, min_words))
-
-    def windows(hashes: Column) -> Column:
-        def window(start: Column) -> Column:
-            return F.struct(start.alias("start"), _hash_of(hashes, start, min_words).alias("content"))
-
-        return F.transform("starts", window)
-
+    hashed = texts.join(candidates.hint("shuffle_hash"), "key").select("key", "starts", _word_hashes())
     # Only the earliest place of a content is sent back, so the copies of a very common one never meet in a task.
     originals = (
-        texts.join(candidates.hint("shuffle_hash"), "key")
-        .select("key", F.inline(let(_word_hashes(), windows)))
+        hashed.select("key", "hashes", F.explode("starts").alias("start"))
+        .select("key", "start", _hash_of(F.col("start"), min_words).alias("content"))
         .groupBy("content")
         .agg(F.min(F.struct("key", "start")).alias("place"))
         .groupBy(F.col("place.key").alias("key"))
         .agg(F.collect_list("place.start").alias("originals"))
     )
-    copies = F.array_except("starts", F.coalesce("originals", F.array()))
-    passages = united(F.transform(copies, lambda start: stretch(start, start + min_words - 1)))
+
+    def covering(copies: Column) -> Column:
+        """Windows that cover what all `copies` do. Of consecutive ones, the ends and one in `min_words` are enough."""
+
+        def needed(start: Column, at: Column) -> Column:
+            return (start % min_words == 0) | ~(F.get(copies, at + 1) - F.get(copies, at - 1)).eqNullSafe(2)
+
+        return F.transform(F.filter(copies, needed), lambda start: stretch(start, start + min_words - 1))
+
+    passages = united(let(F.array_except("starts", F.coalesce("originals", F.array())), covering))
     return candidates.join(originals.hint("shuffle_hash"), "key", "left").select(
         "key", passages.alias("removed_passages")
     )
 
 
+def shared_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """The rows whose `hash` another row has too. They are computed only once."""
+    stored = materialize(fingerprints)
+    shared = stored.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    # Stored, so that both sides of the join are plain shuffles and Spark can split that of a very common hash.
+    return stored.join(materialize(shared).hint("shuffle_hash"), "hash", "left_semi")
+
+
 def stretch(first: Column, last: Column) -> Column:
     """The words from `first` to `last`, both included."""
     return F.struct(first.alias("first_word"), last.alias("last_word"))
@@ -96,16 +108,16 @@ def _joint(before: Column, after: Column) -> Column:
 
 
 def _word_hashes() -> Column:
-    return F.transform(words_of(text_or_empty()), lambda word: F.xxhash64(word))
+    return F.transform(words_of(text_or_empty()), lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _hash_of(hashes: Column, start: Column, size: int) -> Column:
-    """One hash of `size` words. Inside a lambda, `slice` would copy the whole array each time."""
-    return F.xxhash64(*(F.get(hashes, start + step) for step in range(size)))
+def _hash_of(start: Column, size: int) -> Column:
+    """One hash of `size` of the `hashes`. Not for use inside a lambda, where `slice` copies the whole array."""
+    return F.xxhash64(F.slice("hashes", start + 1, size))
 
 
 def _candidate_starts(texts: DataFrame, deleted: DataFrame, min_words: int) -> DataFrame:
-    """Each document's `starts`: those of the windows that are not gone and whose fingerprint occurs elsewhere too."""
+    """Each document's ascending `starts`: those of the windows that are not gone and whose fingerprint recurs."""
 
     def stays(first_start: Column, last_start: Column) -> Column:
         def covers(gone: Column) -> Column:
@@ -113,47 +125,34 @@ def _candidate_starts(texts: DataFrame, deleted: DataFrame, min_words: int) -> D
 
         return F.col("gone").isNull() | ~F.exists("gone", covers)
 
-    winnowed = texts.select("key", let(_word_hashes(), lambda hashes: _fingerprints(hashes, min_words)).alias("all"))
-    staying = F.filter("all", lambda fingerprint: stays(fingerprint["first"], fingerprint["last"])).alias("staying")
-    stored = materialize(winnowed.join(deleted.hint("shuffle_hash"), "key", "left").select("key", staying))
-    fingerprints = stored.select("key", F.inline("staying"))
-    shared = fingerprints.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    # Stored, so that both sides of the join are plain shuffles and Spark can split that of a very common phrase.
-    seeds = fingerprints.join(materialize(shared).hint("shuffle_hash"), "hash", "left_semi")
+    # Most fingerprints occur once, so only the others are checked against what is gone, and then counted again.
+    shared = shared_fingerprints(_fingerprints(texts, min_words)).join(deleted.hint("shuffle_hash"), "key", "left")
+    seeds = shared_fingerprints(shared.where(stays(F.col("first"), F.col("last"))).drop("gone"))
     ranges = seeds.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
-    starts = F.flatten(F.transform("ranges", lambda each: F.sequence(each["first"], each["last"])))
-    return ranges.join(deleted.hint("shuffle_hash"), "key", "left").select(
-        "key", F.filter(starts, lambda start: stays(start, start)).alias("starts")
-    )
-
-
-def _fingerprints(hashes: Column, min_words: int) -> Column:
-    """Each fingerprint's `hash`, and the starts of the `first` and `last` window that has it. Null without a window."""
-    phrase, final = 2 * min_words // 5 + 1, F.size(hashes) - min_words
-
-    def ranked(word: Column, position: Column) -> Column:
-        return F.shiftleft(word, _POSITION_BITS).bitwiseOR(position)
-
-    def widened(minima: Column, step: int) -> Column:
-        return let(minima, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), lambda a, b: F.least(a, b)))
-
-    def described(minima: Column) -> Column:
-        def from_firsts(firsts: Column) -> Column:
-            def describe(first: Column, at: Column) -> Column:
-                position = minima[first].bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-                return F.struct(
-                    let(position, lambda start: _hash_of(hashes, start, phrase)).alias("hash"),
-                    first.alias("first"),
-                    F.coalesce(F.get(firsts, at + 1) - 1, final).alias("last"),
-                )
-
-            return F.transform(firsts, describe)
-
-        starts = F.sequence(F.lit(0), final)
-        return let(F.filter(starts, lambda start: ~minima[start].eqNullSafe(F.get(minima, start - 1))), from_firsts)
-
-    # The low bits of a minimum hold its position. Each pass doubles the words that it is taken over.
-    minima, width, choices = F.transform(hashes, ranked), 1, min_words - phrase + 1
-    while width < choices:
-        minima, width = widened(minima, min(width, choices - width)), 2 * width
-    return F.when(final >= 0, let(minima, described))
+    starts = F.flatten(F.transform(F.sort_array("ranges"), lambda each: F.sequence(each["first"], each["last"])))
+    staying = F.when(F.col("gone").isNull(), starts).otherwise(F.filter(starts, lambda start: stays(start, start)))
+    return ranges.join(deleted.hint("shuffle_hash"), "key", "left").select("key", staying.alias("starts"))
+
+
+def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each fingerprint's `key` and `hash`, and the starts of the `first` and `last` window that has it."""
+    choices = min(min_words - 2 * min_words // 5, _MAX_CHOICES)
+    position, own = F.col("position"), F.col("own")
+
+    def reach(direction: int, most: int = choices - 1) -> Column:
+        """Over how many words to one side this one is the smallest, of equals the leftmost. Most lose at once."""
+        others = [F.get("hashes", position + direction * (far + 1)) for far in range(most)]
+        beaten = (F.when(other <= own if direction < 0 else other < own, far) for far, other in enumerate(others))
+        return F.coalesce(*beaten, F.lit(most))
+
+    # An inner generator would get a filter for empty arrays, which would split every text once more.
+    words = texts.select("key", _word_hashes()).select("*", F.posexplode_outer("hashes").alias("position", "own"))
+    # The smallest word of a window is the smallest of at least half a window to one side.
+    half = choices // 2
+    ranges = words.where(F.when(reach(-1, half) == half, position.isNotNull()).otherwise(reach(1, half) == half))
+    first = F.greatest(position - reach(-1), F.lit(0))
+    last = F.least(position + reach(1) - (choices - 1), F.size("hashes") - min_words)
+    # A generator gets a method of its own in the generated code, which keeps each of them short.
+    ranges = ranges.withColumn("first", F.explode(F.array(first))).withColumn("last", F.explode(F.array(last)))
+    chosen = ranges.where(F.col("first") <= F.col("last"))
+    return chosen.select("key", _hash_of(position, min_words - choices + 1).alias("hash"), "first", "last")

@@ -1,9 +1,11 @@
+import re
 from random import Random
 
 import pytest
 
-from paytally.llm import queries
+from paytally.llm import passages, queries
 from paytally.llm.line_dedup import LongRun, deduplicate_lines, drop_repeated_lines
+from paytally.storage import materialize
 from tests.llm.brute_force import without_repeated_runs
 from tests.llm.helpers import by_id, documents, prose, with_clashing_columns
 
@@ -90,5 +92,26 @@ def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(spark):
     assert kept.dtypes == docs.dtypes
 
 
+def test_words_are_winnowed_by_code_that_the_jvm_compiles(spark, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(passages, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+
+    deduplicate_lines(documents(spark, {1: prose(1)}))
+
+    for rows in stored:
+        rows.explain()
+        rows.explain("codegen")
+    plans = capsys.readouterr().out
+    assert re.search(r"\*\(\d+\) Generate posexplode\(hashes", plans)
+    # The JVM interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plans))) < 8000
+
+
+def test_lines_are_equal_whatever_white_space_parts_their_words(spark):
+    texts = {1: "a b\nc d\ne f", 2: " a \t b\r\n\x0b\nc\x0cd  \ne   f\nown", 3: "a\xa0b\nc d\ne f", 4: "ab\nc d\ne f"}
+
+    assert texts_of(deduplicate_lines(documents(spark, texts))) == {**texts, 2: "own"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
