stream_totals_job: drop accepted deliveries before caching a micro-batch

Symptom: Each micro-batch shuffled and cached every raw row and read that cache three more times, though only the refused rows are ever written.
Evidence: On 2.5 million payments the job shuffled 353 MB, 168 MB of it raw rows, and read 1,958 MB, nearly all from the cache, in 31 stages.
Fix: Keep only the refused deliveries and the first copies without their ids, drop the shuffle of raw rows, and cache on disk so that a file full of refused rows cannot crowd a task's memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1768 -> 1646 s, shuffle 3.75 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 22.27 -> 4.71 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8723 -> 8036 s, shuffle 24.18 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 104.47 -> 30.13 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1545 -> 1471 s, shuffle 3.64 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 22.35 -> 4.68 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -109,9 +110,9 @@ def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
+def cached(batch: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a micro-batch while several writes draw on it, so that its state is updated only once."""
-    batch.persist()
+    batch.persist(level)
     try:
         yield batch
     finally:

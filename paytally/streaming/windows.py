@@ -7,6 +7,7 @@ one row per open window is kept in a small table, and each micro-batch advances
 
 from abc import abstractmethod
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -84,6 +85,8 @@ class WatermarkLog:
 class WindowJob(PolicyJob):
     """A job that keeps something for each open window, in `<output>/open_windows`."""
 
+    _BATCH_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
     def __init__(self, source: DataFrame, output: str, policy: WindowPolicy = DEFAULT_POLICY) -> None:
         super().__init__(source, output, policy)
         self.open_windows = CarriedTable(self.spark, f"{output}/open_windows")
@@ -98,10 +101,17 @@ class WindowJob(PolicyJob):
         """Add one micro-batch, move to its watermark and publish. Must be safe to repeat."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"windows": self._updates().writeStream.outputMode("update").foreachBatch(self._on_batch)}
+        def on_updates(batch: DataFrame, batch_id: int) -> None:
+            self._on_batch(self._needed(batch, batch_id), batch_id)
+
+        return {"windows": self._updates().writeStream.outputMode("update").foreachBatch(on_updates)}
+
+    def _needed(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The part of a micro-batch that is cached for `_advance`. It must keep the greatest `watermark`."""
+        return batch
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, self._BATCH_STORAGE):
             watermark = batch.agg(F.max("watermark")).first()[0]
             if watermark is not None:
                 self._advance(batch, batch_id, self.watermarks.advance(batch_id, watermark))
@@ -111,7 +121,7 @@ class WindowJob(PolicyJob):
 
     def _close_all_windows(self) -> None:
         no_rows = self.spark.createDataFrame([], self._updates().schema).limit(0)
-        self._advance(no_rows, FINAL_BATCH, END_OF_TIME)
+        self._advance(self._needed(no_rows, FINAL_BATCH), FINAL_BATCH, END_OF_TIME)
 
     def _in_remembered_windows(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Leave out the rows that landed after their window was forgotten. They would start its total anew."""

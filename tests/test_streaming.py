@@ -210,6 +210,31 @@ def test_the_raw_job_records_every_payment_that_it_refuses(session, tmp_path, ou
     assert rows_of(job.quarantine.read(), "amount") == [(16,)]
 
 
+def test_the_raw_job_records_each_copy_of_a_refused_row_as_it_came(session, tmp_path, output):
+    inbox = Inbox(session, tmp_path / "raw", RAW_PAYMENT)
+    job = RawTotalsJob(inbox.stream, output)
+    # The malformed time is made up for the test.
+    blank, malformed = (None,) * 6, ("bad", "m-a", "yesterday", None, 1, "CONFIRMED")
+    overtaken, slow = payment("counted", 5, 7, None, status=None), payment("", 10, 181, 8)
+    ahead = payment("ahead", 7_200, 7_200, 2)
+
+    inbox.feed(job, payment("counted", 5, 6, 1), payment("no-status", 7_200, 7_200, None, status=None))
+    inbox.feed(job, blank, blank, malformed, overtaken, overtaken, slow, slow, ahead, ahead)
+
+    assert rows_of(job.read(), "total") == [(1,), (2,)]
+    assert rows_of(job.quarantine.read()) == [
+        (3, *blank, "no_event_id"),
+        (4, *blank, "no_event_id"),
+        (5, *malformed, "bad_event_time"),
+    ]
+    assert rows_of(job.dead_letters.read()) == [
+        (6, *overtaken, "out_of_order"),
+        (7, *overtaken, "out_of_order"),
+        (8, *slow, "too_late"),
+        (9, *slow, "too_late"),
+    ]
+
+
 def test_a_file_that_lands_out_of_order_is_a_dead_letter_and_no_duplicate(inbox, output):
     totals, audit = PaneUpsertJob(inbox.stream, f"{output}/totals"), AuditJob(inbox.stream, f"{output}/audit")
     steps = [
