conflicting_duplicates: count distinct values only where copies may disagree

Symptom: The three distinct counts expanded every payment to four rows and shuffled them twice, although most ids have no conflict.
Evidence: On 2.5 million payments the query shuffled 819 MB, 695 MB of it after the expansion, and its largest task held 319 MB.
Fix: Drop the ids whose copies agree after one shuffle by id; hot ids are found in a pass over the key columns, spread over all tasks and always counted in full.
Effect: at 1 GB of input CPU 774 -> 526 s, shuffle 9.00 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.72 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1040 -> 319 MB; at 6 GB of input CPU 3506 -> 2410 s, shuffle 54.67 -> 13.85 GB, spill 0.00 -> 0.38 GB, read 3.12 -> 4.34 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 870 -> 635 s, shuffle 8.76 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.72 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1040 -> 319 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.money import sum_where
@@ -12,7 +12,7 @@ from paytally.operators.components import connected_components
 from paytally.operators.dedup import first_copies
 from paytally.operators.feed import STREAM_PAYMENT_KEY
 from paytally.operators.running import min_before, with_running
-from paytally.operators.skew import with_group_aggregates
+from paytally.operators.skew import hot_key_salt, with_group_aggregates
 from paytally.operators.sweeps import smallest_covering, sums_per_setting, with_each_setting
 from paytally.operators.timing import flagged_payments, typed_payments
 from paytally.operators.totals import with_text_start
@@ -27,7 +27,7 @@ RETRY_HORIZONS = (0, 1, 10, 30, 60, 120, 180, 600, 3_600, 86_400)
 def conflicting_duplicates(payments: DataFrame) -> DataFrame:
     """The payments whose copies disagree in event time, amount or status. Null counts as a value."""
     compared = {"distinct_times": "event_time", "distinct_amounts": "amount", "distinct_statuses": "status"}
-    variants = valid_payments(payments).groupBy(*PAYMENT_KEY, *compared.values()).agg(
+    variants = _possible_conflicts(payments, [*compared.values()]).groupBy(*PAYMENT_KEY, *compared.values()).agg(
         F.count("*").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
     distinct_counts = (
@@ -42,6 +42,19 @@ def conflicting_duplicates(payments: DataFrame) -> DataFrame:
     return ids.where(F.greatest(*compared) > 1)
 
 
+def _possible_conflicts(payments: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """All valid copies of the ids that may disagree in `fields`.
+
+    Counting distinct values shuffles each row several times over, so the ids whose copies agree are dropped first.
+    A hot id is spread over the tasks and kept, since none of them sees all its copies.
+    """
+    salt = hot_key_salt(payments, PAYMENT_KEY, "seq").alias("salt")
+    copies = valid_payments(payments).select(*PAYMENT_KEY, salt, "seq", F.struct(*fields).alias("variant"))
+    same_id = Window.partitionBy(*PAYMENT_KEY, "salt")
+    compared = copies.withColumn("disagree", F.min("variant").over(same_id) != F.max("variant").over(same_id))
+    return compared.where(F.col("disagree") | F.isnotnull("salt")).select(*PAYMENT_KEY, "seq", "variant.*")
+
+
 def masked_confirmations(payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """The payments that never count, although a copy would, because an unusable copy claimed the id first."""
     eligible_seq = F.when(F.col("eligible"), F.col("seq"))

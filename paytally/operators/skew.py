@@ -11,6 +11,9 @@ from paytally.session import shuffle_partitions
 MAX_ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+# A key is hot if it would fill this much of an evenly loaded task. Spark finds no share of all rows below the second.
+_HOT_TASK_SHARE = 0.1
+_LEAST_FOUND_SHARE = 1e-4
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -18,6 +21,18 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
 
 
+def hot_key_salt(rows: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
+    """A salt that divides each hot key of `rows` by the values of `spread_by`, and is null for nearly all other keys.
+
+    A key is salted in all of its rows or in none. Finding them takes one pass over the key columns, which brings
+    at most 10,000 hashes to Spark's driver.
+    """
+    partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    share = max(_HOT_TASK_SHARE / partitions, _LEAST_FOUND_SHARE)
+    (hot,) = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], share).first()
+    return F.when(key_hash.isin(hot), F.pmod(F.xxhash64(spread_by), partitions))
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **results: tuple[Callable[[str], Column], str]
 ) -> DataFrame:
