@@ -4,7 +4,7 @@ from dataclasses import asdict
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.functions.money import exact_add, exact_sum
@@ -48,14 +48,15 @@ class IncrementalTotals:
         loads = self.seen.commits()
         latest = loads[-1].number if loads else -1
         load_no = latest + 1 if load_no is None else load_no
+        days: dict[int, list[int]] = {}
         if load_no > latest:
-            self._claim_ids(payments, load_no, earlier=loads)
+            days[load_no] = self._claim_ids(payments, load_no, earlier=loads)
         elif all(load.number != load_no for load in loads):
             raise ValueError(f"load {load_no} cannot be applied after load {latest}")
         settled = set(self.totals.versions())
         for load in self.seen.commits():
             if load.number not in settled:
-                self._settle(load)
+                self._settle(load, days.get(load.number))
         return load_no
 
     def changes(self, load_no: int) -> DataFrame:
@@ -67,22 +68,30 @@ class IncrementalTotals:
         """The current totals, each with the `load_no` that last added to it."""
         return as_results(self.totals.read().select(*WINDOW_KEY, "total", "load_no"), self.policy)
 
-    def _claim_ids(self, payments: DataFrame, load_no: int, earlier: list[Commit]) -> None:
+    def _claim_ids(self, payments: DataFrame, load_no: int, earlier: list[Commit]) -> list[int]:
+        """Commit the load's new ids, and return the days of the windows that they add to.
+
+        Those days and the load's size are taken from the writes, which saves a scan for each.
+        """
+        stored, committed = Observation(), Observation()
+        days = F.collect_set(F.when(F.isnotnull("accepted_amount"), _window_day())).alias("days")
         fresh = claims(payments, self.policy).select(
             F.xxhash64(*PAYMENT_KEY).alias("id_hash"), *PAYMENT_KEY, "window_start", "accepted_amount"
         )
         with temporary_tables(payments.sparkSession) as store:
             if earlier:
-                fresh = store(fresh)
-                known = with_hashes_of(self.seen.read(earlier), fresh, store)
+                fresh = store(fresh.observe(stored, F.count("*").alias("ids")))
+                known = with_hashes_of(self.seen.read(earlier), fresh, store, load_size=stored.get["ids"])
                 fresh = fresh.join(known, list(PAYMENT_KEY), "left_anti")
-            self.seen.write(fresh.sortWithinPartitions("id_hash"), load_no)
+            self.seen.write(fresh.sortWithinPartitions("id_hash").observe(committed, days), load_no)
+        return committed.get["days"]
 
-    def _settle(self, load: Commit) -> None:
+    def _settle(self, load: Commit, days: list[int] | None) -> None:
+        """Add a load's accepted amounts to the totals. Their `days` are unknown if the load was interrupted."""
         accepted = self.seen.read([load]).where(F.col("accepted_amount").isNotNull())
         added = accepted.groupBy(*WINDOW_KEY).agg(exact_sum("accepted_amount").alias("added_amount"))
         if self.totals.versions():
-            previous = self.totals.read(_on_days_of(accepted)).withColumn("previous_total", F.col("total"))
+            previous = self.totals.read(_on_days_of(accepted, days)).withColumn("previous_total", F.col("total"))
             added = added.join(previous.select(*WINDOW_KEY, "previous_total"), list(WINDOW_KEY), "left")
         else:
             added = added.withColumn("previous_total", F.lit(None).cast("bigint"))
@@ -91,14 +100,19 @@ class IncrementalTotals:
 
 
 def with_hashes_of(
-    history: DataFrame, load: DataFrame, store: Store, hashes_at_once: int = HASHES_AT_ONCE
+    history: DataFrame,
+    load: DataFrame,
+    store: Store,
+    hashes_at_once: int = HASHES_AT_ONCE,
+    load_size: int | None = None,
 ) -> DataFrame:
     """The ids in `history` whose `id_hash` occurs in the stored `load`, found without shuffling the history.
 
     The load's hashes are broadcast one range at a time, in as many ranges as keep each to about `hashes_at_once`.
     The history's files are sorted by hash, so each range reads only its own part of them.
+    The load is counted unless its `load_size` is given.
     """
-    ranges = load.count() // hashes_at_once + 1
+    ranges = (load.count() if load_size is None else load_size) // hashes_at_once + 1
     found = []
     for low, end in pairwise(-(2**63) + 2**64 * number // ranges for number in range(ranges + 1)):
         in_range = F.col("id_hash").between(low, end - 1)
@@ -107,9 +121,19 @@ def with_hashes_of(
     return reduce(lambda ids, more: ids.union(more), found)
 
 
-def _on_days_of(rows: DataFrame) -> Column:
-    """A few ranges of `window_start` that cover every day on which `rows` have a window, and skip the longest gaps."""
-    days = sorted(day for (day,) in rows.select(F.unix_seconds(floor_to("window_start", DAY))).distinct().collect())
+def _window_day() -> Column:
+    """The start of the UTC day of a row's window, in seconds since the epoch."""
+    return F.unix_seconds(floor_to("window_start", DAY))
+
+
+def _on_days_of(rows: DataFrame, days: list[int] | None) -> Column:
+    """A few ranges of `window_start` that cover every day on which `rows` have a window, and skip the longest gaps.
+
+    The rows are read only if those `days` are not given.
+    """
+    if days is None:
+        days = [day for (day,) in rows.select(_window_day()).distinct().collect()]
+    days = sorted(days)
     gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1]
     ends = sorted([*days[:1], *(day for gap in gaps for day in gap), *days[-1:]])
     ranges = (

@@ -64,6 +64,34 @@ def test_a_backfill_adds_only_unseen_payments_and_only_once(spark, output):
     assert rows_of(store.read(), "window_start", "total") == [(bound(0), 9), (bound(60), 4)]
 
 
+def test_a_load_is_not_scanned_for_its_size_or_its_days(spark, output, monkeypatch):
+    store = IncrementalTotals(spark, output)
+    store.apply(payment_log(spark, [payment("a", 1, 2, 1), payment("b", 864_000, 2, 2)]))
+    load = payment_log(spark, [payment("a", 1, 2, 1), payment("c", 1, 2, 4), payment("d", 864_000, 2, 8)])
+
+    with monkeypatch.context() as patch:
+        for action in ("count", "collect"):
+            fail_on_call(patch, type(load), action)
+        store.apply(load)
+
+    assert rows_of(store.read(), "total") == [(5,), (10,)]
+
+
+def test_loads_that_are_empty_invalid_repeated_or_interrupted_keep_the_totals_right(spark, output, monkeypatch):
+    store = IncrementalTotals(spark, output)
+    invalid = [(None,) * 6, payment(None, 1, 2, 2), payment("b", 1, 2, 2, merchant=None)]
+    for load in ([], [payment("a", 1, 2, 1)] * 2, [], invalid, [payment("c", 1, 2, None, status=None)]):
+        store.apply(payment_log(spark, load))
+    assert rows_of(store.read(), "total", "load_no") == [(1, 1)]
+
+    fail_on_call(monkeypatch, store.totals, "upsert")
+    with pytest.raises(OSError):
+        store.apply(payment_log(spark, [payment("b", 1, 2, 2), payment("c", 1, 2, 4)]))
+    store.apply(payment_log(spark, [payment("d", 864_000, 2, 8)]))
+
+    assert rows_of(store.read(), "total", "load_no") == [(3, 5), (8, 6)]
+
+
 def test_an_interrupted_load_is_completed_by_the_next(spark, output, monkeypatch):
     interrupted = IncrementalTotals(spark, output)
     fail_on_call(monkeypatch, interrupted.totals, "upsert")
